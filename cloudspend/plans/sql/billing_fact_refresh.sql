@@ -1,0 +1 @@
+SELECT * FROM {{billing_fact}}
