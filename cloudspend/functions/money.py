@@ -1,61 +1,48 @@
 """Exact, order-independent money sums.
 
-Billing exports carry amounts to the micro-unit (six decimals). Summing doubles in
-whatever order the shuffle delivers them gives totals that differ in the last bits
-from run to run, which breaks strict threshold tests and rounding to cents. Instead
-every amount is scaled to an integer count of micro-units, summed as BIGINT (exact,
-associative, and still a plain partial/final hash aggregate), and scaled back once.
+Summing doubles in whatever order the shuffle delivers them gives totals that differ
+in the last bits from run to run, which makes strict threshold tests and rounding to
+cents depend on partitioning. Every amount is therefore accumulated as
+DECIMAL(38, 18): each double converts exactly (at its shortest decimal form), the
+sum is exact and associative, so partial and final aggregation can run in any order,
+and the total is converted back to DOUBLE (or rounded half up) once, at the end.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-# Decimal places kept per amount before summing; billing exports are in micro-units.
-DEFAULT_SCALE = 6
+# Accumulator type: 20 integer digits and 18 fractional digits.
+ACCUMULATOR = DecimalType(38, 18)
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_units(amount, scale: int = DEFAULT_SCALE) -> Column:
-    """Amount as a BIGINT count of 10**-scale units, rounded half away from zero."""
-    x = _col(amount) * F.lit(float(10 ** scale))
-    return F.when(x >= 0, F.floor(x + F.lit(0.5))).otherwise(-F.floor(-x + F.lit(0.5))).cast("long")
+def exact(amount) -> Column:
+    """An amount as an exact decimal, ready to be summed."""
+    return _col(amount).cast(ACCUMULATOR)
 
 
-def units_to_amount(units, scale: int = DEFAULT_SCALE) -> Column:
-    """BIGINT units back to a DOUBLE amount (correctly rounded)."""
-    return (_col(units).cast("double") / F.lit(float(10 ** scale))).cast("double")
+def exact_sum(amount) -> Column:
+    """Exact DECIMAL sum of an amount column; NULL when every input is NULL."""
+    return F.sum(exact(amount))
 
 
-def round_units(units, digits: int = 2, scale: int = DEFAULT_SCALE) -> Column:
-    """BIGINT units rounded half away from zero to `digits` decimals, as DOUBLE."""
-    u = _col(units)
-    step = 10 ** (scale - digits)
-    if step <= 1:
-        return units_to_amount(u, scale)
-    half = step // 2
-    pos = u + F.lit(half)
-    neg = -u + F.lit(half)
-    up = (pos - F.pmod(pos, F.lit(step))) / F.lit(step)
-    down = -((neg - F.pmod(neg, F.lit(step))) / F.lit(step))
-    steps = F.when(u >= 0, up).otherwise(down)
-    return (steps.cast("double") / F.lit(float(10 ** digits))).cast("double")
+def to_money(total, digits: int | None = None) -> Column:
+    """An exact decimal total as DOUBLE, optionally rounded half up to `digits` decimals."""
+    t = _col(total)
+    return (t if digits is None else F.round(t, digits)).cast("double")
 
 
-def money_sum(amount, scale: int = DEFAULT_SCALE) -> Column:
-    """Exact sum of an amount column, as DOUBLE; NULL when every input is NULL."""
-    return units_to_amount(F.sum(to_units(amount, scale)), scale)
+def money_sum(amount) -> Column:
+    """Exact sum of an amount column, as DOUBLE."""
+    return to_money(exact_sum(amount))
 
 
-def money_sum_rounded(amount, digits: int = 2, scale: int = DEFAULT_SCALE) -> Column:
-    """Exact sum rounded half away from zero to `digits` decimals."""
-    return round_units(F.sum(to_units(amount, scale)), digits, scale)
-
-
-def unit_sum(amount, scale: int = DEFAULT_SCALE) -> Column:
-    """Exact sum kept in BIGINT units, for later arithmetic such as differences."""
-    return F.sum(to_units(amount, scale))
+def money_sum_rounded(amount, digits: int = 2) -> Column:
+    """Exact sum rounded half up to `digits` decimals, as DOUBLE."""
+    return to_money(exact_sum(amount), digits)

@@ -1,0 +1,8 @@
+WITH c AS (
+  SELECT cost, billing_account_name AS n,
+         CASE WHEN strpos(billing_account_name, '- ') > 0
+              THEN nullif(regexp_extract(substr(billing_account_name, strpos(billing_account_name, '- ') + 2), '^([0-9]+)', 1), '')
+         END AS digits
+  FROM {{user_costs}}
+)
+SELECT coalesce(digits, n) AS cost_object, sum(cost) AS cost FROM c GROUP BY ALL

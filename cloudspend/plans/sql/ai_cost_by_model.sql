@@ -1,0 +1 @@
+SELECT model_family, sum(cost) AS cost FROM {{user_costs}} GROUP BY ALL

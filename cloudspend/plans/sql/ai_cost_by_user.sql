@@ -1,0 +1 @@
+SELECT split_part(user_email, '@', 1) AS user_name, sum(cost) AS cost FROM {{user_costs}} GROUP BY ALL

@@ -1,0 +1 @@
+SELECT sum(cost) AS total_cost FROM {{user_costs}}

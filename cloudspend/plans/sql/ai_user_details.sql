@@ -1,0 +1,3 @@
+SELECT split_part(user_email, '@', 1) AS user_name, model_family, project_id, sku_description,
+       sum(cost) AS cost, sum(usage_amount) AS usage_amount
+FROM {{user_costs}} GROUP BY ALL

@@ -1,0 +1,3 @@
+SELECT usage_date, project_id, user_email, model_family, count(*) AS request_count
+FROM {{audit_predictions}}
+GROUP BY ALL

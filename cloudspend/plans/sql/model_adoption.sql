@@ -1,0 +1,4 @@
+SELECT model_name, model_family, count(*) AS requests, count(DISTINCT user_email) AS users
+FROM {{audit_predictions}}
+WHERE usage_date >= DATE '2026-12-25' AND starts_with(model_name, 'claude-opus-4')
+GROUP BY ALL ORDER BY requests DESC

@@ -1,0 +1,3 @@
+SELECT model_family, count(*) AS requests, sum(request_count)::BIGINT AS total_requests,
+       count(DISTINCT user_email) AS users
+FROM {{daily_usage}} GROUP BY ALL ORDER BY requests DESC

@@ -1,0 +1,4 @@
+SELECT user_email, project_id, round(sum(cost), 2) AS total_cost, count(DISTINCT usage_date) AS active_days
+FROM {{user_costs}}
+WHERE model_family = 'opus-4.6' AND usage_date >= DATE '2026-12-25'
+GROUP BY ALL ORDER BY total_cost DESC

@@ -1,0 +1,9 @@
+WITH shared AS (SELECT DISTINCT project_id FROM project_ownership WHERE project_type = 'shared'),
+a AS (SELECT project_id, usage_date, sum(cost) AS attributed FROM {{user_costs}}
+      WHERE project_id IN (SELECT project_id FROM shared) GROUP BY ALL),
+b AS (SELECT project_id, usage_date, sum(net_cost) AS billed FROM {{ai_billing}}
+      WHERE project_id IN (SELECT project_id FROM shared) GROUP BY ALL)
+SELECT coalesce(a.project_id, b.project_id) AS project_id, coalesce(a.usage_date, b.usage_date) AS usage_date,
+       round(a.attributed, 2) AS attributed_cost, round(b.billed, 2) AS billed_cost,
+       round(abs(a.attributed - b.billed), 4) AS gap
+FROM a FULL OUTER JOIN b ON a.project_id = b.project_id AND a.usage_date = b.usage_date

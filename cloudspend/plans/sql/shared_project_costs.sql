@@ -1,0 +1,4 @@
+SELECT project_id, user_email, sum(cost) AS cost
+FROM {{user_costs}}
+WHERE project_id IN (SELECT project_id FROM project_ownership WHERE project_type = 'shared')
+GROUP BY ALL

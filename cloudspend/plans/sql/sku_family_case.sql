@@ -1,0 +1,23 @@
+CASE
+  WHEN lower(sku_description) LIKE '%3.5 sonnet%' OR lower(sku_description) LIKE '%3-5 sonnet%' OR lower(sku_description) LIKE '%3_5 sonnet%' THEN 'sonnet-3.5'
+  WHEN lower(sku_description) LIKE '%3.5 haiku%' OR lower(sku_description) LIKE '%3-5 haiku%' OR lower(sku_description) LIKE '%3_5 haiku%' THEN 'haiku-3.5'
+  WHEN lower(sku_description) LIKE '%opus 3%' OR lower(sku_description) LIKE '%3 opus%' THEN 'opus-3'
+  WHEN lower(sku_description) LIKE '%sonnet 4.6%' OR lower(sku_description) LIKE '%sonnet 4 6%' THEN 'sonnet-4.6'
+  WHEN lower(sku_description) LIKE '%sonnet 4.5%' OR lower(sku_description) LIKE '%sonnet 4 5%' THEN 'sonnet-4.5'
+  WHEN lower(sku_description) LIKE '%sonnet 4%' OR lower(sku_description) LIKE '%sonnet-4%' THEN 'sonnet-4'
+  WHEN lower(sku_description) LIKE '%opus 4.8%' OR lower(sku_description) LIKE '%opus 4 8%' THEN 'opus-4.8'
+  WHEN lower(sku_description) LIKE '%opus 4.7%' OR lower(sku_description) LIKE '%opus 4 7%' THEN 'opus-4.7'
+  WHEN lower(sku_description) LIKE '%opus 4.6%' OR lower(sku_description) LIKE '%opus 4 6%' THEN 'opus-4.6'
+  WHEN lower(sku_description) LIKE '%opus 4.5%' OR lower(sku_description) LIKE '%opus 4 5%' THEN 'opus-4.5'
+  WHEN lower(sku_description) LIKE '%opus 4.1%' OR lower(sku_description) LIKE '%opus 4 1%' THEN 'opus-4.1'
+  WHEN lower(sku_description) LIKE '%opus 4%' THEN 'opus-4'
+  WHEN lower(sku_description) LIKE '%haiku 4.5%' OR lower(sku_description) LIKE '%haiku 4 5%' THEN 'haiku-4.5'
+  WHEN lower(sku_description) LIKE '%haiku 4%' OR lower(sku_description) LIKE '%haiku-4%' THEN 'haiku-4'
+  WHEN lower(sku_description) LIKE '%fable 5%' OR lower(sku_description) LIKE '%fable-5%' THEN 'fable-5'
+  WHEN lower(sku_description) LIKE '%gemini 2.5 flash%' THEN 'gemini-2.5-flash'
+  WHEN lower(sku_description) LIKE '%gemini 2.5 pro%' THEN 'gemini-2.5-pro'
+  WHEN lower(sku_description) LIKE '%gemini 2.0 flash%' THEN 'gemini-2.0-flash'
+  WHEN lower(sku_description) LIKE '%gemini 3.0 pro%' THEN 'gemini-3.0-pro'
+  WHEN lower(sku_description) LIKE '%gemini 3.0 flash%' THEN 'gemini-3.0-flash'
+  ELSE lower(sku_description)
+END

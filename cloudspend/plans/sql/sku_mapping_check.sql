@@ -1,0 +1,4 @@
+SELECT sku_description, model_family, round(sum(cost), 2) AS total_cost, count(DISTINCT project_id) AS projects
+FROM {{user_costs}}
+WHERE contains(sku_description, 'Opus') AND usage_date >= DATE '2026-12-25'
+GROUP BY ALL ORDER BY total_cost DESC

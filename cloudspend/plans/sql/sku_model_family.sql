@@ -1,0 +1,2 @@
+SELECT sku_description, {{sku_family_case}} AS model_family
+FROM (SELECT DISTINCT sku_description FROM {{ai_billing}} WHERE sku_description IS NOT NULL)

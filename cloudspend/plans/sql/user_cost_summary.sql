@@ -1,0 +1,5 @@
+SELECT user_email, model_family, billing_account_name, attribution_method,
+       round(sum(cost), 2) AS total_cost, count(DISTINCT usage_date) AS active_days
+FROM {{user_costs}}
+WHERE usage_date >= DATE '2027-01-01' - INTERVAL 30 DAY
+GROUP BY ALL ORDER BY total_cost DESC

@@ -67,12 +67,9 @@ def _norm(v):
 
 
 def _sort_key(row):
-    out = []
-    for v in row:
-        if isinstance(v, float):
-            v = round(v, 3)
-        out.append((v is None, str(v)))
-    return out
+    text = [(v is None, str(v)) for v in row if not isinstance(v, float)]
+    nums = [(v is None, round(v, 6) if isinstance(v, float) else 0) for v in row if isinstance(v, float)]
+    return text + nums
 
 
 def _close(a, b):
