@@ -44,4 +44,4 @@ def html_escape(text) -> Column:
 
 def money_text(amount) -> Column:
     """Amount with two decimals and no grouping, e.g. '1234.50'; 'N/A' when NULL."""
-    return F.coalesce(F.format_number(_col(amount), "0.00"), F.lit("N/A"))
+    return F.coalesce(F.format_string("%.2f", _col(amount)), F.lit("N/A"))
