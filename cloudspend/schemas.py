@@ -129,6 +129,18 @@ RECOGNITION_RESULTS = _struct(
 
 BUCKET_OBJECTS = _struct(("bucket", S), ("name", S), ("created_at", TS), ("text", S))
 
+# Tables written by the streaming jobs.
+MEDIA_JOBS = _struct(
+    ("event_id", S), ("bucket", S), ("name", S), ("content_type", S), ("subfolder", S),
+    ("transcript_path", S), ("summary_path", S), ("error_path", S), ("backend", S), ("mime_type", S),
+    ("speaker_labels", T.BooleanType()),
+)
+REJECTED_EVENTS = _struct(("event_id", S), ("reason", S), ("bucket", S), ("name", S))
+ROUTED_CALLS = _struct(("timestamp", TS), ("project_id", S), ("method_name", S), ("resource_name", S),
+                       ("principal_email", S))
+DAILY_USAGE = _struct(("usage_date", T.DateType()), ("project_id", S), ("user_email", S), ("model_family", S),
+                      ("request_count", T.LongType()))
+
 # Source tables by name, as stored in a folder of Parquet files.
 TABLES = {
     "billing_export": BILLING_EXPORT,

@@ -1,0 +1,49 @@
+"""Idempotent micro-batch sinks into owned tables (see `sources.warehouse`).
+
+Structured Streaming replays the last micro-batch after a restart, so each sink
+makes a replay harmless: keyed appends skip keys already in the table, plain
+appends skip batch ids already committed, and upserts rewrite the touched
+partitions with running totals that a replay reproduces exactly.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..sources.warehouse import VersionedTable
+
+BATCH_NOTE = "stream batch="
+
+
+def append_new_keys(table: VersionedTable, rows: DataFrame, key: str, batch_id: int) -> None:
+    """Append rows whose key the table lacks (rows must be unique by key)."""
+    fresh = rows.join(table.read().select(key), key, "left_anti")
+    table.append(fresh, params=f"{BATCH_NOTE}{batch_id}")
+
+
+def append_batch_once(table: VersionedTable, rows: DataFrame, query_id: str, batch_id: int) -> None:
+    """Append all rows (repeats kept) unless this query's batch was committed before."""
+    note = f"{BATCH_NOTE}{query_id}:{batch_id}"
+    if note in table.notes():
+        return
+    table.append(rows, params=note)
+
+
+def upsert_partitions(table: VersionedTable, rows: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Replace the rows of `keys` with `rows`, rewriting only the partitions they touch."""
+    part = table.partition_by
+    rows = rows.checkpoint()
+    touched = sorted(str(r[0]) for r in rows.select(part).distinct().collect())
+    if not touched:
+        return
+    current = table.read(partitions=touched)
+    new_keys = rows.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    # Keys compare null-safely: a NULL user or project is a key value of its own.
+    same = [current[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    kept = current.join(new_keys, cond, "left_anti")
+    table.rewrite_partitions(kept.unionByName(rows.select(*current.columns)), touched,
+                             params=f"{BATCH_NOTE}{batch_id}")
