@@ -9,8 +9,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC dates, adaptive execution (runtime re-planning,
-# partition coalescing and skew-join splitting) and no web UI.
+# partition coalescing and skew-join splitting) and no web UI. Owned tables are read
+# from explicit folder lists (one per date of a log or fact); up to 512 of them are
+# listed on the driver rather than by a Spark job. Their writes become visible only
+# through a commit row, so the faster output committer (no second rename) is safe.
 SESSION_CONF = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
