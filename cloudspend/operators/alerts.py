@@ -24,9 +24,11 @@ Plan shape, built for a fact of billions of line items and thousands of rules:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,19 +183,28 @@ def in_cooldown(decided: DataFrame, log: DataFrame, as_of: dt.datetime) -> DataF
                                                   & (days < F.col("cooldown_days")), F.lit(False))))
 
 
-def alert_log_id(as_of: dt.datetime) -> Column:
-    """Deterministic id of a firing: a retry at the same instant reproduces it."""
-    return F.sha2(F.concat_ws("|", F.col("alert_id"), F.col("rule_key"), F.lit(as_of.isoformat())), 256)
+def alert_log_id(as_of: dt.datetime | None = None) -> Column:
+    """Deterministic id of a firing: a retry at the same instant reproduces it.
 
+    Without `as_of` the instant's ISO text is taken from the column `as_of_text`.
+    """
+    text = F.lit(as_of.isoformat()) if as_of is not None else F.col("as_of_text")
+    return F.sha2(F.concat_ws("|", F.col("alert_id"), F.col("rule_key"), text), 256)
+
+
+def firings(evaluated: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Alert log rows for rules that breach and are not in cooldown.
 
-def firings(evaluated: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Alert log rows for rules that breach and are not in cooldown."""
+    Without `as_of`, each row carries its own run instant in columns `as_of` and
+    `as_of_text` (a replay over several days).
+    """
     fire = evaluated.where(F.col("breach") & ~F.col("in_cooldown"))
+    at = ts_lit(as_of) if as_of is not None else F.col("as_of")
     baseline = F.col("alert_type").isin(STDDEV, PERCENT)
     return fire.select(
         alert_log_id(as_of).alias("alert_log_id"),
         "alert_id", "alert_name", "alert_type",
-        ts_lit(as_of).alias("fired_at"),
+        at.alias("fired_at"),
         scope_description().alias("scope_description"),
         F.col("current_cost").alias("rolling_7d_cost"),
         "threshold_value",
@@ -202,10 +213,84 @@ def firings(evaluated: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.when(baseline, F.col("num_weekly_datapoints")).cast("long").alias("num_weekly_datapoints"),
         "notify_emails",
         F.lit(False).alias("notification_sent"),
-        F.to_date(ts_lit(as_of)).alias("fired_date"),
+        F.to_date(at).alias("fired_date"),
     )
 
 
+COOLDOWN_STATE_SCHEMA = T.StructType([
+    T.StructField("rule_key", T.StringType(), False),
+    T.StructField("eval_date", T.DateType(), False),
+    T.StructField("in_cooldown", T.BooleanType(), False),
+])
+
+
+def _carry_cooldown() -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The per-alert scan of a replay (built here so executors need only pandas).
+
+    For one alert_id's rows over the replay days, in day order: a row is in cooldown
+    when the log already held a recent firing (`logged_cooldown`) or when the replay
+    fired the alert fewer than cooldown_days days earlier; every rule row of the alert
+    that fires on a day moves the alert's last firing to that day.
+    """
+    columns = ["rule_key", "eval_date", "in_cooldown"]
+
+    def scan(rows: pd.DataFrame) -> pd.DataFrame:
+        last_fired_day = None
+        out = []
+        for day, group in rows.groupby("day", sort=True):
+            if last_fired_day is None:
+                replayed = pd.Series(False, index=group.index)
+            else:
+                replayed = (day - last_fired_day).days < group["cooldown_days"]
+            cooling = group["logged_cooldown"].astype(bool) | replayed.astype(bool)
+            if (group["breach"].astype(bool) & ~cooling).any():
+                last_fired_day = day
+            out.append(pd.DataFrame({"rule_key": group["rule_key"], "eval_date": group["eval_date"],
+                                     "in_cooldown": cooling}))
+        if not out:
+            return pd.DataFrame({c: [] for c in columns})
+        return pd.concat(out, ignore_index=True)
+
+    return scan
+
+
+def replay_firings(evaluated: DataFrame, log: DataFrame, runs: DataFrame) -> DataFrame:
+    """The firings of a day-by-day replay, each day's firings feeding later cooldowns.
+
+    `evaluated` holds breach decisions for several evaluation dates (`evaluate_range`);
+    `runs` holds one row per replayed day: eval_date, the run instant `as_of` and its
+    ISO text `as_of_text`. The result equals running the daily evaluation for each day
+    in order and appending its firings to `log` before the next day.
+
+    Plan shape: the log's latest firing before each run instant comes from one running
+    window per alert_id over log instants and run instants (an as-of lookup, no pairs);
+    the day-to-day carry of replayed firings is a sequential scan per alert_id whose
+    group holds at most (replayed days x rule rows of that alert), independent of the
+    size of the fact or the log.
+    """
+    ev = evaluated.join(F.broadcast(runs), "eval_date", "inner")
+    asked = ev.select("alert_id", F.col("as_of").alias("t"), F.lit(0).alias("kind"),
+                      F.lit(None).cast("timestamp").alias("fired")).distinct()
+    logged = log.select("alert_id", F.col("fired_at").alias("t"), F.lit(1).alias("kind"),
+                        F.col("fired_at").alias("fired"))
+    # Log rows at the run instant itself sort after it: a retry's own rows never cool it.
+    before = (Window.partitionBy("alert_id").orderBy("t", "kind")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    prev = (asked.unionByName(logged)
+            .withColumn("prev_fired", F.max("fired").over(before))
+            .where(F.col("kind") == 0)
+            .select("alert_id", F.col("t").alias("as_of"), "prev_fired"))
+    days = F.timestamp_diff("DAY", F.col("prev_fired"), F.col("as_of"))
+    ev = (ev.join(prev, ["alert_id", "as_of"], "left")
+          .withColumn("logged_cooldown",
+                      F.coalesce(F.col("prev_fired").isNotNull() & (days < F.col("cooldown_days")), F.lit(False))))
+    state = (ev.select("alert_id", "rule_key", "eval_date", F.col("eval_date").alias("day"), "breach",
+                       F.col("cooldown_days").cast("long").alias("cooldown_days"), "logged_cooldown")
+             .groupBy("alert_id")
+             .applyInPandas(_carry_cooldown(), COOLDOWN_STATE_SCHEMA))
+    return firings(ev.join(state, ["rule_key", "eval_date"], "inner"))
+
+
 def evaluate(fact: DataFrame, rules: DataFrame, as_of: dt.datetime,
              lag_days: int = LAG_DAYS) -> DataFrame | None:
     """Breach decisions (no cooldown yet) for every enabled rule with current rows."""

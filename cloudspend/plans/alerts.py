@@ -85,10 +85,11 @@ def replay_alerts(fact_df: DataFrame, rules: DataFrame, table: VersionedTable,
                   start: dt.date, end: dt.date, run_time: dt.time = RUN_TIME) -> None:
     """Run the daily evaluation for each day from start to end, in order.
 
-    Decisions before cooldown are computed for all days in one pass and checkpointed;
-    the cooldown depends on earlier firings, so each day then reads the log, appends
-    its firings and records a progress mark before the next day runs. A restarted
-    replay skips the days already marked.
+    The decisions of all remaining days are computed in one pass, the cooldown carried
+    from day to day exactly as successive daily runs would (`replay_firings`), and
+    checkpointed. Each day's firings are then appended in one commit that also records
+    the day as done, before the next day's; a restarted replay reads the log as left
+    and skips the days already recorded.
     """
     marker = "replay day="
     done = {n[len(marker):] for n in table.notes() if n.startswith(marker)}
@@ -98,19 +99,23 @@ def replay_alerts(fact_df: DataFrame, rules: DataFrame, table: VersionedTable,
         return
     evaluated = oal.evaluate_range(fact_df, rules, todo[0] - dt.timedelta(days=oal.LAG_DAYS),
                                    todo[-1] - dt.timedelta(days=oal.LAG_DAYS))
+    fired_days: set[dt.date] = set()
     if evaluated is not None:
-        evaluated = evaluated.checkpoint()
+        runs = []
+        for day in todo:
+            as_of = dt.datetime.combine(day, run_time)
+            runs.append((oal.eval_date(as_of), as_of, as_of.isoformat()))
+        runs_df = table.spark.createDataFrame(runs, "eval_date date, as_of timestamp, as_of_text string")
+        log = table.read()
+        rows = oal.replay_firings(evaluated, log, runs_df)
+        rows = rows.join(log.select("alert_log_id"), "alert_log_id", "left_anti").checkpoint()
+        fired_days = {r.fired_date for r in rows.select("fired_date").distinct().collect()}
     for day in todo:
-        as_of = dt.datetime.combine(day, run_time)
-        if evaluated is not None:
-            today = evaluated.where(F.col("eval_date") == F.lit(oal.eval_date(as_of)))
-            log = table.read()
-            own = log.where(F.col("fired_at") == F.lit(as_of)).select("alert_log_id")
-            prior = log.join(own, "alert_log_id", "left_anti")
-            rows = oal.firings(oal.in_cooldown(today, prior, as_of), as_of)
-            fresh = rows.join(log.select("alert_log_id"), "alert_log_id", "left_anti")
-            table.append(fresh, params=f"replay rows day={day.isoformat()}")
-        table.mark(f"{marker}{day.isoformat()}")
+        note = f"{marker}{day.isoformat()}"
+        if day in fired_days:
+            table.append(rows.where(F.col("fired_date") == F.lit(day)), params=note)
+        else:
+            table.mark(note)
 
 
 def alert_backfill(spark: SparkSession, root: str, start: dt.date = P.BACKFILL_START,

@@ -91,6 +91,20 @@ def test_backfill_matches_day_by_day_runs(spark, sf, tmp_path):
     assert_rows_equal(replayed.collect(), expected)
 
 
+def test_backfill_on_repeated_rules_matches_day_by_day_runs(spark, odd, tmp_path):
+    # Repeated rule ids, NULL scopes and firings on consecutive days: the cooldown a
+    # replayed firing starts must hold back the same alert on the following days.
+    start, end = dt.date(2026, 12, 1), dt.date(2026, 12, 8)
+    replayed = alerts.alert_backfill(spark, odd, start, end, warehouse=Warehouse(spark, str(tmp_path / "a")))
+    daily = Warehouse(spark, str(tmp_path / "b"))
+    expected = []
+    for i in range((end - start).days + 1):
+        as_of = dt.datetime.combine(start + dt.timedelta(days=i), dt.time(9, 30), UTC)
+        expected += alerts.evaluate_alerts(spark, odd, as_of, warehouse=daily).collect()
+    assert expected
+    assert_rows_equal(replayed.collect(), expected)
+
+
 def test_backfill_resumes_after_stop(spark, sf, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "c"))
     alerts.alert_backfill(spark, sf, dt.date(2026, 12, 20), dt.date(2026, 12, 22), warehouse=wh)
