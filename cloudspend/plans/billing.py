@@ -24,11 +24,6 @@ from .base import dimensions, fact, job_warehouse, source
 # Days of usage dates the published fact keeps (a margin over the 90 days it is built from).
 FACT_RETENTION_DAYS = 95
 
-# Files written per usage date of the fact: enough parallel writers for a large day,
-# few enough that a 14-day dashboard query opens a bounded number of files.
-FACT_FILES_PER_DATE = 8
-
-
 def publish_billing_fact(fact_df: DataFrame, warehouse: Warehouse, as_of: dt.datetime,
                          retention_days: int = FACT_RETENTION_DAYS) -> DataFrame:
     """Replace the date-partitioned fact table with a new snapshot and return it.
@@ -38,8 +33,7 @@ def publish_billing_fact(fact_df: DataFrame, warehouse: Warehouse, as_of: dt.dat
     retention are not carried over.
     """
     cutoff = as_utc(as_of).date() - dt.timedelta(days=retention_days)
-    table = warehouse.ensure_table("billing_fact", schemas.BILLING_FACT, "usage_date",
-                                   files_per_partition=FACT_FILES_PER_DATE)
+    table = warehouse.ensure_table("billing_fact", schemas.BILLING_FACT, "usage_date", rebalance=True)
     table.replace(fact_df.where(F.col("usage_date") >= F.lit(cutoff)), params=f"as_of={as_utc(as_of).isoformat()}")
     return table.read()
 
