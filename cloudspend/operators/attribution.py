@@ -15,6 +15,7 @@ skewed.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,31 +100,37 @@ def _owners(ownership: DataFrame) -> DataFrame:
 
 
 def user_costs(ai: DataFrame, ownership: DataFrame, usage: DataFrame) -> DataFrame:
-    """Attributed cost: one row per line item and owner or per line item and caller."""
-    billed = inference_billing(ai).join(_owners(ownership), "project_id", "inner")
+    """Attributed cost: one row per line item and owner or per line item and caller.
 
-    direct = (billed.where(F.col("project_type") == F.lit(SINGLE_USER))
-              .withColumn("user_email", F.col("owner_email"))
-              .withColumn("cost", F.col("net_cost"))
-              .withColumn("attribution_method", F.lit(DIRECT)))
+    One pass over the billing: every line item joins its owner rows, and only rows of
+    shared projects find partners in the daily calls (a left join whose condition
+    includes the project type), so single-user and shared attribution share one scan.
+    """
+    billed = inference_billing(ai).join(_owners(ownership), "project_id", "inner")
+    single = F.col("project_type") == F.lit(SINGLE_USER)
+    shared = F.col("project_type") == F.lit(SHARED)
+    billed = billed.where(single | shared)
 
     keys = ["project_id", "usage_date", "model_family"]
     calls = (usage.where(F.col("project_id").isNotNull() & F.col("model_family").isNotNull())
-             .select(*keys, F.col("user_email").alias("caller"), "request_count")
-             .withColumn("total_requests", F.sum("request_count").over(Window.partitionBy(*keys))))
-    shared = billed.where(F.col("project_type") == F.lit(SHARED)).join(calls, keys, "left")
-    split = F.col("total_requests").isNotNull() & (F.col("total_requests") > 0)
+             .select(*[F.col(k).alias(f"call_{k}") for k in keys],
+                     F.col("user_email").alias("caller"), "request_count",
+                     F.sum("request_count").over(Window.partitionBy(*keys)).alias("total_requests")))
+    on = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"call_{k}") for k in keys]) & shared
+    rows = billed.join(calls, on, "left")
+
+    split = shared & F.col("total_requests").isNotNull() & (F.col("total_requests") > 0)
     share = F.try_divide(F.col("request_count"), F.col("total_requests"))
-    shared = (shared
-              .withColumn("user_email", F.when(split, F.coalesce("caller", F.lit(UNATTRIBUTED)))
-                          .otherwise(F.lit(UNATTRIBUTED)))
-              .withColumn("cost", F.when(split, F.col("net_cost") * share).otherwise(F.col("net_cost")))
-              .withColumn("usage_amount", F.when(split, F.col("usage_amount") * share)
-                          .otherwise(F.col("usage_amount")))
-              .withColumn("attribution_method", F.when(split, F.lit(PROPORTIONAL)).otherwise(F.lit(UNATTRIBUTED))))
-
-    cols = USER_COSTS.fieldNames()
-    return direct.select(*cols).unionByName(shared.select(*cols))
+    rows = (rows
+            .withColumn("user_email", F.when(single, F.col("owner_email"))
+                        .when(split, F.coalesce("caller", F.lit(UNATTRIBUTED)))
+                        .otherwise(F.lit(UNATTRIBUTED)))
+            .withColumn("cost", F.when(split, F.col("net_cost") * share).otherwise(F.col("net_cost")))
+            .withColumn("usage_amount", F.when(split, F.col("usage_amount") * share)
+                        .otherwise(F.col("usage_amount")))
+            .withColumn("attribution_method", F.when(single, F.lit(DIRECT))
+                        .when(split, F.lit(PROPORTIONAL)).otherwise(F.lit(UNATTRIBUTED))))
+    return rows.select(*USER_COSTS.fieldNames())
 
 
 def shared_projects(ownership: DataFrame) -> DataFrame:

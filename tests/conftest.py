@@ -50,6 +50,11 @@ def duck(sf):
     return duck_for(sf)
 
 
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    return duck_for(odd)
+
+
 def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
