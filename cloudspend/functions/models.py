@@ -75,9 +75,13 @@ def audit_model_family(name, rules=MODEL_FAMILY_RULES) -> Column:
     return expr.otherwise(F.coalesce(n, F.lit(UNKNOWN_MODEL)))
 
 
-def sku_model_family(sku, rules=MODEL_FAMILY_RULES) -> Column:
-    """Family of a cleaned SKU: first substring match on the lower-cased text, else that text."""
-    low = F.lower(_col(sku))
+def sku_model_family(sku, rules=MODEL_FAMILY_RULES, lowered: bool = False) -> Column:
+    """Family of a cleaned SKU: first substring match on the lower-cased text, else that text.
+
+    With `lowered`, `sku` is already lower-cased (a projected column), so the text is
+    not lower-cased again inside every conditional branch.
+    """
+    low = _col(sku) if lowered else F.lower(_col(sku))
     expr = None
     for family, _, substrings in rules:
         cond = None

@@ -65,15 +65,18 @@ def prediction_calls(audit: DataFrame) -> DataFrame:
 def audit_predictions(audit: DataFrame) -> DataFrame:
     """Prediction calls with user, project, model name, family, date and time."""
     p = F.col("protopayload_auditlog")
-    name = fm.model_name(p["resourceName"])
-    return prediction_calls(audit).select(
+    # The model name is projected first and the family rules test that column: inlined,
+    # the regular expression would run again inside every conditional branch.
+    calls = prediction_calls(audit).select(
         p["authenticationInfo"]["principalEmail"].alias("user_email"),
         F.col("resource.labels.project_id").alias("project_id"),
-        name.alias("model_name"),
-        fm.audit_model_family(name).alias("model_family"),
+        fm.model_name(p["resourceName"]).alias("model_name"),
         F.to_date("timestamp").alias("usage_date"),
         "timestamp",
     )
+    return calls.select("user_email", "project_id", "model_name",
+                        fm.audit_model_family("model_name").alias("model_family"),
+                        "usage_date", "timestamp")
 
 
 def daily_usage(predictions: DataFrame) -> DataFrame:
@@ -85,13 +88,19 @@ def daily_usage(predictions: DataFrame) -> DataFrame:
 def sku_families(ai: DataFrame) -> DataFrame:
     """Each distinct non-NULL cleaned SKU with its model family."""
     skus = ai.where(F.col("sku_description").isNotNull()).select("sku_description").distinct()
-    return skus.select("sku_description", fm.sku_model_family("sku_description").alias("model_family"))
+    return _with_sku_family(skus)
+
+
+def _with_sku_family(df: DataFrame) -> DataFrame:
+    """Add model_family from sku_description, lower-casing the SKU once per row."""
+    low = df.withColumn("sku_lower", F.lower("sku_description"))
+    return (low.withColumn("model_family", fm.sku_model_family("sku_lower", lowered=True))
+            .drop("sku_lower"))
 
 
 def inference_billing(ai: DataFrame) -> DataFrame:
     """AI billing rows of inference SKUs, with their model family."""
-    return (ai.where(fm.is_inference_sku("sku_description"))
-            .withColumn("model_family", fm.sku_model_family("sku_description")))
+    return _with_sku_family(ai.where(fm.is_inference_sku("sku_description")))
 
 
 def _owners(ownership: DataFrame) -> DataFrame:
