@@ -23,9 +23,14 @@ def append_new_keys(table: VersionedTable, rows: DataFrame, key: str, batch_id:
 
 
 def append_batch_once(table: VersionedTable, rows: DataFrame, query_id: str, batch_id: int) -> None:
-    """Append all rows (repeats kept) unless this query's batch was committed before."""
+    """Append all rows (repeats kept) unless this query's batch was committed before.
+
+    A restarted stream replays only its last batch, and the table has this one
+    writer, so the newest commit is the only one to compare with.
+    """
     note = f"{BATCH_NOTE}{query_id}:{batch_id}"
-    if note in table.notes():
+    head = table.head()
+    if head is not None and head["params"] == note:
         return
     table.append(rows, params=note)
 
