@@ -30,17 +30,20 @@ def usage_date() -> F.Column:
 
 
 def daily_by_service(cur: DataFrame) -> DataFrame:
-    """Unblended cost per usage date and product code, all line item types included."""
+    """Unblended cost per usage date and product code, all line item types included.
+
+    Ordered by date, then cost descending, then product code, so equal costs list stably.
+    """
     return (cur.groupBy(usage_date().alias("usage_date"), F.col("line_item_product_code").alias("service"))
             .agg(money_sum_rounded(UNBLENDED, 2).alias("daily_cost"))
-            .orderBy("usage_date", F.col("daily_cost").desc()))
+            .orderBy("usage_date", F.col("daily_cost").desc(), F.col("service").asc_nulls_last()))
 
 
 def by_account(cur: DataFrame) -> DataFrame:
-    """Unblended cost per usage account name (NULL names form one group), largest first."""
+    """Unblended cost per usage account name (NULL names form one group), largest first, ties by name."""
     return (cur.groupBy("line_item_usage_account_name")
             .agg(money_sum_rounded(UNBLENDED, 2).alias("total_cost"))
-            .orderBy(F.col("total_cost").desc()))
+            .orderBy(F.col("total_cost").desc(), F.col("line_item_usage_account_name").asc_nulls_last()))
 
 
 def by_tag(cur: DataFrame, tag: str = "user_team") -> DataFrame:
@@ -81,7 +84,7 @@ def month_over_month(cur: DataFrame, month: dt.date, prior: dt.date) -> DataFram
 
     out = monthly.groupBy("service").agg(pick(month).alias("current_cost"), pick(prior).alias("prior_cost"))
     return (out.withColumn("delta", F.col("current_cost") - F.col("prior_cost"))
-            .orderBy(F.col("delta").desc()))
+            .orderBy(F.col("delta").desc_nulls_last(), F.col("service").asc_nulls_last()))
 
 
 def cross_cloud_summary(gcp: DataFrame, cur: DataFrame) -> DataFrame:

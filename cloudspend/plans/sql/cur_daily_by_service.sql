@@ -5,4 +5,4 @@ FROM cur_report
 WHERE line_item_usage_start_date >= TIMESTAMPTZ '2026-12-01 00:00:00+00'
   AND line_item_usage_start_date < TIMESTAMPTZ '2027-01-01 00:00:00+00'
 GROUP BY 1, 2
-ORDER BY usage_date, daily_cost DESC
+ORDER BY usage_date, daily_cost DESC, service ASC NULLS LAST

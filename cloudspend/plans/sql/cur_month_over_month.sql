@@ -12,4 +12,4 @@ SELECT coalesce(cur.service, prior.service) AS service,
        prior.cost AS prior_cost,
        cur.cost - prior.cost AS delta
 FROM cur FULL OUTER JOIN prior ON cur.service IS NOT DISTINCT FROM prior.service
-ORDER BY delta DESC
+ORDER BY delta DESC NULLS LAST, service ASC NULLS LAST
