@@ -34,22 +34,33 @@ def project_category(project_id) -> Column:
             .otherwise(F.lit(CATEGORY_NON_TERRA)))
 
 
-def label_value(labels, key: str, fail_on_repeat: bool = True) -> Column:
-    """Value of the label whose key equals `key` exactly; NULL when absent.
+def label_matches(labels, key: str) -> Column:
+    """The labels whose key equals `key` exactly (an array, usually of 0 or 1 items)."""
+    return F.filter(_col(labels), lambda lab: lab["key"] == F.lit(key))
+
+
+def single_label_value(matches, key: str, fail_on_repeat: bool = True) -> Column:
+    """The value of the only label in `matches`; NULL when there is none.
 
     A key present twice has no single value: the row fails the job, as a scalar
-    subquery over the label array would.
+    subquery over the label array would. Pass a projected column of matches so the
+    array is filtered once per row, not once per use.
     """
-    matches = F.filter(_col(labels), lambda lab: lab["key"] == F.lit(key))
-    value = F.get(matches, 0)["value"]
+    m = _col(matches)
+    value = F.get(m, 0)["value"]
     if not fail_on_repeat:
         return value
     return F.when(
-        F.coalesce(F.size(matches), F.lit(0)) > 1,
+        F.coalesce(F.size(m), F.lit(0)) > 1,
         F.raise_error(F.lit(f"label key '{key}' repeated on one line item")).cast("string"),
     ).otherwise(value)
 
 
+def label_value(labels, key: str, fail_on_repeat: bool = True) -> Column:
+    """Value of the label whose key equals `key` exactly; NULL when absent."""
+    return single_label_value(label_matches(labels, key), key, fail_on_repeat)
+
+
 def service_category(service_name) -> Column:
     """Six-way service classification; NULL and unlisted services are 'Other'."""
     s = _col(service_name)

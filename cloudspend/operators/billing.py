@@ -28,16 +28,26 @@ def recent_usage(raw: DataFrame, as_of: dt.datetime, days: int = FACT_DAYS) -> D
 
 
 def flatten_billing(raw: DataFrame) -> DataFrame:
-    """Nested export -> flat columns (everything but the account name and team)."""
+    """Nested export -> flat columns (everything but the account name and team).
+
+    The workspace labels are filtered out of the label array in a first projection
+    and read from there, so each array is scanned once per key and row.
+    """
     pid = F.col("project.id")
-    return raw.select(
+    ns, name = bf.WORKSPACE_NAMESPACE_KEY, bf.WORKSPACE_NAME_KEY
+    labelled = raw.select(
+        "*",
+        bf.label_matches("project.labels", ns).alias("namespace_labels"),
+        bf.label_matches("project.labels", name).alias("workspace_name_labels"),
+    )
+    return labelled.select(
         "billing_account_id",
         F.to_date("usage_start_time").alias("usage_date"),
         pid.alias("project_id"),
         F.col("project.name").alias("project_name"),
         bf.project_category(pid).alias("project_category"),
-        bf.label_value("project.labels", bf.WORKSPACE_NAMESPACE_KEY).alias("terra_billing_project"),
-        bf.label_value("project.labels", bf.WORKSPACE_NAME_KEY).alias("terra_workspace_name"),
+        bf.single_label_value("namespace_labels", ns).alias("terra_billing_project"),
+        bf.single_label_value("workspace_name_labels", name).alias("terra_workspace_name"),
         F.col("service.description").alias("service_name"),
         bf.service_category("service.description").alias("service_category"),
         F.col("sku.description").alias("sku_description"),

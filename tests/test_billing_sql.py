@@ -22,6 +22,13 @@ def test_matches_sql(spark, sf, duck, name):
     assert_matches_sql(df, duck, sql_text(name), ordered=name in ORDERED)
 
 
+@pytest.mark.parametrize("name", UNORDERED + ORDERED)
+def test_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
+    # Repeated line items, NULL projects and services, padded and wrong-case labels.
+    df = getattr(billing, name)(spark, odd)
+    assert_matches_sql(df, duck_odd, sql_text(name), ordered=name in ORDERED)
+
+
 def test_cost_by_account_is_sorted(spark, sf):
     costs = [r.net_cost for r in billing.cost_by_account(spark, sf).collect()]
     assert costs == sorted(costs, reverse=True)
