@@ -20,6 +20,12 @@ SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # No broadcast from compile-time size estimates (compressed file sizes can hide a
+    # side many times larger in memory). Dimensions are broadcast explicitly after a
+    # row-count check; any other join becomes a broadcast only when adaptive execution
+    # has measured the side's real shuffle output below 32 MiB.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 << 20),
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
