@@ -2,7 +2,9 @@
 
 Each job reads the source tables under `root` and returns a DataFrame; jobs that
 publish a table write it to a warehouse (see `sources.warehouse`) and return what was
-published, read back.
+published, read back. The dashboard reports take `published=`, the warehouse a refresh
+wrote to: they then read only the fact's usage_date partitions they need instead of
+rebuilding the fact from the export.
 """
 
 from __future__ import annotations
@@ -45,6 +47,28 @@ def billing_fact_refresh(spark: SparkSession, root: str, as_of: dt.datetime = P.
     return publish_billing_fact(fact(spark, root, as_of), wh, as_of)
 
 
+def published_fact(warehouse: Warehouse, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """The fact `billing_fact_refresh` published, reading only usage dates in [start, end].
+
+    Only the folders of those usage_date partitions are listed and opened, so a 14-day
+    report reads 14 partitions whatever the retention.
+    """
+    table = warehouse.table("billing_fact", schemas.BILLING_FACT, "usage_date", rebalance=True)
+    if start is None and end is None:
+        return table.read()
+    lo, hi = (start.isoformat() if start else None), (end.isoformat() if end else None)
+    wanted = [p for p in table.partitions() if (lo is None or p >= lo) and (hi is None or p <= hi)]
+    return table.read(partitions=wanted)
+
+
+def _report_fact(spark: SparkSession, root: str, as_of: dt.datetime, published: Warehouse | None,
+                 start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """The fact a report runs on: the published table when given, else built from the export."""
+    if published is not None:
+        return published_fact(published, start, end)
+    return fact(spark, root, as_of, start, end)
+
+
 def billing_summary_all_accounts(spark: SparkSession, root: str,
                                  as_of: dt.datetime = P.DEFAULT_AS_OF) -> DataFrame:
     """The fact's 17 columns over the whole export, unknown accounts with a NULL name."""
@@ -100,57 +124,66 @@ def replace_project_ownership(spark: SparkSession, root: str, warehouse: Warehou
     return table.read()
 
 
-def billing_profile(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF) -> DataFrame:
-    return rep.billing_profile(fact(spark, root, as_of))
+def billing_profile(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF,
+                    published: Warehouse | None = None) -> DataFrame:
+    return rep.billing_profile(_report_fact(spark, root, as_of, published))
 
 
 def export_profile(spark: SparkSession, root: str) -> DataFrame:
     return rep.export_profile(source(spark, root, "billing_export"))
 
 
-def team_label_coverage(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF) -> DataFrame:
-    return rep.team_label_coverage(fact(spark, root, as_of))
+def team_label_coverage(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF,
+                        published: Warehouse | None = None) -> DataFrame:
+    return rep.team_label_coverage(_report_fact(spark, root, as_of, published))
 
 
-def cost_scorecards(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF) -> DataFrame:
-    return rep.cost_scorecards(fact(spark, root, as_of))
+def cost_scorecards(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF,
+                    published: Warehouse | None = None) -> DataFrame:
+    return rep.cost_scorecards(_report_fact(spark, root, as_of, published))
 
 
 def daily_cost_by_service(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF,
-                          days: int = 14) -> DataFrame:
+                          days: int = 14, published: Warehouse | None = None) -> DataFrame:
     """Net cost per date and service category over the `days` dates before as_of."""
     as_of = as_utc(as_of)
     end = as_of.date() - dt.timedelta(days=1)
     start = as_of.date() - dt.timedelta(days=days)
-    return rep.daily_cost_by_service(rep.last_n_dates(fact(spark, root, as_of, start, end), as_of, days))
+    rows = _report_fact(spark, root, as_of, published, start, end)
+    return rep.daily_cost_by_service(rep.last_n_dates(rows, as_of, days))
 
 
 def daily_cost_by_project_category(spark: SparkSession, root: str,
-                                   as_of: dt.datetime = P.DEFAULT_AS_OF) -> DataFrame:
-    return rep.daily_cost_by_project_category(fact(spark, root, as_of))
+                                   as_of: dt.datetime = P.DEFAULT_AS_OF,
+                                   published: Warehouse | None = None) -> DataFrame:
+    return rep.daily_cost_by_project_category(_report_fact(spark, root, as_of, published))
 
 
-def cost_by_account(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF) -> DataFrame:
-    return rep.cost_by_account(fact(spark, root, as_of))
+def cost_by_account(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF,
+                    published: Warehouse | None = None) -> DataFrame:
+    return rep.cost_by_account(_report_fact(spark, root, as_of, published))
 
 
-def top_projects(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF, k: int = 20) -> DataFrame:
-    return rep.top_projects(fact(spark, root, as_of), k)
+def top_projects(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF, k: int = 20,
+                 published: Warehouse | None = None) -> DataFrame:
+    return rep.top_projects(_report_fact(spark, root, as_of, published), k)
 
 
 def cost_by_workspace_namespace(spark: SparkSession, root: str,
-                                as_of: dt.datetime = P.DEFAULT_AS_OF) -> DataFrame:
-    return rep.cost_by_workspace_namespace(fact(spark, root, as_of))
+                                as_of: dt.datetime = P.DEFAULT_AS_OF,
+                                published: Warehouse | None = None) -> DataFrame:
+    return rep.cost_by_workspace_namespace(_report_fact(spark, root, as_of, published))
 
 
-def cost_by_project_display(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF) -> DataFrame:
-    return rep.cost_by_project_display(fact(spark, root, as_of))
+def cost_by_project_display(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF,
+                            published: Warehouse | None = None) -> DataFrame:
+    return rep.cost_by_project_display(_report_fact(spark, root, as_of, published))
 
 
 def dashboard_slice(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF,
                     start: dt.date = P.DASHBOARD_START, end: dt.date = P.DASHBOARD_END,
                     project_category=P.DASHBOARD_CATEGORIES, team=P.DASHBOARD_TEAM,
-                    **selections) -> DataFrame:
+                    published: Warehouse | None = None, **selections) -> DataFrame:
     """Fact rows in a date range meeting the dashboard's dimension selections."""
-    rows = fact(spark, root, as_of, start, end)
+    rows = _report_fact(spark, root, as_of, published, start, end)
     return ob.dashboard_filter(rows, start, end, project_category=project_category, team=team, **selections)

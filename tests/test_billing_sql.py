@@ -38,3 +38,30 @@ def test_refresh_is_idempotent(spark, sf):
     first = billing.billing_fact_refresh(spark, sf).collect()
     second = billing.billing_fact_refresh(spark, sf).collect()
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
+
+
+REPORTS = ["billing_profile", "team_label_coverage", "cost_scorecards", "daily_cost_by_service",
+           "daily_cost_by_project_category", "cost_by_account", "top_projects", "cost_by_workspace_namespace",
+           "cost_by_project_display", "dashboard_slice"]
+
+
+@pytest.fixture(scope="module")
+def published(spark, sf, tmp_path_factory):
+    from cloudspend.sources.warehouse import Warehouse
+    wh = Warehouse(spark, str(tmp_path_factory.mktemp("published")))
+    billing.billing_fact_refresh(spark, sf, warehouse=wh)
+    return wh
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_on_the_published_fact_equal_reports_on_the_export(spark, sf, published, name):
+    from conftest import assert_rows_equal
+    job = getattr(billing, name)
+    assert_rows_equal(job(spark, sf, published=published).collect(), job(spark, sf).collect(),
+                      ordered=name == "top_projects")
+
+
+def test_a_14_day_report_reads_14_date_partitions(spark, sf, published):
+    df = billing.daily_cost_by_service(spark, sf, published=published)
+    folders = {f.split("/usage_date=")[1].split("/")[0] for f in df.inputFiles()}
+    assert 0 < len(folders) <= 14
