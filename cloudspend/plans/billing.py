@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..operators import billing as ob
@@ -23,6 +24,9 @@ from ..sources.warehouse import Warehouse
 from . import params as P
 from .base import dimensions, fact, job_warehouse, source
 
+# Projects listed with two or more different ownership rows, kept for review.
+OWNERSHIP_CONFLICTS = T.StructType([T.StructField("project_id", T.StringType(), True)])
+
 # Days of usage dates the published fact keeps (a margin over the 90 days it is built from).
 FACT_RETENTION_DAYS = 95
 
@@ -114,13 +118,14 @@ def ownership_list(spark: SparkSession, root: str) -> DataFrame:
 def replace_project_ownership(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Validate and replace the ownership dimension; conflicting projects are left out.
 
-    The conflicting project ids are recorded in the commit parameters for review.
+    The conflicting project ids are written to the table `ownership_conflicts` for
+    review, replaced on every run, rather than passed through the driver.
     """
     wh = job_warehouse(spark, root, "replace_project_ownership", warehouse)
     own = source(spark, root, "project_ownership")
-    conflicts = sorted(r.project_id for r in od.ownership_conflicts(own).collect())
+    wh.ensure_table("ownership_conflicts", OWNERSHIP_CONFLICTS).replace(od.ownership_conflicts(own))
     table = wh.ensure_table("project_ownership", schemas.PROJECT_OWNERSHIP)
-    table.replace(od.clean_ownership(own), params="conflicts=" + ",".join(conflicts))
+    table.replace(od.clean_ownership(own))
     return table.read()
 
 

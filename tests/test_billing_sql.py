@@ -65,3 +65,15 @@ def test_a_14_day_report_reads_14_date_partitions(spark, sf, published):
     df = billing.daily_cost_by_service(spark, sf, published=published)
     folders = {f.split("/usage_date=")[1].split("/")[0] for f in df.inputFiles()}
     assert 0 < len(folders) <= 14
+
+
+def test_ownership_conflicts_are_kept_for_review(spark, odd, duck_odd, tmp_path):
+    from cloudspend.sources.warehouse import Warehouse
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    kept = billing.replace_project_ownership(spark, odd, warehouse=wh)
+    conflicts = {r.project_id for r in wh.table("ownership_conflicts", billing.OWNERSHIP_CONFLICTS).read().collect()}
+    expected = {r[0] for r in duck_odd.execute(
+        "SELECT project_id FROM (SELECT DISTINCT project_id, project_type, user_email FROM project_ownership) "
+        "GROUP BY project_id HAVING count(*) > 1").fetchall()}
+    assert conflicts == expected
+    assert not conflicts & {r.project_id for r in kept.collect()}
