@@ -80,7 +80,7 @@ def frequent_pre_tokens(docs: DataFrame, text_col: str = "text", k: int = 10_000
                         (F.spark_partition_id() % groups).alias("own"))
     sketches = parts.groupBy("own").agg(F.expr(f"approx_top_k_accumulate(part, {tracked})").alias("sketch"))
     # A constant key: no text at all then gives no row instead of a failing sketch.
-    combined = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    combined = sketches.withColumn("all", F.lit("all")).groupBy("all").agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
     top = combined.select(F.expr(f"approx_top_k_estimate(sketch, {k})").alias("top"))
     return [item["item"] for row in top.collect() for item in row["top"] or []]
 
