@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.llm import sentencepiece_codec, token_counts
+from cloudspend.llm import repeated_windows, sentencepiece_codec, token_counts
 
 #: Texts with more tokens than this exceed the context window they are meant for.
 CONTEXT_TOKENS = 1024
@@ -36,3 +36,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
     counts = token_counts.count_tokens(docs, _vocabulary("byte_bpe_50k.json").decode())
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def documents_without_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's word counts before and after removing 13-word windows of earlier documents."""
+    return repeated_windows.remove_repeated_windows(_table(spark, folder, "documents")).drop("kept")

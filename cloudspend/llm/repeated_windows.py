@@ -23,11 +23,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloudspend.llm.repeats import covered_runs, groups_for, mix, sliding_min, union_of, with_runs
+from cloudspend.llm.repeats import blocks, covered_runs, groups_for, mix, sliding_min, union_of, with_runs
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 #: Words whose joint hash can be a window's minimiser; single words and pairs are too common.
@@ -57,6 +58,20 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def find_windows(texts: list[bytes], width: int) -> Windows:
+    """Windows of all texts, found block by block: the work on bytes takes 40 times their size."""
+    parts, length = [], 0
+    for a, b in blocks([len(t) for t in texts]):
+        w = _windows_of_block(texts[a:b], width)
+        w.begin, w.end, w.owner = w.begin + length, w.end + length, w.owner + a
+        length += len(w.text)
+        parts.append(w)
+    if len(parts) == 1:
+        return parts[0]
+    fields = zip(*([w.begin, w.end, w.owner, w.word, w.key, w.minimiser] for w in parts))
+    return Windows(b"".join([w.text for w in parts]), *map(np.concatenate, fields))
+
+
+def _windows_of_block(texts: list[bytes], width: int) -> Windows:
     buffer = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
     gap = (buffer == 32) | ((buffer >= 9) & (buffer <= 13))
     # Keep the words and one space after each.
@@ -93,14 +108,13 @@ def earlier_copies(w: Windows, doc_ids: np.ndarray) -> np.ndarray:
     first = np.append(True, key[1:] != key[:-1])[: len(key)]
     lead = np.flatnonzero(first)[np.cumsum(first) - 1]
     found = np.zeros(len(key), bool)
-    text, begin, end = w.text, w.begin[order].tolist(), w.end[order].tolist()
-    clashes = set()
-    for i, j in zip(np.flatnonzero(~first).tolist(), lead[~first].tolist()):
-        if text[begin[i]:end[i]] == text[begin[j]:end[j]]:
-            found[i] = ids[i] > ids[j]
-        else:
-            clashes.add(j)
-    for j in clashes:  # different windows with one hash: tell them apart by their words
+    text, begin, end = w.text, w.begin[order], w.end[order]
+    later = np.flatnonzero(~first)
+    lead = lead[later]
+    sides = (x.tolist() for x in (begin[later], end[later], begin[lead], end[lead]))
+    equal = np.fromiter((text[a:b] == text[c:d] for a, b, c, d in zip(*sides)), bool, len(later))
+    found[later] = equal & (ids[later] > ids[lead])
+    for j in set(lead[~equal].tolist()):  # different windows with one hash: tell them apart by their words
         least: dict[bytes, int] = {}
         for i in range(j, j + int(np.searchsorted(key[j:], key[j], side="right"))):
             found[i] = ids[i] > least.setdefault(text[begin[i]:end[i]], ids[i])
@@ -114,7 +128,7 @@ SHUFFLED = "bucket int, doc_id binary, start binary, stop binary, words binary"
 
 def _pack(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     """Settled runs of a batch (without words), and its super-k-mers by bucket."""
-    ids = np.asarray(batch.column(0).to_pylist(), np.int64)
+    ids = batch.column(0).to_numpy()
     w = find_windows([t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()], width)
     settled = earlier_copies(w, ids)
     owner, start, stop = covered_runs(w.owner[settled], w.word[settled], width)
@@ -166,8 +180,8 @@ def repeated_runs(docs: DataFrame, width: int = 13, buckets: int | None = None)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield _pack(batch, width, buckets)
+            for a, b in blocks(pc.binary_length(batch.column(1)).fill_null(0).to_pylist()) if batch.num_rows else ():
+                yield _pack(batch.slice(a, b - a), width, buckets)
 
     def settle(table: pa.Table) -> pa.Table:
         return _settle(table, width)

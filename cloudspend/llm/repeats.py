@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text that one group of a shuffle should hold.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
+#: Text that numpy works on at once; its arrays take many times as much.
+BLOCK_BYTES = 4 << 20
 
 
 def groups_for(docs: DataFrame, text_col: str, group_bytes: int = GROUP_BYTES) -> int:
@@ -17,6 +19,18 @@ def groups_for(docs: DataFrame, text_col: str, group_bytes: int = GROUP_BYTES) -
     return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // group_bytes))
 
 
+def blocks(sizes: list[int], limit: int = BLOCK_BYTES) -> list[tuple[int, int]]:
+    """Cut a list of texts, given by their sizes, into ranges of at most ``limit`` bytes; a
+    longer text has its own range, and no texts make one empty range."""
+    out, begin, total = [], 0, 0
+    for i, size in enumerate(sizes):
+        if total + size > limit and i > begin:
+            out.append((begin, i))
+            begin, total = i, 0
+        total += size
+    return [*out, (begin, len(sizes))]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
