@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.llm import repeated_windows, sentencepiece_codec, token_counts
+from cloudspend.llm import repeated_bytes, repeated_windows, sentencepiece_codec, token_counts
 
 #: Texts with more tokens than this exceed the context window they are meant for.
 CONTEXT_TOKENS = 1024
@@ -41,3 +41,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's word counts before and after removing 13-word windows of earlier documents."""
     return repeated_windows.remove_repeated_windows(_table(spark, folder, "documents")).drop("kept")
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size before and after removing 200-byte strings that occur elsewhere too."""
+    return repeated_bytes.remove_repeated_bytes(_table(spark, folder, "documents")).drop("kept")

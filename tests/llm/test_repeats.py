@@ -1,10 +1,12 @@
 """Removal of repeated passages against brute force over small made-up documents."""
 
 import hashlib
+import os
 import random
 import re
+from collections import Counter
 
-from cloudspend.llm import repeated_windows
+from cloudspend.llm import repeated_bytes, repeated_windows
 
 
 def made_up_documents(seed, n=120):
@@ -55,3 +57,39 @@ def test_windows_with_equal_hashes_are_told_apart():
 
 def test_windows_of_no_documents(spark):
     assert repeated_windows.remove_repeated_windows(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def without_repeated_strings(rows, width):
+    texts = {i: (t or "").encode() for t, _, i, _ in rows}
+    seen = Counter(d[k:k + width] for d in texts.values() for k in range(len(d) - width + 1))
+    out = {}
+    for i, data in texts.items():
+        gone = bytearray(len(data))
+        for k in range(len(data) - width + 1):
+            if seen[data[k:k + width]] > 1:
+                gone[k:k + width] = b"\1" * width
+        kept = bytes(b for b, g in zip(data, gone) if not g)
+        out[i] = (len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())
+    return out
+
+
+def test_bytes_equal_brute_force(spark):
+    for seed, parts, width in ((4, 1, 200), (5, 7, 200), (6, 40, 64)):
+        rows = made_up_documents(seed)
+        docs = spark.createDataFrame(rows, SCHEMA).repartition(parts)
+        got = repeated_bytes.remove_repeated_bytes(docs, width, buckets=5).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == without_repeated_strings(rows, width)
+
+
+def test_merge_sorts_and_knows_shared_prefixes():
+    rng = random.Random(7)
+    runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(1, 12))) for _ in range(rng.randint(1, 40))) for _ in range(11)]
+    coded = [(repeated_bytes.front_coded(r)[0], [repeated_bytes.Anchor(s, b"", 0, 0) for s in r]) for r in runs]
+    got = [(n, a.suffix) for n, a in repeated_bytes.merge(coded)]
+    want = sorted(s for r in runs for s in r)
+    assert [s for _, s in got] == want
+    assert [n for n, _ in got][1:] == [len(os.path.commonprefix(pair)) for pair in zip(want, want[1:])]
+
+
+def test_bytes_of_no_documents(spark):
+    assert repeated_bytes.remove_repeated_bytes(spark.createDataFrame([], SCHEMA)).count() == 0
