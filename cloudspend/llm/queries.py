@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.llm import repeated_bytes, repeated_windows, sentencepiece_codec, token_counts
+from cloudspend.llm import fingerprints, repeated_bytes, repeated_windows, sentencepiece_codec, token_counts
 
 #: Texts with more tokens than this exceed the context window they are meant for.
 CONTEXT_TOKENS = 1024
@@ -46,3 +46,8 @@ def documents_without_repeated_windows(spark: SparkSession, folder: str) -> Data
 def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's size before and after removing 200-byte strings that occur elsewhere too."""
     return repeated_bytes.remove_repeated_bytes(_table(spark, folder, "documents")).drop("kept")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, compared with those of an edited copy and of the next document."""
+    return fingerprints.compare_with_edits(_table(spark, folder, "documents"))

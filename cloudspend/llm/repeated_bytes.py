@@ -200,7 +200,7 @@ def _pack(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
         run.sort()
         lengths, rests = front_coded([a.suffix for a in run])
         sizes = [(n, len(r), len(a.before)) for n, r, a in zip(lengths, rests, run)]
-        rows.append((bucket, numbers([a.doc_id for a in run], "i8"), numbers([a.at for a in run], "i8"), numbers(sizes, "i4"),
+        rows.append((bucket, *(compress(numbers(c, "i8")) for c in ([a.doc_id for a in run], [a.at for a in run], sizes)),
                      compress(b"".join(rests)), compress(b"".join([a.before[::-1] for a in run]))))
     names = ["bucket", "doc_id", "at", "lengths", "rests", "befores"]
     return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 5])], names=names)
@@ -210,10 +210,10 @@ def _unpack(row: dict) -> tuple[list[int], list[Anchor]]:
     """A run from its front-coded form."""
     expand = zstandard.ZstdDecompressor().decompress
     rests, befores = expand(row["rests"]), expand(row["befores"])
-    sizes = np.frombuffer(row["lengths"], "i4").reshape(-1, 3)
+    sizes = np.frombuffer(expand(row["lengths"]), "i8").reshape(-1, 3)
     ends = np.cumsum(sizes[:, 1:], axis=0).tolist()
     suffix, a, b, anchors = b"", 0, 0, []
-    ids, places = (np.frombuffer(row[c], "i8").tolist() for c in ("doc_id", "at"))
+    ids, places = (np.frombuffer(expand(row[c]), "i8").tolist() for c in ("doc_id", "at"))
     for (n, _, _), (rest, before), doc_id, at in zip(sizes.tolist(), ends, ids, places):
         suffix = suffix[:n] + rests[a:rest]
         anchors.append(Anchor(suffix, befores[b:before][::-1], doc_id, at))
