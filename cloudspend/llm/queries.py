@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.llm import fingerprints, repeated_bytes, repeated_windows, sentencepiece_codec, token_counts
+from cloudspend.llm import fingerprints, ngram_join, repeated_bytes, repeated_windows, sentencepiece_codec, token_counts
 
 #: Texts with more tokens than this exceed the context window they are meant for.
 CONTEXT_TOKENS = 1024
@@ -51,3 +51,8 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, compared with those of an edited copy and of the next document."""
     return fingerprints.compare_with_edits(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies and number of links, on five-word n-grams."""
+    return ngram_join.similar_documents(_table(spark, folder, "documents"))
