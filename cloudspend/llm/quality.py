@@ -104,7 +104,7 @@ class Scorer:
         return 1 / (1 + np.exp(-(best @ self.net.out + self.net.out_bias[0]).astype(np.float64)))
 
 
-def fit(texts: list[bytes], good: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01, seed: int = 0) -> Network:
+def fit(texts: list[bytes], good: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 0.01, seed: int = 0) -> Network:
     """Fit a network with Adam; both classes weigh the same in total."""
     rng = np.random.default_rng(seed)
     net = new_network(rng)

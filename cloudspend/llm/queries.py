@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.llm import fingerprints, ngram_join, repeated_bytes, repeated_windows, sentencepiece_codec, token_counts
+from cloudspend.llm import fingerprints, ngram_join, quality, repeated_bytes, repeated_windows, sentencepiece_codec, token_counts
 
 #: Texts with more tokens than this exceed the context window they are meant for.
 CONTEXT_TOKENS = 1024
+#: Documents with a lower probability of being good are rejected.
+GOOD_SCORE = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +58,11 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near copies and number of links, on five-word n-grams."""
     return ngram_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned from the labels of documents that aren't held out."""
+    docs = _table(spark, folder, "documents")
+    scores = quality.score_texts(docs, quality.fit_on_labels(docs, _table(spark, folder, "labels")))
+    return scores.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
