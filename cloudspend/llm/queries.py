@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloudspend.llm import fingerprints, ngram_join, quality, repeated_bytes, repeated_windows, sentencepiece_codec, token_counts
+from cloudspend.llm import personal_data as pii
 
 #: Texts with more tokens than this exceed the context window they are meant for.
 CONTEXT_TOKENS = 1024
@@ -66,3 +67,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scores = quality.score_texts(docs, quality.fit_on_labels(docs, _table(spark, folder, "labels")))
     return scores.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts by kind and the places of all of it."""
+    return pii.summary(pii.find_personal_data(_table(spark, folder, "documents")))
