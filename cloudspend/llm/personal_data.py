@@ -29,8 +29,8 @@ FORMATS = {
 }
 #: A quick sign that a text may hold the kind at all.
 SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
-#: Anything else that could be an identifier: letters and digits, joined by single marks.
-OTHER = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9](?:[A-Za-z0-9]|[@._+:-](?=[A-Za-z0-9]))*+"
+#: Anything else that could be an identifier: seven or more letters and digits, joined by single marks.
+OTHER = r"(?<![A-Za-z0-9])(?=[A-Za-z0-9@._+:-]{7})[A-Za-z]*+[0-9](?:[A-Za-z0-9]|[@._+:-](?=[A-Za-z0-9]))*+"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -119,15 +119,14 @@ def learn_values(mentions: DataFrame, support: int, confidence: float, rounds: i
     return learned.join(certain, "value", "left_anti").select("value", "kind")
 
 
-def find_personal_data(docs: DataFrame, support: int = 5, confidence: float = 0.8, rounds: int = 2, shortest: int = 7) -> DataFrame:
+def find_personal_data(docs: DataFrame, support: int = 5, confidence: float = 0.8, rounds: int = 2) -> DataFrame:
     """One row per document: ``doc_id``, its ``base`` spans and ``learned`` ones.
 
-    A pattern counts if it surrounds at least ``support`` different certain values; other
-    values count if they have at least ``shortest`` characters.
+    A pattern counts if it surrounds at least ``support`` different certain values.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long"), text.alias("text")).withColumn("base", base_spans(F.col("text")))
-    free = lambda s: (F.char_length(s["value"]) >= shortest) & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    free = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     other = F.when(F.col("text").rlike("[0-9]"), F.filter(located(F.col("text"), OTHER, F.lit(None).cast("string")), free))
     spans = F.concat("base", F.coalesce(other, F.array().cast(SPAN)))
     around = F.transform(spans, lambda s: F.struct(s.alias("span"), patterns(F.col("text"), s).alias("patterns")))

@@ -180,3 +180,15 @@ def score_texts(docs: DataFrame, net: Network) -> DataFrame:
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, net: Network, least: float) -> DataFrame:
+    """The documents, with all their columns, whose score is at least ``least``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(net)
+        for batch in batches:
+            scores = scorer.score([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()])
+            yield batch.filter(pa.array(scores >= least))
+
+    return docs.mapInArrow(run, docs.schema)

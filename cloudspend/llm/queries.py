@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.llm import fingerprints, ngram_join, quality, repeated_bytes, repeated_windows, sentencepiece_codec, token_counts
+from cloudspend.llm import fingerprints, mixing, nearest, ngram_join, quality, repeated_bytes, repeated_windows, sentencepiece_codec, token_counts
 from cloudspend.llm import personal_data as pii
 
 #: Texts with more tokens than this exceed the context window they are meant for.
@@ -24,20 +24,20 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _vocabulary(name: str) -> bytes:
+def vocabulary(name: str) -> bytes:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
 def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's ids and of the text they decode to."""
-    return sentencepiece_codec.round_trip_digests(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model"))
+    return sentencepiece_codec.round_trip_digests(_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds the context window."""
     docs = _table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
-    counts = token_counts.count_tokens(docs, _vocabulary("byte_bpe_50k.json").decode())
+    counts = token_counts.count_tokens(docs, vocabulary("byte_bpe_50k.json").decode())
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -72,3 +72,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's personal data: counts by kind and the places of all of it."""
     return pii.summary(pii.find_personal_data(_table(spark, folder, "documents")))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents chosen for each epoch so that domains, languages and sources are balanced."""
+    chosen = mixing.mix_table(_table(spark, folder, "documents"), share=1.0, max_epochs=4)
+    return chosen.select("doc_id", "lang", "source", mixing.token_estimate(F.col("text")).alias("n_tokens"), F.col("_epoch").alias("epoch"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings found for each whose id is divisible by 20."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
