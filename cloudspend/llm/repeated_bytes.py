@@ -69,14 +69,19 @@ def find_anchors(texts: list[bytes], doc_ids: list[int], width: int) -> tuple[li
     places = np.arange(len(hashes), dtype=np.uint64)
     # The high half decides; of equal ones the leftmost place is least.
     least = sliding_min((hashes >> np.uint64(32) << np.uint64(32)) | places, width - GRAM + 1)
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    start = np.flatnonzero(owner[: len(least)] == owner[width - 1:])  # strings within one text
-    at = (least[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    new = np.append(True, (np.diff(at) != 0) | (np.diff(owner[start]) != 0))[: len(at)]
-    first, last = start[new], start[np.append(new[1:], True)[: len(at)]]
-    at = at[new]
-    text_start = (np.cumsum(sizes) - sizes)[owner[first]]
-    ids = np.asarray(doc_ids, np.int64)[owner[first]]
+    inside = np.ones(len(least) + 2, bool)  # starts of strings within one text, with a border on either side
+    inside[[0, -1]] = False
+    ends = np.cumsum(sizes)
+    for end, size in zip(ends.tolist(), sizes.tolist()):
+        inside[1 + end - min(size, width - 1):1 + end] = False
+    inside[-1] = False
+    at = (least & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+    same = at[1:] == at[:-1]
+    first = np.flatnonzero(inside[1:-1] & ~(inside[:-2] & np.append(False, same)))
+    last = np.flatnonzero(inside[1:-1] & ~(inside[2:] & np.append(same, False)))
+    at = at[first].astype(np.int64)
+    owner = np.searchsorted(ends, first, side="right")
+    text_start, ids = (ends - sizes)[owner], np.asarray(doc_ids, np.int64)[owner]
     columns = (x.tolist() for x in (at, first, last + width, ids, at - text_start))
     return [Anchor(whole[a:end], whole[begin:a][::-1], i, p) for a, begin, end, i, p in zip(*columns)], hashes[at]
 
