@@ -16,6 +16,7 @@ result; other columns are ignored.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
 from collections.abc import Iterator
@@ -51,12 +52,17 @@ class Windows:
     minimiser: np.ndarray
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
+@functools.lru_cache(maxsize=8)
+def _powers_up_to(base: int, bits: int) -> np.ndarray:
+    out = np.full(1 << bits, base, np.uint64)
+    out[0] = 1
     return np.multiply.accumulate(out)
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    return _powers_up_to(base, max(1, n).bit_length())[:n]
+
+
 def find_windows(texts: list[bytes], width: int) -> Windows:
     """Windows of all texts, found block by block: the work on bytes takes 40 times their size."""
     parts, length = [], 0
@@ -78,13 +84,12 @@ def _windows_of_block(texts: list[bytes], width: int) -> Windows:
     buffer = np.where(gap, np.uint8(32), buffer)
     keep = ~gap
     keep[1:] |= ~gap[:-1]
-    position = np.cumsum(keep)
     text = buffer[keep]
     stop = np.flatnonzero(text == 32)
     start = np.append(0, stop + 1)[: len(stop)]
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    words_until = np.searchsorted(stop, position[ends - 1] - 1, side="right") if texts else np.zeros(0, int)
-    per_text = np.diff(words_until, prepend=0)
+    begins = np.cumsum([0, *(len(t) + 1 for t in texts)])[:-1]
+    per_text = np.add.reduceat(keep & gap, begins, dtype=np.int64) if texts else np.zeros(0, np.int64)
+    words_until = np.cumsum(per_text)
     owner = np.repeat(np.arange(len(texts)), per_text)
     word = np.arange(len(stop)) - np.repeat(words_until - per_text, per_text)
 
