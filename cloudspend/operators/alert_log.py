@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import ALERT_LOG
-from .common import broadcast_if_small
 
 LOG_COLUMNS = ALERT_LOG.fieldNames()
 
@@ -47,7 +46,7 @@ def set_sent_flag(log: DataFrame, ids: DataFrame, sent: bool) -> DataFrame:
 
     Adds `changed`, true for rows whose flag actually flips.
     """
-    marks = broadcast_if_small(ids.select("alert_log_id").distinct().withColumn("_hit", F.lit(True)))
+    marks = ids.select("alert_log_id").distinct().withColumn("_hit", F.lit(True))
     joined = log.join(marks, "alert_log_id", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     flag = F.when(hit, F.lit(sent)).otherwise(F.col("notification_sent"))

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from ..functions.money import exact_sum
 from ..schemas import ALERT_LOG, ALERT_RULES
-from .common import broadcast_if_small, ts_lit
+from .common import ts_lit
 
 # (rule scope column, fact column, description prefix), in description order.
 SCOPES = (
@@ -61,9 +61,9 @@ def eval_date(as_of: dt.datetime, lag_days: int = LAG_DAYS) -> dt.date:
 
 
 def active_rules(rules: DataFrame) -> DataFrame:
-    """Enabled rules, each with a key identifying its row (equal rows share a key)."""
+    """Enabled rules, each with a key identifying its row; a row listed twice counts once."""
     key = F.sha2(F.to_json(F.struct(*[F.col(c) for c in RULE_COLUMNS])), 256)
-    return rules.where(F.col("enabled")).withColumn("rule_key", key)
+    return rules.where(F.col("enabled")).withColumn("rule_key", key).dropDuplicates(["rule_key"])
 
 
 def scope_description(rules: DataFrame | None = None) -> Column:
@@ -110,9 +110,9 @@ def match_alert_scopes(daily: DataFrame, rules: DataFrame) -> DataFrame:
     presented = (daily.select("usage_date", "cost", F.explode(candidates).alias("m"))
                  .select("usage_date", "cost", "m.pattern", "m.scope_key")
                  .where(F.col("scope_key").isNotNull()))
-    rule_side = broadcast_if_small(keyed_rules.select(
+    rule_side = keyed_rules.select(
         "pattern", "scope_key", "rule_key", "alert_id", "alert_type",
-        F.col("rolling_window_days").cast("int").alias("n_days")))
+        F.col("rolling_window_days").cast("int").alias("n_days"))
     return presented.join(rule_side, ["pattern", "scope_key"], "inner").drop("pattern", "scope_key")
 
 
@@ -137,18 +137,18 @@ def window_stats(matched: DataFrame, start_eval: dt.date, end_eval: dt.date) ->
                .agg(F.sum("cost").alias("current_cost")))
 
     history = (evals.where(F.col("alert_type").isin(STDDEV, PERCENT) & (F.col("bucket") >= 1))
-               .groupBy("eval_date", "alert_id", "n_days", "bucket")
+               .groupBy("eval_date", "rule_key", "bucket")
                .agg(F.sum("cost").cast("double").alias("bucket_cost"))
-               .groupBy("eval_date", "alert_id")
+               .groupBy("eval_date", "rule_key")
                .agg(F.avg("bucket_cost").alias("weekly_mean"),
                     F.stddev_pop("bucket_cost").alias("weekly_stddev"),
                     F.count(F.lit(1)).alias("num_weekly_datapoints")))
-    return current.join(history, ["eval_date", "alert_id"], "left")
+    return current.join(history, ["eval_date", "rule_key"], "left")
 
 
 def decide(stats: DataFrame, rules: DataFrame) -> DataFrame:
     """Attach rule parameters, the threshold and the breach decision (before cooldown)."""
-    rule_side = broadcast_if_small(rules.dropDuplicates(["rule_key"]).drop("alert_id"))
+    rule_side = rules.dropDuplicates(["rule_key"]).drop("alert_id")
     df = stats.join(rule_side, "rule_key", "inner")
     t = F.col("alert_type")
     mean, sd = F.col("weekly_mean"), F.col("weekly_stddev")
@@ -170,13 +170,19 @@ def last_fired(log: DataFrame) -> DataFrame:
                                        F.count(F.lit(1)).alias("firings"))
 
 
+def without_own(log: DataFrame, decided: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """The log without firings that this run would write, or did before a retry."""
+    own = decided.where(F.col("breach")).select(alert_log_id(as_of).alias("alert_log_id"))
+    return log.join(own, "alert_log_id", "left_anti")
+
+
 def in_cooldown(decided: DataFrame, log: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Flag rules with a firing fewer than cooldown_days whole 24-hour periods before as_of.
 
     Firings after as_of (possible when replaying history) do not count.
     """
     prior = log.where(F.col("fired_at") <= ts_lit(as_of))
-    lf = broadcast_if_small(last_fired(prior).select("alert_id", "last_fired_at"))
+    lf = last_fired(prior).select("alert_id", "last_fired_at")
     days = F.timestamp_diff("DAY", F.col("last_fired_at"), ts_lit(as_of))
     return (decided.join(lf, "alert_id", "left")
             .withColumn("in_cooldown", F.coalesce(F.col("last_fired_at").isNotNull()
@@ -184,12 +190,13 @@ def in_cooldown(decided: DataFrame, log: DataFrame, as_of: dt.datetime) -> DataF
 
 
 def alert_log_id(as_of: dt.datetime | None = None) -> Column:
-    """Deterministic id of a firing: a retry at the same instant reproduces it.
+    """Deterministic id of a firing: a retry at the same instant reproduces it, even if the
+    rule's thresholds or recipients were edited in between.
 
     Without `as_of` the instant's ISO text is taken from the column `as_of_text`.
     """
     text = F.lit(as_of.isoformat()) if as_of is not None else F.col("as_of_text")
-    return F.sha2(F.concat_ws("|", F.col("alert_id"), F.col("rule_key"), text), 256)
+    return F.sha2(F.to_json(F.struct("alert_id", *[s for s, _, _ in SCOPES], "alert_type", text.alias("at"))), 256)
 
 
 def firings(evaluated: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
@@ -269,11 +276,12 @@ def replay_firings(evaluated: DataFrame, log: DataFrame, runs: DataFrame) -> Dat
     size of the fact or the log.
     """
     ev = evaluated.join(F.broadcast(runs), "eval_date", "inner")
+    log = without_own(log, ev)
     asked = ev.select("alert_id", F.col("as_of").alias("t"), F.lit(0).alias("kind"),
                       F.lit(None).cast("timestamp").alias("fired")).distinct()
-    logged = log.select("alert_id", F.col("fired_at").alias("t"), F.lit(1).alias("kind"),
+    logged = log.select("alert_id", F.col("fired_at").alias("t"), F.lit(-1).alias("kind"),
                         F.col("fired_at").alias("fired"))
-    # Log rows at the run instant itself sort after it: a retry's own rows never cool it.
+    # Other firings at the run instant itself sort before it and count.
     before = (Window.partitionBy("alert_id").orderBy("t", "kind")
               .rowsBetween(Window.unboundedPreceding, -1))
     prev = (asked.unionByName(logged)
@@ -337,6 +345,5 @@ def new_firings(fact: DataFrame, rules: DataFrame, log: DataFrame, as_of: dt.dat
     ev = evaluate(fact, rules, as_of)
     if ev is None:
         return fact.sparkSession.createDataFrame([], ALERT_LOG)
-    own = log.where(F.col("fired_at") == ts_lit(as_of)).select("alert_log_id")
-    prior = log.join(own, "alert_log_id", "left_anti")
+    prior = without_own(log, ev, as_of)
     return firings(in_cooldown(ev, prior, as_of), as_of)

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import models as fm
@@ -25,7 +25,6 @@ from ..functions.billing import net_cost
 from ..functions.money import exact_sum, money_sum, to_money
 from ..schemas import AI_BILLING, USER_COSTS
 from .billing import with_account_names
-from .common import broadcast_if_small
 
 # Audit entries of model predictions: this service, and a method containing 'predict'.
 PREDICTION_SERVICE = "aiplatform.googleapis.com"
@@ -103,9 +102,20 @@ def inference_billing(ai: DataFrame) -> DataFrame:
     return _with_sku_family(ai.where(fm.is_inference_sku("sku_description")))
 
 
+#: Tasks that share one project's lines of a day and model family.
+SALTS = 16
+
+
 def _owners(ownership: DataFrame) -> DataFrame:
-    return broadcast_if_small(ownership.select(
-        "project_id", "project_type", F.col("user_email").alias("owner_email")))
+    return ownership.select(
+        "project_id", "project_type", F.col("user_email").alias("owner_email"))
+
+
+def summed_billing(ai: DataFrame) -> DataFrame:
+    """AI billing summed per day, project, account and SKU: all that reports of attributed
+    cost tell apart. They split these few rows among callers instead of every line."""
+    kept = [c for c in USER_COSTS.fieldNames() if c in ai.columns and c not in ("net_cost", "usage_amount")]
+    return ai.groupBy(*kept).agg(*[exact_sum(c).cast("double").alias(c) for c in ("net_cost", "usage_amount")])
 
 
 def user_costs(ai: DataFrame, ownership: DataFrame, usage: DataFrame) -> DataFrame:
@@ -120,13 +130,17 @@ def user_costs(ai: DataFrame, ownership: DataFrame, usage: DataFrame) -> DataFra
     shared = F.col("project_type") == F.lit(SHARED)
     billed = billed.where(single | shared)
 
+    # The callers of a key are one row with an array, so the join itself adds no rows. A busy
+    # project's lines are spread over SALTS tasks, each with a copy of these few rows.
     keys = ["project_id", "usage_date", "model_family"]
-    calls = (usage.where(F.col("project_id").isNotNull() & F.col("model_family").isNotNull())
-             .select(*[F.col(k).alias(f"call_{k}") for k in keys],
-                     F.col("user_email").alias("caller"), "request_count",
-                     F.sum("request_count").over(Window.partitionBy(*keys)).alias("total_requests")))
-    on = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"call_{k}") for k in keys]) & shared
-    rows = billed.join(calls, on, "left")
+    calls = (usage.where(F.col("project_id").isNotNull() & F.col("model_family").isNotNull()).groupBy(*keys)
+             .agg(F.collect_list(F.struct(F.col("user_email").alias("caller"), "request_count")).alias("callers"),
+                  F.sum("request_count").alias("total_requests"))
+             .select(*[F.col(k).alias(f"call_{k}") for k in keys], "callers", "total_requests",
+                     F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("call_salt")))
+    billed = billed.withColumn("salt", F.pmod(F.xxhash64("billing_account_id", "sku_description", "net_cost", "usage_amount"), F.lit(SALTS)).cast("int"))
+    on = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"call_{k}") for k in [*keys, "salt"]]) & shared
+    rows = billed.join(calls, on, "left").select("*", F.explode_outer("callers").alias("call")).select("*", "call.*")
 
     split = shared & F.col("total_requests").isNotNull() & (F.col("total_requests") > 0)
     share = F.try_divide(F.col("request_count"), F.col("total_requests"))
@@ -149,7 +163,7 @@ def shared_projects(ownership: DataFrame) -> DataFrame:
 
 def only_shared_projects(df: DataFrame, ownership: DataFrame) -> DataFrame:
     """Rows whose project is registered as shared (semi join: repeats do not multiply)."""
-    return df.join(broadcast_if_small(shared_projects(ownership)), "project_id", "left_semi")
+    return df.join(shared_projects(ownership), "project_id", "left_semi")
 
 
 def reconcile_attribution(costs: DataFrame, ai: DataFrame, ownership: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import billing as bf
 from ..schemas import BILLING_FACT
-from .common import broadcast_if_small, ts_lit
+from .common import ts_lit
 
 FACT_COLUMNS = BILLING_FACT.fieldNames()
 
@@ -65,17 +65,17 @@ def _names(names: DataFrame) -> DataFrame:
 
 def tracked_accounts(flat: DataFrame, names: DataFrame) -> DataFrame:
     """Inner join to the account-name dimension: untracked accounts are dropped."""
-    return flat.join(broadcast_if_small(_names(names)), "billing_account_id", "inner")
+    return flat.join(_names(names), "billing_account_id", "inner")
 
 
 def with_account_names(flat: DataFrame, names: DataFrame) -> DataFrame:
     """Left join to the account-name dimension: unknown accounts keep a NULL name."""
-    return flat.join(broadcast_if_small(_names(names)), "billing_account_id", "left")
+    return flat.join(_names(names), "billing_account_id", "left")
 
 
 def with_teams(flat: DataFrame, teams: DataFrame) -> DataFrame:
     """Left join on project id; today's team applies to all history."""
-    return flat.join(broadcast_if_small(teams.select("project_id", "team")), "project_id", "left")
+    return flat.join(teams.select("project_id", "team"), "project_id", "left")
 
 
 def billing_fact(raw: DataFrame, names: DataFrame, teams: DataFrame,

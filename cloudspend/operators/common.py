@@ -7,24 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) shipped whole to every executor for a join. Above it the
-# join falls back to a shuffle join on the key, planned by Spark.
-BROADCAST_MAX_ROWS = 2_000_000
-
 UTC = dt.timezone.utc
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking that the side holds at most `max_rows` rows.
-
-    The check reads at most max_rows + 1 rows. Streaming sides are left to the planner.
-    """
-    if df.isStreaming:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def as_utc(ts: dt.datetime | str) -> dt.datetime:
     """A timezone-aware UTC datetime from a datetime or an ISO string."""
     if isinstance(ts, str):

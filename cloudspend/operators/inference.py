@@ -39,7 +39,7 @@ def _transcribe_partition(fn: TranscribeFunction) -> Callable[[Iterator[pd.DataF
                 try:
                     text = fn(uri, mime, backend, bool(labels))
                     if text is None or not str(text).strip():
-                        out.append((eid, uri, None, "Transcription returned empty result"))
+                        out.append((eid, uri, None, "the model gave no text"))
                     else:
                         out.append((eid, uri, str(text), None))
                 except Exception as exc:
@@ -48,11 +48,16 @@ def _transcribe_partition(fn: TranscribeFunction) -> Callable[[Iterator[pd.DataF
     return run
 
 
-def transcribe_batch(jobs: DataFrame, fn: TranscribeFunction) -> DataFrame:
-    """One row per job: its transcript, or the error that replaced it."""
+#: Tasks that share the calls of a batch, unless the caller says otherwise.
+CALL_TASKS = 64
+
+
+def transcribe_batch(jobs: DataFrame, fn: TranscribeFunction, tasks: int = CALL_TASKS) -> DataFrame:
+    """One row per job: its transcript, or the error that replaced it. The calls are spread
+    over `tasks` tasks, however small the table of jobs is."""
     calls = jobs.select("event_id", F.concat(F.lit("gs://"), "bucket", F.lit("/"), "name").alias("uri"),
                         "mime_type", "backend", "speaker_labels")
-    return calls.mapInPandas(_transcribe_partition(fn), TRANSCRIPTION_SCHEMA)
+    return calls.repartition(tasks, "event_id").mapInPandas(_transcribe_partition(fn), TRANSCRIPTION_SCHEMA)
 
 
 SUMMARY_FIELDS = [T.StructField("summary", T.StringType(), True),
@@ -79,10 +84,11 @@ def _summarize_partition(fn: SummarizeFunction, columns: list[str]):
     return run
 
 
-def summarize_batch(rows: DataFrame, fn: SummarizeFunction) -> DataFrame:
-    """Adds `summary` and `summary_error`; the model runs only where will_summarize.
+def summarize_batch(rows: DataFrame, fn: SummarizeFunction, tasks: int = CALL_TASKS) -> DataFrame:
+    """Adds `summary` and `summary_error`; the model runs only where will_summarize, in
+    `tasks` tasks.
 
     A failed summary leaves the row (and its transcript) as it was, with the error.
     """
     schema = T.StructType(rows.schema.fields + SUMMARY_FIELDS)
-    return rows.mapInPandas(_summarize_partition(fn, rows.columns), schema)
+    return rows.repartition(tasks, "event_id").mapInPandas(_summarize_partition(fn, rows.columns), schema)

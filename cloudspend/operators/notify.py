@@ -169,14 +169,14 @@ def smtp_mailer(host: str, port: int, sender: str, use_tls: bool = True,
     return send
 
 
-def deliver_digests(digests: DataFrame, send: MailFunction) -> DataFrame:
-    """Call `send` once per recipient digest, in parallel over partitions; one receipt each.
+def deliver_digests(digests: DataFrame, send: MailFunction, tasks: int = 16) -> DataFrame:
+    """Call `send` once per recipient digest, spread over `tasks` tasks; one receipt each.
 
     The result is lazy: callers checkpoint or write it once, since recomputing it
     would send the e-mails again.
     """
     cols = digests.select("recipient", "alert_log_ids", "subject", "html_body")
-    return cols.mapInPandas(_send_partition(send), RECEIPT_SCHEMA)
+    return cols.repartition(tasks, "recipient").mapInPandas(_send_partition(send), RECEIPT_SCHEMA)
 
 
 def delivery_summary(log: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import ALERT_RULES, ALERT_RULES_REQUIRED
 from .alerts import FIXED, PERCENT, RULE_TYPES, STDDEV
-from .common import broadcast_if_small, require_not_null, require_unique
+from .common import require_not_null, require_unique
 
 RULE_COLUMNS = ALERT_RULES.fieldNames()
 
@@ -42,13 +42,13 @@ def check_seed(seed: DataFrame) -> None:
 def upsert_rules(rules: DataFrame, seed: DataFrame) -> DataFrame:
     """Rules whose alert_id is in the seed are replaced by the seed rows; others survive."""
     seed = seed.select(*RULE_COLUMNS)
-    kept = rules.join(broadcast_if_small(seed.select("alert_id").distinct()), "alert_id", "left_anti")
+    kept = rules.join(seed.select("alert_id").distinct(), "alert_id", "left_anti")
     return kept.select(*RULE_COLUMNS).unionByName(seed)
 
 
 def set_rule_enabled(rules: DataFrame, ids: DataFrame, enabled: bool) -> DataFrame:
     """The rule table with `enabled` set on the listed alert_ids; nothing else changes."""
-    marks = broadcast_if_small(ids.select("alert_id").distinct().withColumn("_hit", F.lit(True)))
+    marks = ids.select("alert_id").distinct().withColumn("_hit", F.lit(True))
     joined = rules.join(marks, "alert_id", "left")
     flag = F.when(F.col("_hit"), F.lit(enabled)).otherwise(F.col("enabled"))
     return joined.select(*[flag.alias(c) if c == "enabled" else F.col(c) for c in RULE_COLUMNS])

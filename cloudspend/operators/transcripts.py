@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip
-from .common import broadcast_if_small, ts_lit
+from .common import ts_lit
 from .media import PREFIX, output_paths
 
 # File in a recording folder (or at the prefix root) holding summary instructions.
@@ -116,7 +116,7 @@ def resolve_instructions(jobs: DataFrame, objects: DataFrame, prefix: str = PREF
     suppresses the summary). The instruction files, one per folder, are joined to
     the jobs on (bucket, path); they are broadcast when their count is small.
     """
-    files = broadcast_if_small(instruction_files(objects, prefix).withColumn("_found", F.lit(True)))
+    files = instruction_files(objects, prefix).withColumn("_found", F.lit(True))
     folder_path = F.when(F.col("subfolder").isNotNull(),
                          F.concat(F.lit(prefix), F.col("subfolder"), F.lit("/" + INSTRUCTIONS_FILE)))
     root_path = F.lit(prefix + INSTRUCTIONS_FILE)

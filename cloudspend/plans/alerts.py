@@ -16,7 +16,7 @@ from ..operators import alert_log as ol
 from ..operators import alerts as oal
 from ..operators import rules as orl
 from ..operators.common import as_utc
-from ..sources.warehouse import VersionedTable, Warehouse
+from ..sources.warehouse import OwnedTable, Warehouse
 from . import params as P
 from .base import fact, job_warehouse, source
 
@@ -24,19 +24,19 @@ from .base import fact, job_warehouse, source
 RUN_TIME = dt.time(9, 30, tzinfo=dt.timezone.utc)
 
 
-def log_table(spark: SparkSession, root: str, warehouse: Warehouse) -> VersionedTable:
+def log_table(spark: SparkSession, root: str, warehouse: Warehouse) -> OwnedTable:
     """The owned alert log, created from the source log the first time."""
     table = warehouse.table("alert_log", schemas.ALERT_LOG, "fired_date")
     if not table.exists():
-        table.replace(source(spark, root, "alert_log"), params="imported")
+        table.replace(source(spark, root, "alert_log"))
     return table
 
 
-def rules_table(spark: SparkSession, root: str, warehouse: Warehouse) -> VersionedTable:
+def rules_table(spark: SparkSession, root: str, warehouse: Warehouse) -> OwnedTable:
     """The owned rule table, created from the source rules the first time."""
     table = warehouse.table("alert_rules", schemas.ALERT_RULES)
     if not table.exists():
-        table.replace(source(spark, root, "alert_rules"), params="imported")
+        table.replace(source(spark, root, "alert_rules"))
     return table
 
 
@@ -45,22 +45,23 @@ def _lookback_fact(spark: SparkSession, root: str, as_of: dt.datetime, first_eva
     return fact(spark, root, as_of, first_eval - dt.timedelta(days=oal.LOOKBACK_DAYS), last_eval)
 
 
-def append_new(table: VersionedTable, rows: DataFrame, params: str) -> DataFrame:
+def append_new(table: OwnedTable, rows: DataFrame) -> DataFrame:
     """Append rows whose alert_log_id the log lacks; return the rows of this run."""
     rows = rows.checkpoint()
-    fresh = rows.join(table.read().select("alert_log_id"), "alert_log_id", "left_anti")
-    table.append(fresh, params=params)
+    days = [str(r.fired_date) for r in rows.select("fired_date").distinct().collect()]
+    fresh = rows.join(table.read(partitions=days).select("alert_log_id"), "alert_log_id", "left_anti")
+    table.append(fresh)
     return rows
 
 
-def run_alert_cycle(fact_df: DataFrame, rules: DataFrame, table: VersionedTable, as_of: dt.datetime) -> DataFrame:
+def run_alert_cycle(fact_df: DataFrame, rules: DataFrame, table: OwnedTable, as_of: dt.datetime) -> DataFrame:
     """Evaluate every enabled rule at `as_of` and append the firings to the log.
 
     The new rows are checkpointed before the append, and rows already in the log (a
     retry) are not appended again.
     """
     rows = oal.new_firings(fact_df, rules, table.read(), as_of)
-    return append_new(table, rows, params=f"evaluate as_of={as_of.isoformat()}")
+    return append_new(table, rows)
 
 
 def evaluate_alerts(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF,
@@ -69,7 +70,7 @@ def evaluate_alerts(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAU
     as_of = as_utc(as_of)
     wh = job_warehouse(spark, root, "evaluate_alerts", warehouse)
     e = oal.eval_date(as_of)
-    return run_alert_cycle(_lookback_fact(spark, root, as_of, e, e), source(spark, root, "alert_rules"),
+    return run_alert_cycle(_lookback_fact(spark, root, as_of, e, e), rules_table(spark, root, wh).read(),
                            log_table(spark, root, wh), as_of)
 
 
@@ -81,41 +82,23 @@ def alert_dry_run(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT
                        source(spark, root, "alert_log"), as_of)
 
 
-def replay_alerts(fact_df: DataFrame, rules: DataFrame, table: VersionedTable,
+def replay_alerts(fact_df: DataFrame, rules: DataFrame, table: OwnedTable,
                   start: dt.date, end: dt.date, run_time: dt.time = RUN_TIME) -> None:
-    """Run the daily evaluation for each day from start to end, in order.
+    """Append what daily runs from start to end would have, each feeding later cooldowns.
 
-    The decisions of all remaining days are computed in one pass, the cooldown carried
-    from day to day exactly as successive daily runs would (`replay_firings`), and
-    checkpointed. Each day's firings are then appended in one commit that also records
-    the day as done, before the next day's; a restarted replay reads the log as left
-    and skips the days already recorded.
+    All days' decisions are computed in one pass, with the cooldown carried from day to day
+    as successive runs would (`replay_firings`), and appended at once. Firings have the
+    same ids in every replay, so a restarted one adds only what the log lacks.
     """
-    marker = "replay day="
-    done = {n[len(marker):] for n in table.notes() if n.startswith(marker)}
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    todo = [d for d in days if d.isoformat() not in done]
-    if not todo:
+    if not days:
         return
-    evaluated = oal.evaluate_range(fact_df, rules, todo[0] - dt.timedelta(days=oal.LAG_DAYS),
-                                   todo[-1] - dt.timedelta(days=oal.LAG_DAYS))
-    fired_days: set[dt.date] = set()
-    if evaluated is not None:
-        runs = []
-        for day in todo:
-            as_of = dt.datetime.combine(day, run_time)
-            runs.append((oal.eval_date(as_of), as_of, as_of.isoformat()))
-        runs_df = table.spark.createDataFrame(runs, "eval_date date, as_of timestamp, as_of_text string")
-        log = table.read()
-        rows = oal.replay_firings(evaluated, log, runs_df)
-        rows = rows.join(log.select("alert_log_id"), "alert_log_id", "left_anti").checkpoint()
-        fired_days = {r.fired_date for r in rows.select("fired_date").distinct().collect()}
-    for day in todo:
-        note = f"{marker}{day.isoformat()}"
-        if day in fired_days:
-            table.append(rows.where(F.col("fired_date") == F.lit(day)), params=note)
-        else:
-            table.mark(note)
+    evaluated = oal.evaluate_range(fact_df, rules, start - dt.timedelta(days=oal.LAG_DAYS), end - dt.timedelta(days=oal.LAG_DAYS))
+    if evaluated is None:
+        return
+    instants = [dt.datetime.combine(day, run_time) for day in days]
+    runs = table.spark.createDataFrame([(oal.eval_date(t), t, t.isoformat()) for t in instants], "eval_date date, as_of timestamp, as_of_text string")
+    append_new(table, oal.replay_firings(evaluated, table.read(), runs))
 
 
 def alert_backfill(spark: SparkSession, root: str, start: dt.date = P.BACKFILL_START,
@@ -126,7 +109,7 @@ def alert_backfill(spark: SparkSession, root: str, start: dt.date = P.BACKFILL_S
     first_as_of = dt.datetime.combine(start, RUN_TIME)
     fact_df = _lookback_fact(spark, root, first_as_of, start - dt.timedelta(days=oal.LAG_DAYS),
                              end - dt.timedelta(days=oal.LAG_DAYS))
-    replay_alerts(fact_df, source(spark, root, "alert_rules"), table, start, end)
+    replay_alerts(fact_df, rules_table(spark, root, wh).read(), table, start, end)
     imported = source(spark, root, "alert_log").select("alert_log_id")
     return (table.read().join(imported, "alert_log_id", "left_anti")
             .where(F.col("fired_date").between(F.lit(start), F.lit(end))))
@@ -140,18 +123,18 @@ def alert_log_retention(spark: SparkSession, root: str, as_of: dt.datetime = P.D
     cutoff = ol.expired_dates(as_utc(as_of), days).isoformat()
     expired = [p for p in table.partitions() if p < cutoff]
     if expired:
-        table.drop_partitions(expired, params=f"retention before {cutoff}")
+        table.drop_partitions(expired)
     return table.read()
 
 
-def _rewrite_flags(table: VersionedTable, ids: DataFrame, sent: bool, params: str) -> DataFrame:
+def _rewrite_flags(table: OwnedTable, ids: DataFrame, sent: bool) -> DataFrame:
     """Set the sent flag on `ids`, rewriting only the fired_date partitions that change."""
     updated = ol.set_sent_flag(table.read(), ids, sent).checkpoint()
     touched = sorted(str(r.fired_date) for r in
                      updated.where(F.col("changed")).select("fired_date").distinct().collect())
     if touched:
         rows = updated.where(F.col("fired_date").isin(touched)).drop("changed")
-        table.rewrite_partitions(rows, touched, params=params)
+        table.rewrite_partitions(rows, touched)
     return table.read()
 
 
@@ -159,7 +142,7 @@ def mark_alerts_sent(spark: SparkSession, root: str, warehouse: Warehouse | None
     """Set notification_sent on every alert delivered to at least one recipient."""
     wh = job_warehouse(spark, root, "mark_alerts_sent", warehouse)
     ids = ol.delivered(source(spark, root, "delivery_receipts"))
-    return _rewrite_flags(log_table(spark, root, wh), ids, True, "mark sent")
+    return _rewrite_flags(log_table(spark, root, wh), ids, True)
 
 
 def requeue_alerts(spark: SparkSession, root: str, since: dt.date = P.REQUEUE_FROM,
@@ -168,7 +151,7 @@ def requeue_alerts(spark: SparkSession, root: str, since: dt.date = P.REQUEUE_FR
     wh = job_warehouse(spark, root, "requeue_alerts", warehouse)
     table = log_table(spark, root, wh)
     ids = table.read().where(F.col("fired_date") >= F.lit(since)).select("alert_log_id")
-    return _rewrite_flags(table, ids, False, f"requeue since {since.isoformat()}")
+    return _rewrite_flags(table, ids, False)
 
 
 def pending_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -193,7 +176,7 @@ def apply_rule_seed(spark: SparkSession, root: str, seed: DataFrame,
     orl.check_seed(seed)
     wh = job_warehouse(spark, root, "upsert_alert_rules", warehouse)
     table = rules_table(spark, root, wh)
-    table.replace(orl.upsert_rules(table.read(), seed).checkpoint(), params="upsert")
+    table.replace(orl.upsert_rules(table.read(), seed).checkpoint())
     return table.read()
 
 
@@ -204,5 +187,5 @@ def disable_rules(spark: SparkSession, root: str, ids: DataFrame | None = None,
     table = rules_table(spark, root, wh)
     current = table.read()
     ids = orl.unknown_type_rules(current) if ids is None else ids
-    table.replace(orl.set_rule_enabled(current, ids, False).checkpoint(), params="disable")
+    table.replace(orl.set_rule_enabled(current, ids, False).checkpoint())
     return table.read()

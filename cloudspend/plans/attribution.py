@@ -44,14 +44,20 @@ def user_costs(spark: SparkSession, root: str) -> DataFrame:
                          daily_usage(spark, root))
 
 
+def _summed_costs(spark: SparkSession, root: str) -> DataFrame:
+    """Attributed cost for reports that add it up anyway: summed before it is split."""
+    return oa.user_costs(oa.summed_billing(ai_billing(spark, root)), source(spark, root, "project_ownership"),
+                         daily_usage(spark, root))
+
+
 def reconcile_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Attributed against billed model cost per shared project and day."""
     own = source(spark, root, "project_ownership")
-    return oa.reconcile_attribution(user_costs(spark, root), ai_billing(spark, root), own)
+    return oa.reconcile_attribution(_summed_costs(spark, root), ai_billing(spark, root), own)
 
 
 def shared_project_costs(spark: SparkSession, root: str) -> DataFrame:
-    return oa.shared_project_costs(user_costs(spark, root), source(spark, root, "project_ownership"))
+    return oa.shared_project_costs(_summed_costs(spark, root), source(spark, root, "project_ownership"))
 
 
 def export_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -64,31 +70,31 @@ def model_family_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def user_cost_summary(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF,
                       days: int = 30) -> DataFrame:
-    return air.user_cost_summary(user_costs(spark, root), as_utc(as_of), days)
+    return air.user_cost_summary(_summed_costs(spark, root), as_utc(as_of), days)
 
 
 def ai_total_cost(spark: SparkSession, root: str) -> DataFrame:
-    return air.ai_total_cost(user_costs(spark, root))
+    return air.ai_total_cost(_summed_costs(spark, root))
 
 
 def ai_cost_by_user(spark: SparkSession, root: str) -> DataFrame:
-    return air.ai_cost_by_user(user_costs(spark, root))
+    return air.ai_cost_by_user(_summed_costs(spark, root))
 
 
 def ai_daily_trend(spark: SparkSession, root: str) -> DataFrame:
-    return air.ai_daily_trend(user_costs(spark, root))
+    return air.ai_daily_trend(_summed_costs(spark, root))
 
 
 def ai_cost_by_model(spark: SparkSession, root: str) -> DataFrame:
-    return air.ai_cost_by_model(user_costs(spark, root))
+    return air.ai_cost_by_model(_summed_costs(spark, root))
 
 
 def ai_cost_by_cost_object(spark: SparkSession, root: str) -> DataFrame:
-    return air.ai_cost_by_cost_object(user_costs(spark, root))
+    return air.ai_cost_by_cost_object(_summed_costs(spark, root))
 
 
 def ai_user_details(spark: SparkSession, root: str) -> DataFrame:
-    return air.ai_user_details(user_costs(spark, root))
+    return air.ai_user_details(_summed_costs(spark, root))
 
 
 def model_adoption(spark: SparkSession, root: str, prefix: str = P.ROLLOUT_MODEL_PREFIX,
@@ -98,12 +104,12 @@ def model_adoption(spark: SparkSession, root: str, prefix: str = P.ROLLOUT_MODEL
 
 def model_user_costs(spark: SparkSession, root: str, family: str = P.ROLLOUT_FAMILY,
                      as_of: dt.datetime = P.DEFAULT_AS_OF, days: int = 7) -> DataFrame:
-    return air.model_user_costs(user_costs(spark, root), family, as_utc(as_of), days)
+    return air.model_user_costs(_summed_costs(spark, root), family, as_utc(as_of), days)
 
 
 def sku_mapping_check(spark: SparkSession, root: str, pattern: str = P.ROLLOUT_SKU_PATTERN,
                       as_of: dt.datetime = P.DEFAULT_AS_OF, days: int = 7) -> DataFrame:
-    return air.sku_mapping_check(user_costs(spark, root), pattern, as_utc(as_of), days)
+    return air.sku_mapping_check(_summed_costs(spark, root), pattern, as_utc(as_of), days)
 
 
 def audit_arrivals(spark: SparkSession, root: str, project: str = P.AUDIT_PROJECT,

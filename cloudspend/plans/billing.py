@@ -40,7 +40,7 @@ def publish_billing_fact(fact_df: DataFrame, warehouse: Warehouse, as_of: dt.dat
     """
     cutoff = as_utc(as_of).date() - dt.timedelta(days=retention_days)
     table = warehouse.ensure_table("billing_fact", schemas.BILLING_FACT, "usage_date", rebalance=True)
-    table.replace(fact_df.where(F.col("usage_date") >= F.lit(cutoff)), params=f"as_of={as_utc(as_of).isoformat()}")
+    table.replace(fact_df.where(F.col("usage_date") >= F.lit(cutoff)))
     return table.read()
 
 

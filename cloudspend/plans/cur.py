@@ -5,21 +5,32 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import billing as ob
 from ..operators import cur as oc
 from ..sources.readers import months_between
-from ..sources.warehouse import VersionedTable, Warehouse
+from ..sources.warehouse import OwnedTable, Warehouse
 from . import params as P
 from .base import dimensions, job_warehouse, source
 
 
-def cur_store(spark: SparkSession, root: str, warehouse: Warehouse) -> VersionedTable:
-    """The report stored partitioned by billing_period, written from the source the first time."""
+def cur_store(spark: SparkSession, root: str, warehouse: Warehouse, periods: list[str]) -> OwnedTable:
+    """The report stored by billing_period, with those of the given periods rewritten whose
+    rows in the source are no longer the stored ones."""
     table = warehouse.table("cur_report", schemas.CUR_REPORT, "billing_period")
-    if not table.exists():
-        table.replace(source(spark, root, "cur_report"), params="imported")
+    fresh = source(spark, root, "cur_report").where(F.col("billing_period").isin(periods)).select(*schemas.CUR_REPORT.fieldNames())
+    line = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+
+    def contents(df: DataFrame) -> dict[str, tuple]:
+        sums = df.withColumn("_line", line).groupBy("billing_period").agg(F.count("*"), F.sum("_line"))
+        return {r[0]: tuple(r[1:]) for r in sums.collect()}
+
+    stored, given = contents(table.read(partitions=periods)), contents(fresh)
+    changed = sorted(p for p in {*stored, *given} if stored.get(p) != given.get(p))
+    if changed:
+        table.rewrite_partitions(fresh.where(F.col("billing_period").isin(changed)), changed)
     return table
 
 
@@ -31,8 +42,8 @@ def cur_range_scan(spark: SparkSession, root: str, start: dt.datetime = P.CUR_RA
     folders are listed, and the timestamp filter trims the first and last month.
     """
     wh = job_warehouse(spark, root, "cur_range_scan", warehouse)
-    table = cur_store(spark, root, wh)
-    return oc.in_range(table.read(partitions=months_between(start, end)), start, end)
+    periods = months_between(start, end)
+    return oc.in_range(cur_store(spark, root, wh, periods).read(partitions=periods), start, end)
 
 
 def _month(spark: SparkSession, root: str, start: dt.datetime, end: dt.datetime) -> DataFrame:

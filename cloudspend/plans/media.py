@@ -56,8 +56,8 @@ def publish_artifacts(artifacts: DataFrame, warehouse: Warehouse) -> DataFrame:
     table = warehouse.table("transcript_artifacts", ARTIFACT_SCHEMA)
     manifest = warehouse.table("delete_manifest", MANIFEST_SCHEMA)
     fresh = artifacts.join(table.read().select("uri"), "uri", "left_anti").checkpoint()
-    table.append(fresh, params="artifacts")
-    manifest.append(fresh.where(F.col("delete_source")).select("uri"), params="safe to delete")
+    table.append(fresh)
+    manifest.append(fresh.where(F.col("delete_source")).select("uri"))
     return table.read()
 
 

@@ -56,7 +56,7 @@ def notify_alerts(spark: SparkSession, root: str, send: on.MailFunction,
         empty = spark.createDataFrame([], on.RECEIPT_SCHEMA)
         return on.delivery_summary(before, empty)
     receipts, summary = notify(before, send)
-    wh.table("delivery_receipts", on.RECEIPT_SCHEMA).append(receipts, params="notify")
+    wh.table("delivery_receipts", on.RECEIPT_SCHEMA).append(receipts)
     summary = summary.checkpoint()
     _rewrite_flags(table, ol.delivered(receipts), True, "notify mark sent")
     return summary

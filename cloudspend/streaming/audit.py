@@ -64,9 +64,13 @@ def start_audit_router(spark: SparkSession, landing: str, warehouse: Warehouse,
     return _trigger(writer, available_now).queryName("audit_router").start()
 
 
-def live_daily_usage(audit: DataFrame, lateness: str = "1 day") -> DataFrame:
-    """Running request counts per one-day window, project, user and family."""
-    predictions = oa.audit_predictions(audit).withWatermark("timestamp", lateness)
+def live_daily_usage(audit: DataFrame) -> DataFrame:
+    """Running request counts per one-day window, project, user and family.
+
+    There is no watermark: files arrive in no certain order, and an entry counts however
+    late it comes. The state is one number for each row of the result.
+    """
+    predictions = oa.audit_predictions(audit)
     counts = (predictions.groupBy(F.window("timestamp", "1 day").alias("day"),
                                   "project_id", "user_email", "model_family")
               .agg(F.count(F.lit(1)).alias("request_count")))
@@ -75,15 +79,14 @@ def live_daily_usage(audit: DataFrame, lateness: str = "1 day") -> DataFrame:
 
 
 def start_daily_usage_stream(spark: SparkSession, landing: str, warehouse: Warehouse,
-                             checkpoint: str | None = None, lateness: str = "1 day",
-                             files_per_batch: int = 100, available_now: bool = False) -> StreamingQuery:
+                             checkpoint: str | None = None, files_per_batch: int = 100, available_now: bool = False) -> StreamingQuery:
     table = warehouse.ensure_table("daily_usage", schemas.DAILY_USAGE, "usage_date")
     checkpoint = checkpoint or join_path(require_checkpoint_dir(spark), "streams", "daily_usage")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert_partitions(table, batch, USAGE_KEYS, batch_id)
 
-    counts = live_daily_usage(_audit_stream(spark, landing, files_per_batch), lateness)
+    counts = live_daily_usage(_audit_stream(spark, landing, files_per_batch))
     writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).queryName("daily_usage").start()

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import media as om
-from ..sources.warehouse import VersionedTable, Warehouse
+from ..sources.warehouse import OwnedTable, Warehouse
 from ..session import join_path, require_checkpoint_dir
 from .sinks import append_new_keys
 
@@ -22,7 +22,7 @@ JOBS_SCHEMA = schemas.MEDIA_JOBS
 REJECTED_SCHEMA = schemas.REJECTED_EVENTS
 
 
-def media_tables(warehouse: Warehouse) -> tuple[VersionedTable, VersionedTable]:
+def media_tables(warehouse: Warehouse) -> tuple[OwnedTable, OwnedTable]:
     return (warehouse.ensure_table("media_jobs", JOBS_SCHEMA),
             warehouse.ensure_table("rejected_object_events", REJECTED_SCHEMA))
 

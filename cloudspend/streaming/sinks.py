@@ -11,31 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.warehouse import VersionedTable
+from ..sources.warehouse import OwnedTable
 
-BATCH_NOTE = "stream batch="
 
-
-def append_new_keys(table: VersionedTable, rows: DataFrame, key: str, batch_id: int) -> None:
+def append_new_keys(table: OwnedTable, rows: DataFrame, key: str, batch_id: int) -> None:
     """Append rows whose key the table lacks (rows must be unique by key)."""
     fresh = rows.join(table.read().select(key), key, "left_anti")
-    table.append(fresh, params=f"{BATCH_NOTE}{batch_id}")
-
+    table.append(fresh)
 
-def append_batch_once(table: VersionedTable, rows: DataFrame, query_id: str, batch_id: int) -> None:
-    """Append all rows (repeats kept) unless this query's batch was committed before.
 
-    A restarted stream replays only its last batch, and the table has this one
-    writer, so the newest commit is the only one to compare with.
-    """
-    note = f"{BATCH_NOTE}{query_id}:{batch_id}"
-    head = table.head()
-    if head is not None and head["params"] == note:
-        return
-    table.append(rows, params=note)
+def append_batch_once(table: OwnedTable, rows: DataFrame, query_id: str, batch_id: int) -> None:
+    """Append all rows (repeats kept) unless this query's batch is in the table already."""
+    table.append(rows, batch=(query_id, batch_id))
 
 
-def upsert_partitions(table: VersionedTable, rows: DataFrame, keys: list[str], batch_id: int) -> None:
+def upsert_partitions(table: OwnedTable, rows: DataFrame, keys: list[str], batch_id: int) -> None:
     """Replace the rows of `keys` with `rows`, rewriting only the partitions they touch."""
     part = table.partition_by
     rows = rows.checkpoint()
@@ -50,5 +40,4 @@ def upsert_partitions(table: VersionedTable, rows: DataFrame, keys: list[str], b
     for c in same[1:]:
         cond = cond & c
     kept = current.join(new_keys, cond, "left_anti")
-    table.rewrite_partitions(kept.unionByName(rows.select(*current.columns)), touched,
-                             params=f"{BATCH_NOTE}{batch_id}")
+    table.rewrite_partitions(kept.unionByName(rows.select(*current.columns)), touched)

@@ -92,11 +92,11 @@ def test_upsert_rewrites_touched_days_only(spark, tmp_path):
     d1, d2 = dt.date(2026, 12, 1), dt.date(2026, 12, 2)
     first = spark.createDataFrame([(d1, "p", "u", "f", 1), (d2, "p", "u", "f", 5)], DAILY_USAGE)
     sinks.upsert_partitions(table, first, audit.USAGE_KEYS, 0)
-    before = {f.partition: f.path for f in table.folders()}
+    before = table.current()[1]["folders"]
     update = spark.createDataFrame([(d1, "p", "u", "f", 3), (d1, "p", None, "f", 1)], DAILY_USAGE)
     sinks.upsert_partitions(table, update, audit.USAGE_KEYS, 1)
     sinks.upsert_partitions(table, update, audit.USAGE_KEYS, 1)
-    after = {f.partition: f.path for f in table.folders()}
+    after = table.current()[1]["folders"]
     assert after["2026-12-02"] == before["2026-12-02"]
     assert_rows_equal(table.read().collect(),
                       [(d1, "p", "u", "f", 3), (d1, "p", None, "f", 1), (d2, "p", "u", "f", 5)])
