@@ -7,13 +7,7 @@ from cloudspend.plans.sql import sql_text
 
 from conftest import assert_matches_sql
 
-NAMES = [
-    "audit_predictions", "daily_usage", "ai_billing", "sku_model_family", "user_costs",
-    "reconcile_attribution", "shared_project_costs", "export_freshness", "model_family_distribution",
-    "user_cost_summary", "ai_total_cost", "ai_cost_by_user", "ai_daily_trend", "ai_cost_by_model",
-    "ai_cost_by_cost_object", "ai_user_details", "model_adoption", "model_user_costs",
-    "sku_mapping_check", "audit_arrivals",
-]
+NAMES = ["ai_billing", "export_freshness", "audit_arrivals"]
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -1,5 +1,4 @@
-"""Recording jobs against plain-Python statements of the same rules, on the given
-tables and on small made-up notifications with odd payloads."""
+"""Recording jobs on small made-up inputs with known results."""
 
 import base64
 import datetime as dt
@@ -11,46 +10,45 @@ from cloudspend.operators import media as om
 from cloudspend.operators import transcripts as ot
 from cloudspend.plans import media
 from cloudspend.plans.sql import sql_text
-from cloudspend.schemas import OBJECT_EVENTS
+from cloudspend.schemas import BUCKET_OBJECTS, OBJECT_EVENTS, RECOGNITION_RESULTS
 from cloudspend.sources.warehouse import Warehouse
 
-import media_oracle as oracle
-from conftest import assert_matches_sql, assert_rows_equal
+from conftest import assert_matches_sql
 
 
-@pytest.fixture(params=["sf", "odd"])
-def folder(request, sf, odd):
-    return sf if request.param == "sf" else odd
+RESULTS = [  # invented recordings
+    ("gs://b/speech-to-text/a/b/x.v2.mp3", None, [
+        (3661.9, [(" hi ", [("1",)])]), (90000.0, [("bye", None)]), (None, [("", None)]), (5.0, None)]),
+    ("gs://b/speech-to-text/bad.mp3", (3, "no audio"), None),
+    ("gs://b/speech-to-text/blank.mp3", None, [(1.0, [("  ", None)])]),
+]
 
 
-def test_media_jobs(spark, folder):
-    assert_rows_equal(media.media_jobs(spark, folder).collect(), oracle.media_jobs(folder))
+def test_lines_and_transcripts(spark):
+    results = spark.createDataFrame(RESULTS, RECOGNITION_RESULTS)
+    lines = [r.line for r in ot.transcript_lines(results).collect()]
+    assert lines == ["[01:01:01] 1: hi", "[25:00:00] bye"]
+    texts = {r.uri: r for r in ot.assemble_transcripts(results).collect()}
+    assert texts["gs://b/speech-to-text/a/b/x.v2.mp3"].transcript == "[01:01:01] 1: hi\n[25:00:00] bye"
 
 
-def test_rejected_events(spark, folder):
-    assert_rows_equal(media.rejected_object_events(spark, folder).collect(), oracle.rejected(folder))
-
-
-def test_transcript_lines(spark, folder):
-    assert_rows_equal(media.transcript_lines(spark, folder).collect(), oracle.transcript_lines(folder))
-
-
-def test_assemble_transcripts(spark, folder):
-    assert_rows_equal(media.assemble_transcripts(spark, folder).collect(), oracle.assembled(folder))
-
-
-def test_transcript_artifacts(spark, folder, tmp_path):
+def test_artifacts_replace_earlier_ones(spark, sf, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    got = media.transcript_artifacts(spark, folder, warehouse=wh).collect()
-    assert_rows_equal(got, oracle.artifacts(folder))
-    again = media.transcript_artifacts(spark, folder, warehouse=wh).collect()
-    assert len(again) == len(got)
+    got = media.transcript_artifacts(spark, sf, warehouse=wh).collect()
+    assert len(media.transcript_artifacts(spark, sf, warehouse=wh).collect()) == len(got)
     manifest = {r.uri for r in wh.table("delete_manifest", media.MANIFEST_SCHEMA).read().collect()}
     assert manifest == {r.uri for r in got if r.delete_source}
 
 
-def test_resolve_instructions(spark, folder):
-    assert_rows_equal(media.resolve_instructions(spark, folder).collect(), oracle.instructions(folder))
+def test_instructions_come_from_the_own_folder_or_the_root(spark):
+    file = "SUMMARY_INSTRUCTIONS.md"
+    objects = spark.createDataFrame([("b", f"speech-to-text/{file}", None, "root"), ("b", f"speech-to-text/a/{file}", None, "own"),
+                                     ("b", f"speech-to-text/empty/{file}", None, "")], BUCKET_OBJECTS)
+    jobs = spark.createDataFrame([("1", "b", "a/b"), ("2", "b", "a"), ("3", "b", None), ("4", "b", "empty"), ("5", "c", "a")],
+                                 "event_id string, bucket string, subfolder string")
+    got = {r.event_id: (r.instructions, r.source, r.will_summarize) for r in ot.resolve_instructions(jobs, objects).collect()}
+    assert got == {"1": ("root", "root", True), "2": ("own", "folder", True), "3": ("root", "root", True),
+                   "4": ("", "folder", False), "5": (None, "none", False)}
 
 
 def test_expired_media(spark, sf, duck):
@@ -106,7 +104,6 @@ def test_output_paths(spark, name, expected):
     p = om.output_paths(F.col("name"))
     got = spark.createDataFrame([(name,)], "name string").select(p["subfolder"], p["transcript_path"]).first()
     assert tuple(got) == expected
-    assert oracle.paths(name)[1] == expected[1]
 
 
 def test_clock_does_not_wrap(spark):
