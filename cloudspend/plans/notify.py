@@ -58,5 +58,5 @@ def notify_alerts(spark: SparkSession, root: str, send: on.MailFunction,
     receipts, summary = notify(before, send)
     wh.table("delivery_receipts", on.RECEIPT_SCHEMA).append(receipts)
     summary = summary.checkpoint()
-    _rewrite_flags(table, ol.delivered(receipts), True, "notify mark sent")
+    _rewrite_flags(table, ol.delivered(receipts), True)
     return summary
