@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 # partition coalescing and skew-join splitting) and no web UI. Owned tables are read
 # from explicit folder lists (one per date of a log or fact); up to 512 of them are
 # listed on the driver rather than by a Spark job. Their writes become visible only
-# through a commit row, so the faster output committer (no second rename) is safe.
+# through a new pointer file, so the faster output committer (no second rename) is safe.
 SESSION_CONF = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
@@ -21,9 +21,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # No broadcast from compile-time size estimates (compressed file sizes can hide a
-    # side many times larger in memory). Dimensions are broadcast explicitly after a
-    # row-count check; any other join becomes a broadcast only when adaptive execution
-    # has measured the side's real shuffle output below 32 MiB.
+    # side many times larger in memory). A join becomes a broadcast only when adaptive
+    # execution has measured the side's real shuffle output below 32 MiB.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 << 20),
     "spark.sql.sources.partitionOverwriteMode": "static",

@@ -5,10 +5,9 @@ Both streams read audit entries landing as Parquet files in a folder.
 * The router appends every prediction call on an audited resource to a central
   table, repeats kept; a replayed batch is skipped by its batch id.
 * The usage stream keeps request counts per (day, project, user, family) in the
-  streaming state (one-day event-time windows, dropped once the watermark passes
-  them) and upserts the running counts of each updated day into a table
-  partitioned by usage_date, rewriting only the days a batch touched. Rows later
-  than the watermark are left to the batch job, which stays the truth.
+  streaming state and upserts the running counts of each updated day into a table
+  partitioned by usage_date, rewriting only the days a batch touched. An entry counts
+  however late it arrives.
 """
 
 from __future__ import annotations
