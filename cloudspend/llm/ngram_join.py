@@ -160,7 +160,8 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, recal
                 .join(joined, F.col("copy_of") == F.col("id"), "left")
                 .select("same", "copy_of", F.coalesce("label", "copy_of").alias("class_id"),
                         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    known = signed.select("doc_id", "same").join(of_class, "same").drop("same")
+    # Stored, so that the join has a shuffle of its own, which Spark can split where most documents are copies.
+    known = signed.select("doc_id", "same").join(stored(of_class), "same").drop("same")
     return docs.select("doc_id").join(known, "doc_id", "left").select(
         "doc_id", F.coalesce("copy_of", "doc_id").alias("copy_of"), F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
