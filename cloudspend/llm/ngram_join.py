@@ -31,6 +31,8 @@ from cloudspend.llm.stored import stored
 
 #: Documents of a cluster that are compared at once.
 BLOCK = 512
+#: Words of 64 bits in the filter that is sent to every task: at most as many rows, of 16 bytes.
+FILTER_WORDS = 1 << 18
 
 
 def bands_for(threshold: float, recall: float, stray: float = 0.05) -> tuple[int, int]:
@@ -102,6 +104,17 @@ def clusters(members: DataFrame) -> DataFrame:
         labels = after
 
 
+def likely_among(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents that are among ``members`` (``id``), and a few others: a filter of fixed
+    size that spares the rest a shuffle. The more members, the more others pass."""
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(64 * FILTER_WORDS))
+    bit = lambda c: (place(c) % 64).cast("int")
+    word = lambda c: F.shiftright(place(c), 6).alias("word")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit("id"))
+    words = members.groupBy(word("id")).agg(F.bit_or(one).alias("bits"))
+    return docs.select("*", word("doc_id")).join(F.broadcast(words), "word").where(F.bit_get("bits", bit("doc_id")) == 1).select(docs.columns)
+
+
 def _compare(table: pa.Table, n: int, threshold: float) -> pa.Table:
     """Links within a block, or between its two parts: per document the number of linked
     documents, and the smallest id that it is connected with here."""
@@ -150,7 +163,7 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, recal
     placed = found.join(sizes, "label").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     placed = placed.select(F.col("id").alias("doc_id"), "label", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
                            (F.col("own") > F.col("other")).alias("second"))
-    compared = (docs.join(placed, "doc_id").join(classes.select(F.col("copy_of").alias("doc_id"), "copies"), "doc_id")
+    compared = (likely_among(docs, found).join(placed, "doc_id").join(classes.select(F.col("copy_of").alias("doc_id"), "copies"), "doc_id")
                 .groupBy("label", "a", "b").applyInArrow(lambda table: _compare(table, n, threshold), "doc_id long, links long, least long"))
     compared = stored(compared)
     links = compared.groupBy("doc_id").agg(F.sum("links").alias("links"))
