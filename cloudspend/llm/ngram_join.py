@@ -31,6 +31,8 @@ from cloudspend.llm.stored import stored
 
 #: Documents of a cluster that are compared at once.
 BLOCK = 512
+#: Text whose n-grams are hashed at once; the arrays take many times as much.
+HASHED_BYTES = 1 << 18
 #: Words of 64 bits in the filter that is sent to every task: at most as many rows, of 16 bytes.
 FILTER_WORDS = 1 << 18
 
@@ -47,12 +49,14 @@ def bands_for(threshold: float, recall: float, stray: float = 0.05) -> tuple[int
 
 
 def ngram_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
-    """Sorted hashes of each text's different n-grams."""
-    w = find_windows(texts, n)
-    order = np.lexsort((w.key, w.owner))
-    owner, key = w.owner[order], mix(w.key[order])
-    ends = np.searchsorted(owner, np.arange(len(texts) + 1))
-    sets = [np.unique(key[a:b]) for a, b in zip(ends, ends[1:])]
+    """Sorted hashes of each text's different n-grams; about ``HASHED_BYTES`` are hashed at once."""
+    sets = []
+    for first, last in blocks([len(t) for t in texts], HASHED_BYTES):
+        w = find_windows(texts[first:last], n)
+        order = np.lexsort((w.key, w.owner))
+        owner, key = w.owner[order], mix(w.key[order])
+        ends = np.searchsorted(owner, np.arange(last - first + 1))
+        sets += [np.unique(key[a:b]) for a, b in zip(ends, ends[1:])]
     for i, found in enumerate(sets):
         if not len(found) and (words := WORDS.findall(texts[i])):
             sets[i] = np.frombuffer(hashlib.blake2b(b" ".join(words), digest_size=8).digest(), np.uint64)
