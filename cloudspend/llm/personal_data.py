@@ -1,11 +1,12 @@
 """Personal data in texts: fixed formats first, then identifiers found by their context.
 
 E-mail addresses, IP addresses, card and phone numbers that match their format are certain.
-They serve as seeds: the words around them become patterns, each together with the shape of
-what it surrounds. A pattern is as sure of a kind as the share of its different values that
+They serve as seeds: the words around them become patterns, each together with the rough form
+of what it surrounds. A pattern is as sure of a kind as the share of its different values that
 are of that kind; a value is as sure as its surest pattern. Scores pass between patterns and
 values for a few rounds. Values that reach the asked confidence are identifiers wherever
-they stand, though no format knows them: a mistyped card number, say.
+they stand, though no format knows them: a mistyped card number, a phone number without its
+country code, or an e-mail address written with "(at)".
 
 Everything is a DataFrame expression. Spans are ``kind, start, end`` in code points, end
 exclusive. Null texts count as empty and hold nothing. Documents are told apart by doc_id.
@@ -13,6 +14,8 @@ exclusive. Null texts count as empty and hold nothing. Documents are told apart
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +32,17 @@ FORMATS = {
 }
 #: A quick sign that a text may hold the kind at all.
 SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
-#: Anything else that could be an identifier: seven or more letters and digits, joined by single marks.
-OTHER = r"(?<![A-Za-z0-9])(?=[A-Za-z0-9@._+:-]{7})[A-Za-z]*+[0-9](?:[A-Za-z0-9]|[@._+:-](?=[A-Za-z0-9]))*+"
+_WORD, _DOT = r"[\p{L}\p{N}-]++", r"(?:\.|\s?[\[({<]\s?(?i:dot)\s?[\])}>]\s?|\s(?i:dot)\s)"
+_AT = r"(?:\s?@\s?|\s?[\[({<]\s?(?i:at)\s?[\])}>]\s?|\s(?i:at)\s)"
+_GAP = r"[\x20\x{A0}()./\x{2010}-\x{2013}-]{0,3}"
+#: Anything else that could be an identifier: addresses with any letters or with "at" and "dot"
+#: spelled out; four numbers joined by dots; long numbers, whole or in fours; and other numbers
+#: of 7 to 15 digits with spaces, brackets and marks between them.
+OTHER = (rf"(?<![\p{{L}}\p{{N}}._%+-])[\p{{L}}\p{{N}}._%+-]++(?:@{_WORD}(?:{_DOT}{_WORD})*+|{_AT}{_WORD}(?:{_DOT}{_WORD})++)"
+         r"|(?<![\p{L}\p{N}])(?:[0-9]{1,4}(?:\.[0-9]{1,4}){3}|[0-9]{12,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3}"
+         rf"|(?:\+|\((?=\+?[0-9]{{1,5}}\))){{0,2}}[0-9](?:{_GAP}[0-9]){{6,14}})(?![\p{{L}}\p{{N}}])")
+#: A quick sign that a text may hold such a thing.
+OTHER_SIGN = rf"@|[0-9](?:{_GAP}[0-9]){{3}}|[\[({{<]\s?(?i:at)\s?[\])}}>]|\s(?i:at)\s{_WORD}{_DOT}\p{{L}}"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -87,15 +99,32 @@ def in_order(spans: Column) -> Column:
     return F.transform(F.array_sort(keyed), lambda s: s["span"])
 
 
+def replaced(text: Column, spans: Column, mark: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``mark(at, span)`` in place of each span, where ``at`` is the end of the spans before."""
+    def replace(done: Column, span: Column) -> Column:
+        kept = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], kept, mark(done["at"], span)).alias("text"))
+
+    rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.char_length(text)))
+    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), replace, rest)
+
+
+def form(value: Column) -> Column:
+    """What a value looks like, however it is written: an address, four numbers joined by dots,
+    or a number with as many digits as cards have, or fewer."""
+    digits = F.char_length(F.regexp_replace(value, "[^0-9]", ""))
+    return (F.when(value.rlike(r"[@\p{L}]"), "address").when(value.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), "dotted")
+            .when(digits >= 14, "long").otherwise("short"))
+
+
 def patterns(text: Column, span: Column) -> Column:
     """What surrounds a span: the two words before it, and the words on either side; each
-    with the shape of the value, where 9 stands for a digit and a for a run of letters."""
+    with the form of the value."""
     before = F.lower(F.substring(text, F.greatest(span["start"] - 59, F.lit(1)), F.least(span["start"], F.lit(60))))
     after = F.lower(F.substring(text, span["end"] + 1, F.lit(40)))
-    shape = F.regexp_replace(F.regexp_replace(span["value"], "[0-9]", "9"), r"\p{L}+", "a")
     words = F.regexp_replace(F.regexp_extract(before, r"(\S*\s*\S+\s*)$", 1), r"\s+", " ")
     sides = F.concat_ws(" _ ", F.regexp_extract(before, r"(\S*)\s*$", 1), F.regexp_extract(after, r"^\s*(\S*)", 1))
-    return F.array(F.concat(words, F.lit("\t"), shape), F.concat(sides, F.lit("\t"), shape))
+    return F.array(*(F.concat(around, F.lit("\t"), form(span["value"])) for around in (words, sides)))
 
 
 def learn_values(mentions: DataFrame, support: int, confidence: float, rounds: int) -> DataFrame:
@@ -126,8 +155,10 @@ def find_personal_data(docs: DataFrame, support: int = 5, confidence: float = 0.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long"), text.alias("text")).withColumn("base", base_spans(F.col("text")))
-    free = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    other = F.when(F.col("text").rlike("[0-9]"), F.filter(located(F.col("text"), OTHER, F.lit(None).cast("string")), free))
+    # Found spans are blanked out, so that what stands next to them is seen by itself.
+    blank = lambda at, s: F.repeat(F.lit("\0"), s["end"] - F.greatest(s["start"], at))
+    docs = docs.withColumn("rest", F.when(F.size("base") > 0, replaced(F.col("text"), F.col("base"), blank)).otherwise(F.col("text")))
+    other = F.when(F.col("rest").rlike(OTHER_SIGN), located(F.col("rest"), OTHER, F.lit(None).cast("string")))
     spans = F.concat("base", F.coalesce(other, F.array().cast(SPAN)))
     around = F.transform(spans, lambda s: F.struct(s.alias("span"), patterns(F.col("text"), s).alias("patterns")))
     found = stored(docs.select("doc_id", "base", around.alias("around")))
@@ -159,13 +190,8 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     where there is one, to match; other columns and the other texts stay as they are."""
     found = find_personal_data(docs).select("doc_id", in_order(F.concat("base", "learned")).alias("_spans")).where(F.size("_spans") > 0)
 
-    def replace(done: Column, span: Column) -> Column:
-        kept = F.substring(F.col("text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        mark = F.when(span["start"] >= done["at"], F.concat(F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], kept, mark).alias("text"))
-
-    rest = lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.char_length("text")))
-    cleaned = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), replace, rest)
+    mark = lambda at, s: F.when(s["start"] >= at, F.concat(F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
+    cleaned = replaced(F.col("text"), F.col("_spans"), mark)
     joined = docs.join(found, "doc_id", "left")
     columns = {c: F.col(c) for c in docs.columns} | {"text": F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cleaned)}
     out = joined.select(F.col("_spans").isNotNull().alias("_changed"), *(c.alias(n) for n, c in columns.items()))

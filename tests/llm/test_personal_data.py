@@ -63,6 +63,23 @@ def test_context_finds_what_no_format_knows(spark):
     assert clean[14].text == texts[14] and clean[14].n_chars == 1 and clean[0].n_chars == 34
 
 
+def test_context_finds_other_spellings(spark):
+    rng = random.Random(3)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    texts = [f"please call me on +1 ({digits(3)}) 555-{digits(4)} tonight" for _ in range(12)]
+    texts += [f"you can write to {name}@mail.example soon" for name in "ann ben cem dee eva fay gus hal ida jon kim lee".split()]
+    texts += [f"please charge my card {card(rng)} today" for _ in range(12)]
+    unseen = {"please call me on (017) 555-7713 tonight": "please call me on <phone> tonight",
+              "please call me on +1 (017) 555-7714 10.0.0.1": "please call me on <phone> <ip>",
+              "you can write to mia (at) mail.example soon": "you can write to <email> soon",
+              "you can write to jörg@müller.example soon": "you can write to <email> soon",
+              "please charge my card 4000 1234 1234 1235 today": "please charge my card <card> today",
+              "part (017) 555-7719 fits, look at mail.example": "part (017) 555-7719 fits, look at mail.example"}
+    docs = spark.createDataFrame([*enumerate([*texts, *unseen])], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.without_personal_data(docs).collect()}
+    assert [clean[i] for i in range(len(texts), len(clean))] == [*unseen.values()]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.find_personal_data(docs).count() == 0
