@@ -5,8 +5,8 @@ budget flows from the root down: siblings share their parent's budget by weight.
 whose documents, repeated for at most ``max_epochs`` epochs, can't fill its share takes what
 it can, and its siblings share the rest. Only what a whole family can't use goes to the
 parent's siblings. A leaf takes whole epochs first; of the last one it takes the documents
-at the front of an order seeded by ``seed`` and the epoch's number, as far as its tokens
-reach.
+at the front of an order seeded by ``seed`` and the epoch's number, up to the document end
+that is nearest to its budget.
 
 No step needs a group's documents in one task: the place where a leaf's last epoch ends is
 found from sums over slices of the order, then within one slice.
@@ -92,12 +92,14 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
                   .select(*names, F.col("end._slice").alias("_slice"), F.col("end.rest").alias("rest")))
     within = Window.partitionBy(*names).orderBy("_place")
     cuts = (last.join(near(ends), [*names, "_slice"]).withColumn("until", F.sum("_tokens").over(within))
-            .groupBy(*names).agg(F.min(F.when(F.col("until") > F.col("rest"), F.col("_place"))).alias("cut")))
+            .groupBy(*names, "rest").agg(F.min(F.when(F.col("until") > F.col("rest"), F.struct("_place", "until"))).alias("over"),
+                                         F.coalesce(F.max(F.when(F.col("until") <= F.col("rest"), F.col("until"))), F.lit(0)).alias("under"))
+            .select(*names, F.col("over._place").alias("cut"), (F.col("over.until") - F.col("rest") < F.col("rest") - F.col("under")).alias("with_cut")))
     plan = stored(plan.join(cuts, names, "left"))
 
     # A leaf without a cut but with tokens left has too few documents for another epoch's end.
     joined = docs.select(F.struct("*").alias("doc"), *keys, "doc_id").join(near(plan), names)
-    takes_last = (F.col("left") > 0) & F.col("cut").isNotNull() & (place < F.col("cut"))
+    takes_last = (F.col("left") > 0) & F.col("cut").isNotNull() & ((place < F.col("cut")) | F.col("with_cut") & (place == F.col("cut")))
     epochs = F.col("whole") + takes_last.cast("int")
     chosen = joined.where(epochs > 0).select("doc", F.explode(F.sequence(F.lit(0), epochs - 1)).alias("_epoch"))
     return chosen.select("doc.*", "_epoch")

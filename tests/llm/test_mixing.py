@@ -68,6 +68,15 @@ def test_leaves_take_whole_epochs_and_a_prefix(spark):
     assert max(by_leaf["en", "hot"]) == 1
 
 
+def test_last_epoch_ends_nearest_to_the_budget(spark):
+    sizes = [100, 1, 1, 1, 1, 1]
+    levels = {"source": F.col("source")}
+    for seed in range(8):  # the long document comes at different places
+        docs = spark.createDataFrame([(i, n, "a") for i, n in enumerate(sizes)], "doc_id long, n long, source string")
+        chosen = mixing.mix(docs, levels, share=0.9, max_epochs=1, seed=seed, tokens=F.col("n")).collect()
+        assert abs(sum(r.n for r in chosen) - 0.9 * sum(sizes)) <= 15
+
+
 def test_everything_fits_or_nothing_is_there(spark):
     docs = spark.createDataFrame([(1, None, None, None), (2, "", "en", "a"), (3, "abcdefgh", "en", "a")], "doc_id long, text string, lang string, source string")
     assert {(r.doc_id, r._epoch) for r in mixing.mix_table(docs, 1.0, 1).collect()} == {(1, 0), (2, 0), (3, 0)}
