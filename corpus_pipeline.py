@@ -30,7 +30,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose nine tenths of the tokens so that large sources no longer dominate; no document twice."""
+    """Choose nine tenths of the tokens, leaving out documents of sources above their target. No
+    document is taken twice, so a source that dominates gives up a tenth of all tokens at most."""
     return mixing.mix_table(docs, share=0.9, max_epochs=1).drop("_epoch")
 
 
