@@ -87,14 +87,16 @@ def learn_partitions(vectors: DataFrame, part_size: int, sample: int = 10_000, n
     Both come from at most ``sample`` rows, chosen by a hash of the id. Parts have about
     ``part_size`` of all rows, but there is never more than one for 40 sampled rows. The
     number of parts is measured on the sampled rows' own nearest neighbours; these are
-    farther apart than neighbours among all rows, which share a part more often.
+    farther apart than neighbours among all rows, which share a part more often. Parts depend
+    on directions only, but these neighbours are those of the vectors at their full length.
     """
     count = vectors.count()
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).collect()
     if not rows:
         return np.zeros((1, 1)), 1
-    x = np.array([r.v for r in rows])
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    full = np.array([r.v for r in rows])
+    lengths = np.linalg.norm(full, axis=1, keepdims=True)
+    x = full / lengths
     parts = max(1, min(-(-count // part_size), len(x) // 40))
     if parts == 1:
         return np.zeros((x.shape[1] + 1, 1)), 1
@@ -102,8 +104,9 @@ def learn_partitions(vectors: DataFrame, part_size: int, sample: int = 10_000, n
     graph = neighbour_graph(x, neighbours)
     classifier = fit_classifier(x, balanced_parts(graph, x, parts, 8, rng), parts, 15, rng)
     ranked = np.argsort(-(x @ classifier[:-1] + classifier[-1]), axis=1, kind="stable")
+    closest = graph if np.allclose(lengths, lengths[0]) else neighbour_graph(full, neighbours)
     # Place of each neighbour's own part in the order in which a row looks into parts.
-    places = (ranked[:, None, :] == ranked[graph, :1]).argmax(axis=2)
+    places = (ranked[:, None, :] == ranked[closest, :1]).argmax(axis=2)
     return classifier, int(np.quantile(places, recall, method="higher")) + 1
 
 

@@ -50,6 +50,16 @@ def test_recall_over_learned_parts(spark, sf, monkeypatch):
     assert np.mean([len({j for _, j in got[i]} & {j for _, j in want[i]}) / 20 for i in want]) >= 0.9
 
 
+def test_recall_where_lengths_vary(spark):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((12, 24))[rng.integers(0, 12, 4000)] + rng.standard_normal((4000, 24))
+    x *= rng.lognormal(0, 1, (4000, 1))
+    vectors = spark.createDataFrame([(i, v.tolist(), "other", 1) for i, v in enumerate(x)], SCHEMA)
+    got = found_by_query(nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), part_size=200))
+    want = brute_force(x, list(range(4000)), range(0, 4000, 20))
+    assert np.mean([len({j for _, j in got[i]} & {j for _, j in want[i]}) / 20 for i in want]) >= 0.9
+
+
 def test_no_vectors(spark, odd):
     none = spark.createDataFrame([], SCHEMA)
     assert nearest.nearest(none, none).count() == 0
