@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cloudspend.llm.stored import stored
+
 WIDTH, FILTERS, HIDDEN, HALF = 4, 16, 16, 128
 #: Bytes of text that the filters see at once.
 SEGMENT = 1 << 20
@@ -130,8 +132,8 @@ def fit(texts: list[bytes], good: np.ndarray, epochs: int = 8, batch: int = 64,
 
 def _gradients(net: Network, texts: list[bytes], good: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
     data, begins = laid_out(texts)
-    active = responses(net, data)
-    sums = active.reshape(-1, HALF, FILTERS).sum(axis=1)
+    sums = np.concatenate([responses(net, data[a:a + SEGMENT + WIDTH - 1]).reshape(-1, HALF, FILTERS).sum(axis=1)
+                           for a in range(0, len(data) - WIDTH + 1, SEGMENT)])
     first, starts = chunks_of(begins)
     means = (sums[first] + sums[first + 1]) / (2 * HALF)
     hidden = np.maximum(means @ net.hidden + net.hidden_bias, 0)
@@ -149,7 +151,8 @@ def _gradients(net: Network, texts: list[bytes], good: np.ndarray, weights: np.n
     at_half[first + 1] += at_means
     used = np.flatnonzero(at_half.any(axis=1))
     places = (used[:, None] * HALF + np.arange(HALF)).ravel()
-    at_places = np.repeat(at_half[used], HALF, axis=0) * (active[places] > 0)
+    active = sum(net.bytes_[j][data[places + j]] for j in range(WIDTH)) + net.filter_bias > 0
+    at_places = np.repeat(at_half[used], HALF, axis=0) * active
     at_bytes = np.stack([[np.bincount(data[places + j], at_places[:, f], 256) for f in range(FILTERS)] for j in range(WIDTH)])
     return [at_bytes.transpose(0, 2, 1).astype(np.float32), at_places.sum(axis=0), means.T @ at_hidden, at_hidden.sum(axis=0),
             best.T @ error, error.sum(keepdims=True)]
@@ -160,13 +163,20 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame, rows: int = 4000, text_bytes: int = 4096) -> Network:
-    """Fit on at most ``rows`` labelled documents that aren't held out, chosen by a hash of
-    the id, and on at most ``text_bytes`` characters from the start of each."""
+def fit_on_labels(docs: DataFrame, labels: DataFrame, rows: int = 4000, total_bytes: int = 16 << 20) -> Network:
+    """Fit on the whole texts of at most ``rows`` labelled documents that aren't held out,
+    chosen by a hash of the id, as far as they fit into ``total_bytes`` together."""
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where(F.col("quality").isNotNull())
     chosen = known.where(~held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = docs.select(F.col("doc_id").cast("long"), F.substring(F.coalesce(F.col("text").cast("string"), F.lit("")), 1, text_bytes).alias("text"))
-    found = sorted(texts.join(F.broadcast(chosen), "doc_id").collect())
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    labelled = stored(texts.join(F.broadcast(chosen), "doc_id"))
+    taken, room = [], total_bytes
+    for r in labelled.select(F.xxhash64("doc_id").alias("place"), "doc_id", F.octet_length("text").alias("size")).sort("place", "doc_id").collect():
+        if r.size <= room:
+            taken.append((r.doc_id,))
+            room -= r.size
+    ids = docs.sparkSession.createDataFrame(taken, "doc_id long").distinct()
+    found = sorted(labelled.join(F.broadcast(ids), "doc_id").collect())
     return fit([r.text.encode() for r in found], np.array([r.quality for r in found]))
 
 

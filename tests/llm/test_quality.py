@@ -67,6 +67,16 @@ def test_held_out_accuracy(spark):
     assert np.mean(held) > 0.95
 
 
+def test_learns_from_whole_texts(spark):
+    """Invented texts that all begin well; the poor ones turn into shouting after 5,000 characters."""
+    rng = random.Random(5)
+    words = lambda n: " ".join(rng.choices(["the", "river", "runs", "over", "stones", "and"], k=n))
+    rows = [(i, words(1250) + " " + (words(200) if i % 2 else words(200).upper().replace(" ", "!! ")), i % 2) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scores = {r.doc_id: r.score for r in quality.score_texts(docs, quality.fit_on_labels(docs, docs)).collect()}
+    assert np.mean([(scores[i] >= 0.5) == q for i, _, q in rows if zlib.crc32(str(i).encode()) % 5 == 0]) > 0.95
+
+
 def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
