@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.llm import fingerprints, mixing, nearest, ngram_join, quality, repeated_bytes, repeated_windows, sentencepiece_codec, token_counts
+from cloudspend.llm import fingerprints, mixing, nearest, ngram_join, packing, quality, repeated_bytes, repeated_windows, sentencepiece_codec, token_counts
 from cloudspend.llm import personal_data as pii
 
 #: Texts with more tokens than this exceed the context window they are meant for.
@@ -84,3 +84,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings found for each whose id is divisible by 20."""
     vectors = _table(spark, folder, "embeddings")
     return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces and their places in training sequences of 2,048 tokens."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json").decode())
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
