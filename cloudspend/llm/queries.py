@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.llm import fingerprints, mixing, nearest, ngram_join, packing, quality, repeated_bytes, repeated_windows, sentencepiece_codec, token_counts
+from cloudspend.llm import (
+    alignment, fingerprints, mixing, nearest, ngram_join, packing, quality, repeated_bytes, repeated_windows,
+    sentencepiece_codec, token_counts,
+)
 from cloudspend.llm import personal_data as pii
 
 #: Texts with more tokens than this exceed the context window they are meant for.
@@ -90,3 +93,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 2,048 tokens."""
     pieces = packing.pack_documents(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json").decode())
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def aligned_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's links between the tokens of two vocabularies, weighed by the whole corpus."""
+    return alignment.align_vocabularies(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json").decode(),
+                                        vocabulary("piece_bpe_32k.model"))
