@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloudspend.llm import (
-    alignment, fingerprints, mixing, nearest, ngram_join, packing, quality, repeated_bytes, repeated_windows,
+    alignment, fingerprints, mixing, nearest, ngram_join, packing, phrases, quality, repeated_bytes, repeated_windows,
     sentencepiece_codec, token_counts,
 )
 from cloudspend.llm import personal_data as pii
@@ -99,3 +99,8 @@ def aligned_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's links between the tokens of two vocabularies, weighed by the whole corpus."""
     return alignment.align_vocabularies(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json").decode(),
                                         vocabulary("piece_bpe_32k.model"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words occur together most above chance."""
+    return phrases.collocations(_table(spark, folder, "documents"))
