@@ -1,8 +1,8 @@
 """Phrases whose words occur together far more often than by chance, by Toivonen's method.
 
 A phrase is frequent if it occurs at least ``least`` times among the texts of one language,
-and then so are all its parts. A sample of the documents proposes phrases, with a lower bar
-so that few are missed. A full pass then counts exactly every proposed phrase and every other
+and then so are all its parts. A sample of short parts of the texts proposes phrases, with a
+lower bar so that few are missed. A full pass then counts exactly every proposed phrase and every other
 one whose two longest parts are both proposed, the negative border. Frequent phrases of the
 border are failures of the sample: they are proposed as well, and another pass counts what
 this adds to the border, until nothing is added.
@@ -32,10 +32,10 @@ from cloudspend.llm.stored import stored
 SLOTS, ROW_SLOTS = 1 << 27, 1 << 15
 #: Text whose phrases are counted in memory before they are shuffled.
 BLOCK_BYTES = 4 << 20
-#: The share of all documents in the sample.
-SAMPLE = 1 / 8
+#: The share of all text in the sample, which consists of parts of about this many bytes.
+SAMPLE, SAMPLE_BYTES = 1 / 8, 1 << 7
 #: A phrase is proposed if it occurs in the sample at this share of its expected least number.
-SLACK = 0.4
+SLACK = 0.2
 
 #: Letters in lower case, a full stop for all that ends a piece, a space for white space.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
@@ -148,12 +148,29 @@ def count_phrases(docs: DataFrame, sizes: range, proposed: Proposals, before: Pr
     return counts.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a"), F.first("known").alias("known"))
 
 
+def sampled(docs: DataFrame, share: float, longest: int) -> DataFrame:
+    """``lang, text``: short parts from all over the texts, and each part that repeats its words,
+    as one text may hold all occurrences of a phrase in a row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(0)
+        for batch in batches:
+            texts = []
+            for text in batch.column(1):
+                parts = list(pieces_of(text.as_py(), SAMPLE_BYTES, longest))
+                words = (part.split() for part, _ in parts)
+                chosen = [drawn or 2 * len(set(w)) <= len(w) for w, drawn in zip(words, (rng.random(len(parts)) < share).tolist())]
+                texts.append(b" . ".join([a + b for (a, b), c in zip(parts, chosen) if c]).decode())
+            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string())], names=["lang", "text"])
+
+    return docs.mapInArrow(run, "lang string, text string")
+
+
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> DataFrame:
     """``lang, phrase, size, a``: every phrase of up to ``longest`` words with at least ``least``
     occurrences, and for each language a row of size 0 with the number of all its words."""
-    docs = docs.select(F.xxhash64("doc_id", "text").alias("place"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
-                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    sample = stored(docs.where(F.pmod("place", F.lit(1 << 20)) < int(SAMPLE * (1 << 20))))
+    docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    sample = stored(sampled(docs, SAMPLE, longest))
     proposed, bar = Proposals(), max(1, int(SLACK * SAMPLE * least))
     for size in range(1, longest):
         proposed = proposed.with_phrases(count_phrases(sample, range(size, size + 1), proposed).where(F.col("a") >= bar))
