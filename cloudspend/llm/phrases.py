@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 
 from cloudspend.llm.stored import stored
 
-#: Bits of the table of proposals (16 MB), and of one of its rows while Spark builds it.
-SLOTS, ROW_SLOTS = 1 << 27, 1 << 15
+#: Bits of the table of proposals (8 MB), and of one of its rows while Spark builds it.
+SLOTS, ROW_SLOTS = 1 << 26, 1 << 15
 #: Text whose phrases are counted in memory before they are shuffled.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: The share of all text in the sample, which consists of parts of about this many bytes.
 SAMPLE, SAMPLE_BYTES = 1 / 8, 1 << 7
 #: A phrase is proposed if it occurs in the sample at this share of its expected least number.
@@ -85,17 +85,16 @@ def count_block(lang: str, parts: list[tuple[bytes, bytes]], sizes: range, propo
     Phrases of several words are counted if both of their longest parts are proposed; with
     ``before``, only if this wasn't so with those proposals. Size 0 stands for all words.
     """
-    tokens, counts = [], []
-    for part, ahead in parts:
-        for data, begins in ((part, True), (ahead + b" .", False)):
-            found = data.replace(b".", b" . ").split()
-            tokens += found
-            counts.append(np.full(len(found), begins))
     codes: dict[bytes, int] = defaultdict()
     codes.default_factory = codes.__len__
-    node = np.fromiter(map(codes.__getitem__, [b".", *tokens]), np.int64, len(tokens) + 1)[1:]
+    node, begins = [np.array([codes[b"."]])], [np.zeros(1, bool)]
+    for part, ahead in parts:
+        for data, counts in ((part, True), (ahead + b" .", False)):
+            words = data.replace(b".", b" . ").split()
+            node.append(np.fromiter(map(codes.__getitem__, words), np.int64, len(words)))
+            begins.append(np.full(len(words), counts))
+    node, begins, phrases = np.concatenate(node), np.concatenate(begins), list(codes)
     node[node == 0] = -1
-    begins, phrases = np.concatenate(counts), list(codes)
     if 0 in sizes:
         yield 0, [b""], np.array([np.count_nonzero(begins & (node >= 0))]), np.ones(1, bool)
     new = np.full(len(phrases), before is None)
