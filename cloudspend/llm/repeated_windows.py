@@ -11,12 +11,12 @@ Only the earliest copy travels, so a passage that is in a third of all documents
 one string per batch to its bucket.
 
 Null and empty texts have no words. Rows that repeat a document with its id get its
-result; other columns are ignored.
+result; documents without an id keep all words and are no one's earlier copy. Other columns
+are ignored.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import re
 from collections.abc import Iterator
@@ -24,19 +24,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloudspend.llm.repeats import blocks, covered_runs, groups_for, mix, sliding_min, union_of, with_runs
+from cloudspend.llm.repeats import BLOCK_BYTES, blocks, covered_runs, groups_for, mix, sliding_min, union_of, with_runs
 
-WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
+WORDS, GAP = re.compile(rb"[^\x20\x09-\x0D]+"), re.compile(rb"[\x20\x09-\x0D]")
 #: Words whose joint hash can be a window's minimiser; single words and pairs are too common.
 TRIPLE = 3
-#: An odd factor for polynomial hashes modulo 2**64, and its inverse.
+#: An odd factor for polynomial hashes modulo 2**64, and its first powers.
 FACTOR = 0x9E3779B97F4A7C15
-INVERSE = pow(FACTOR, -1, 1 << 64)
+POWERS = np.multiply.accumulate(np.array([1] + [FACTOR] * 1023, np.uint64))
+#: Text whose windows are found at once; this takes 40 times as much.
+FOUND_BYTES = 1 << 20
+#: Ranges of minimisers into which a bucket is cut, so that few of its windows exist at once.
+SHARES = 16
 
 
 @dataclass
@@ -52,21 +55,27 @@ class Windows:
     minimiser: np.ndarray
 
 
-@functools.lru_cache(maxsize=8)
-def _powers_up_to(base: int, bits: int) -> np.ndarray:
-    out = np.full(1 << bits, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    return _powers_up_to(base, max(1, n).bit_length())[:n]
+def sections(text: bytes, width: int, size: int = FOUND_BYTES) -> Iterator[tuple[int, bytes]]:
+    """A text in parts of about ``size`` bytes, each with the number of words before it. Parts
+    overlap, so that each window lies in exactly one."""
+    begin, before, reach = 0, 0, size
+    while len(text) - begin > reach and (gap := GAP.search(text, begin + reach)):
+        part = text[begin:gap.start()]
+        words = [w.start() for w in WORDS.finditer(part)]
+        if len(words) < width:  # very long words
+            reach *= 2
+            continue
+        yield before, part
+        before += len(words) - width + 1
+        begin += words[1 - width] if width > 1 else len(part)
+        reach = size
+    yield before, text[begin:]
 
 
 def find_windows(texts: list[bytes], width: int) -> Windows:
-    """Windows of all texts, found block by block: the work on bytes takes 40 times their size."""
+    """Windows of all texts, found block by block."""
     parts, length = [], 0
-    for a, b in blocks([len(t) for t in texts]):
+    for a, b in blocks([len(t) for t in texts], FOUND_BYTES):
         w = _windows_of_block(texts[a:b], width)
         w.begin, w.end, w.owner = w.begin + length, w.end + length, w.owner + a
         length += len(w.text)
@@ -93,8 +102,10 @@ def _windows_of_block(texts: list[bytes], width: int) -> Windows:
     owner = np.repeat(np.arange(len(texts)), per_text)
     word = np.arange(len(stop)) - np.repeat(words_until - per_text, per_text)
 
-    sums = np.append(np.uint64(0), np.cumsum((text + np.uint64(1)) * _powers(FACTOR, len(text)), dtype=np.uint64))
-    words = mix((sums[stop] - sums[start]) * _powers(INVERSE, len(text) + 1)[start])
+    # Each byte counts by its place in its word.
+    place = (np.arange(len(text)) - np.repeat(start, stop + 1 - start)) % len(POWERS)
+    values = (text + np.uint64(1)) * (text != 32) * POWERS[place]
+    words = mix(np.add.reduceat(values, start)) if len(start) else np.zeros(0, np.uint64)
     n = max(0, len(words) - width + 1)
     key, triple = np.zeros(n, np.uint64), np.zeros(max(0, len(words) - TRIPLE + 1), np.uint64)
     for i in range(width):
@@ -128,65 +139,82 @@ def earlier_copies(w: Windows, doc_ids: np.ndarray) -> np.ndarray:
     return out
 
 
-SHUFFLED = "bucket int, doc_id binary, start binary, stop binary, words binary"
+SHUFFLED = "bucket int, doc_id binary, start binary, stop binary, share binary, words binary"
 
 
-def _pack(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
-    """Settled runs of a batch (without words), and its super-k-mers by bucket."""
-    ids = batch.column(0).to_numpy()
-    w = find_windows([t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()], width)
+def _pack(sections: list[tuple[int, int, bytes]], width: int, buckets: int) -> pa.RecordBatch:
+    """Settled runs of some texts or parts of them (without words), and their super-k-mers by
+    bucket. Given are each part's document, the number of words before it, and its text."""
+    ids, before = (np.array([s[i] for s in sections], np.int64) for i in (0, 1))
+    w = find_windows([s[2] for s in sections], width)
+    w.word += before[w.owner]
     settled = earlier_copies(w, ids)
     owner, start, stop = covered_runs(w.owner[settled], w.word[settled], width)
-    rows = [(int(ids[0]) % buckets, ids[owner].tobytes(), start.astype("i4").tobytes(), stop.astype("i4").tobytes(), None)]
+    rows = [(int(ids[0]) % buckets, ids[owner].tobytes(), start.astype("i4").tobytes(), stop.astype("i4").tobytes(), None, None)]
 
     go = np.flatnonzero(~settled)
     joined = (np.diff(go) == 1) & (np.diff(w.owner[go]) == 0) & (w.minimiser[go][1:] == w.minimiser[go][:-1])
     first = go[np.append(True, ~joined)[: len(go)]]
     last = go[np.append(~joined, True)[: len(go)]]
-    bucket = (w.minimiser[first] % np.uint64(buckets)).astype(np.int64)
+    share, bucket = np.divmod(w.minimiser[first], np.uint64(buckets))
+    share, bucket = (share % np.uint64(SHARES)).astype("u1"), bucket.astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    first, last, bucket = first[order], last[order], bucket[order]
+    first, last, bucket, share = first[order], last[order], bucket[order], share[order]
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
     begin, end = w.begin[first].tolist(), w.end[last].tolist()
     compress = zstandard.ZstdCompressor(level=1).compress
     for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(bucket)]):
         packed = b"\n".join([w.text[x:y] for x, y in zip(begin[a:b], end[a:b])])
-        rows.append((int(bucket[a]), ids[w.owner[first[a:b]]].tobytes(), w.word[first[a:b]].astype("i4").tobytes(), None, compress(packed)))
-    names = ["bucket", "doc_id", "start", "stop", "words"]
-    types = [pa.int32(), *[pa.binary()] * 4]
+        rows.append((int(bucket[a]), ids[w.owner[first[a:b]]].tobytes(), w.word[first[a:b]].astype("i4").tobytes(), None,
+                     share[a:b].tobytes(), compress(packed)))
+    names = ["bucket", "doc_id", "start", "stop", "share", "words"]
+    types = [pa.int32(), *[pa.binary()] * 5]
     return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
 
 def _settle(table: pa.Table, width: int) -> pa.Table:
-    """The removed runs of one bucket."""
-    ids, starts, texts, out = [], [], [], []
+    """The removed runs of one bucket, found in one range of minimisers after another."""
+    none = np.zeros(0, np.int64)
+    ids, starts, shares, texts, out = [none], [none], [none], [], [(none, none, none)]
     expand = zstandard.ZstdDecompressor().decompress
-    for row in table.to_pylist():
-        own, start = np.frombuffer(row["doc_id"], np.int64), np.frombuffer(row["start"], "i4")
-        if row["words"] is None:
-            out.append((own, start, np.frombuffer(row["stop"], "i4")))
+    for row in zip(*(table[name] for name in ("doc_id", "start", "stop", "share", "words"))):
+        own, start, stop, share, words = (v.as_py() for v in row)
+        own, start = np.frombuffer(own, np.int64), np.frombuffer(start, "i4")
+        if words is None:
+            out.append((own, start, np.frombuffer(stop, "i4")))
         else:
             ids.append(own)
             starts.append(start)
-            texts += expand(row["words"]).split(b"\n")
-    if ids:
-        ids, starts = np.concatenate(ids), np.concatenate(starts)
-        w = find_windows(texts, width)
-        found = earlier_copies(w, ids)
-        out.append(covered_runs(ids[w.owner[found]], (starts[w.owner] + w.word)[found], width))
+            shares.append(np.frombuffer(share, "u1"))
+            texts += expand(words).split(b"\n")
+    ids, starts, shares = map(np.concatenate, (ids, starts, shares))
+    for share in range(SHARES):
+        chosen = np.flatnonzero(shares == share)
+        w = find_windows([texts[i] for i in chosen.tolist()], width)
+        found = earlier_copies(w, ids[chosen])
+        owner = chosen[w.owner[found]]
+        out.append(covered_runs(ids[owner], starts[owner] + w.word[found], width))
     columns = [np.concatenate(c) for c in zip(*out)]
     return pa.table([pa.array(c.astype(np.int64)) for c in columns], names=["doc_id", "start", "end"])
 
 
 def repeated_runs(docs: DataFrame, width: int = 13, buckets: int | None = None) -> DataFrame:
     """``doc_id, start, end``: runs of words to remove. Runs of one document may overlap."""
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     buckets = buckets or groups_for(docs, "text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
-            for a, b in blocks(pc.binary_length(batch.column(1)).fill_null(0).to_pylist()) if batch.num_rows else ():
-                yield _pack(batch.slice(a, b - a), width, buckets)
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                for before, part in sections((text.as_py() or "").encode(), width):
+                    waiting.append((doc_id, before, part))
+                    size += len(part)
+                    if size >= BLOCK_BYTES:
+                        yield _pack(waiting, width, buckets)
+                        waiting, size = [], 0
+        if waiting:
+            yield _pack(waiting, width, buckets)
 
     def settle(table: pa.Table) -> pa.Table:
         return _settle(table, width)

@@ -48,6 +48,26 @@ def test_windows_equal_brute_force(spark):
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in got} == without_earlier_windows(rows, 13)
 
 
+def test_parts_of_a_long_text_hold_each_window_once():
+    text = b"  a b  c d e\tf " * 40 + b"x" * 50 + b" end"
+    words = text.split()
+    for size in (1, 9, 64, 1000):
+        found = []
+        for before, part in repeated_windows.sections(text, 4, size):
+            own = part.split()
+            assert own == words[before:before + len(own)]
+            found += range(before, before + len(own) - 3)
+        assert found == list(range(len(words) - 3))
+
+
+def test_windows_of_long_texts(spark):
+    rng = random.Random(9)
+    words = [str(rng.randrange(10**6)) for _ in range(500_000)]
+    rows = [(" ".join(words), "other", 5, 7), ("lead " + " ".join(words[200_000:400_000]), "other", 6, 7), (" ".join(words[-20:]), "other", None, 7)]
+    got = {r.doc_id: (r.n_words, r.n_removed) for r in repeated_windows.remove_repeated_windows(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {5: (500_000, 0), 6: (200_001, 200_000), None: (20, 0)}
+
+
 def test_windows_with_equal_hashes_are_told_apart():
     import numpy as np
     w = repeated_windows.find_windows([b"a b c d", b"a b c e", b"a b c d"], 4)
