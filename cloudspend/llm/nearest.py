@@ -5,8 +5,9 @@ of equal size with few edges between them. A small classifier learns which part
 belongs to. Every vector is stored in its most probable part; a query looks into several of
 its most probable parts, and everything found there is ranked by the exact inner product.
 
-Vectors that are null, zero, or hold null or non-finite components take no part. Equal
-products go to the smaller id. Other columns are ignored.
+Vectors that are null, zero, or hold null or non-finite components take no part, nor do those
+with another number of components than most. Equal products go to the smaller id. Other
+columns are ignored.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows of a part, and queries into it, that one task compares.
-BLOCK = 4096
+#: Rows of a part that one task compares with at most BLOCK queries.
+SLICE, BLOCK = 1 << 16, 4096
 
 
 def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
@@ -80,24 +81,28 @@ def _valid(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return vectors.select(F.col(id_col).cast("long").alias("vec_id"), v.alias("v")).where(fine)
 
 
-def learn_partitions(vectors: DataFrame, part_size: int, sample: int = 10_000, neighbours: int = 10, seed: int = 0,
+def _usual_width(vectors: DataFrame) -> int:
+    first = vectors.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    return first.width if first else 0
+
+
+def learn_partitions(vectors: DataFrame, parts: int, sample: int = 10_000, neighbours: int = 10, seed: int = 0,
                      recall: float = 0.95) -> tuple[np.ndarray, int]:
     """The classifier, and how many parts a query must look into for the given recall.
 
-    Both come from at most ``sample`` rows, chosen by a hash of the id. Parts have about
-    ``part_size`` of all rows, but there is never more than one for 40 sampled rows. The
+    Both come from at most ``sample`` rows, chosen by a hash of the id. There is never more than
+    one part for 40 sampled rows. The
     number of parts is measured on the sampled rows' own nearest neighbours; these are
     farther apart than neighbours among all rows, which share a part more often. Parts depend
     on directions only, but these neighbours are those of the vectors at their full length.
     """
-    count = vectors.count()
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).collect()
     if not rows:
         return np.zeros((1, 1)), 1
     full = np.array([r.v for r in rows])
     lengths = np.linalg.norm(full, axis=1, keepdims=True)
     x = full / lengths
-    parts = max(1, min(-(-count // part_size), len(x) // 40))
+    parts = max(1, min(parts, len(x) // 40))
     if parts == 1:
         return np.zeros((x.shape[1] + 1, 1)), 1
     rng = np.random.default_rng(seed)
@@ -110,17 +115,20 @@ def learn_partitions(vectors: DataFrame, part_size: int, sample: int = 10_000, n
     return classifier, int(np.quantile(places, recall, method="higher")) + 1
 
 
-def routed(vectors: DataFrame, classifier: np.ndarray, probes: int) -> DataFrame:
-    """``part, vec_id, v``: each vector once for each of its ``probes`` most probable parts."""
+def routed(vectors: DataFrame, classifier: np.ndarray, probes: int, held: dict[int, int] | None = None, least: int = 0) -> DataFrame:
+    """``part, vec_id, v``: each vector once for each of its ``probes`` most probable parts, and
+    for as many more as it takes to find ``least`` of the rows that each part has ``held``."""
+    sizes = np.array([(held or {}).get(p, 0) for p in range(classifier.shape[1])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 x = _matrix(batch.column(1))
                 z = (x / np.linalg.norm(x, axis=1, keepdims=True)) @ classifier[:-1] + classifier[-1]
-                parts = np.argsort(-z, axis=1, kind="stable")[:, :probes]
-                rows = np.repeat(np.arange(len(x)), parts.shape[1])
-                yield pa.record_batch([pa.array(parts.ravel().astype(np.int32)), batch.column(0).take(rows), batch.column(1).take(rows)],
+                parts = np.argsort(-z, axis=1, kind="stable")
+                found = np.cumsum(sizes[parts], axis=1) - sizes[parts]  # in the parts before each
+                rows, places = np.nonzero((np.arange(parts.shape[1]) < probes) | (found < least))
+                yield pa.record_batch([pa.array(parts[rows, places].astype(np.int32)), batch.column(0).take(rows), batch.column(1).take(rows)],
                                       names=["part", "vec_id", "v"])
 
     return vectors.mapInArrow(run, "part int, vec_id long, v array<double>")
@@ -136,9 +144,10 @@ def _best(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if left.num_rows and right.num_rows:
         ids, q, others, x = left["vec_id"].to_numpy(), _matrix(left["v"]), right["vec_id"].to_numpy(), _matrix(right["v"])
-        for a in range(0, len(q), 256):
-            near = q[a:a + 256] @ x.T
-            near[ids[a:a + 256, None] == others] = -np.inf
+        step = max(1, (1 << 20) // len(x))
+        for a in range(0, len(q), step):
+            near = q[a:a + step] @ x.T
+            near[ids[a:a + step, None] == others] = -np.inf
             floor = np.partition(near, -k, axis=1)[:, -k] if len(x) > k else np.full(len(near), -np.inf)
             for i, (row, least) in enumerate(zip(near, floor), start=a):
                 # All that may reach the k-th best; equal vectors then get equal products.
@@ -149,20 +158,25 @@ def _best(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
     return pa.table([*map(np.concatenate, zip(*found))], names=["query_id", "vec_id", "score"])
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, part_size: int = 1000, recall: float = 0.95,
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, parts: int = 32, recall: float = 0.95,
             id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query the ``k`` largest inner products with
     rows of another id in its most probable parts, as many as ``recall`` takes.
 
-    Parts are cut into slices of about BLOCK rows, and so are the queries that look into
-    them. Where most vectors are copies, their part is thus shared by many tasks.
+    Parts are cut into slices of about SLICE rows, and the queries that look into them into
+    blocks. Where most vectors are copies, their part is thus shared by many tasks. A query
+    looks further where its parts hold fewer than ``k`` rows besides itself.
     """
     vectors, queries = _valid(vectors, id_col, vector_col), _valid(queries, id_col, vector_col)
-    classifier, probes = learn_partitions(vectors, part_size, recall=recall)
-    index, asked = routed(vectors, classifier, 1), routed(queries, classifier, probes)
-    slices = lambda df, name: df.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    # One row for each part of the classifier, so never more than a few hundred.
-    sizes = F.broadcast(slices(index, "slices").join(slices(asked, "blocks"), "part"))
+    same_width = F.size("v") == _usual_width(vectors)
+    vectors, queries = vectors.where(same_width), queries.where(same_width)
+    classifier, probes = learn_partitions(vectors, parts, recall=recall)
+    index = routed(vectors, classifier, 1)
+    held = {r.part: r["count"] for r in index.groupBy("part").count().collect()}  # one row for each part
+    asked = routed(queries, classifier, probes, held, k + 1)
+    blocks = asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    slices = vectors.sparkSession.createDataFrame([(p, -(-n // SLICE)) for p, n in held.items()], "part int, slices int")
+    sizes = F.broadcast(blocks.join(F.broadcast(slices), "part"))
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         df = df.join(sizes, "part").withColumn(own[:-1], F.pmod(F.xxhash64("vec_id"), own).cast("int"))
