@@ -23,7 +23,7 @@ from cloudspend.llm.stored import stored
 
 WIDTH, FILTERS, HIDDEN, HALF = 4, 16, 16, 128
 #: Bytes of text that the filters see at once.
-SEGMENT = 1 << 20
+SEGMENT = 1 << 17
 
 
 @dataclass
@@ -164,17 +164,19 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, rows: int = 4000, total_bytes: int = 16 << 20) -> Network:
-    """Fit on the whole texts of at most ``rows`` labelled documents that aren't held out,
-    chosen by a hash of the id, as far as they fit into ``total_bytes`` together."""
+    """Fit on the whole texts of at most ``rows`` labelled documents that aren't held out, in the
+    order of a hash of the id. The first text with which all would exceed ``total_bytes`` ends
+    the sample, so that long texts are as likely to be in it as short ones."""
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where(F.col("quality").isNotNull())
     chosen = known.where(~held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     labelled = stored(texts.join(F.broadcast(chosen), "doc_id"))
     taken, room = [], total_bytes
     for r in labelled.select(F.xxhash64("doc_id").alias("place"), "doc_id", F.octet_length("text").alias("size")).sort("place", "doc_id").collect():
-        if r.size <= room:
-            taken.append((r.doc_id,))
-            room -= r.size
+        room -= r.size
+        if room < 0 and taken:
+            break
+        taken.append((r.doc_id,))
     ids = docs.sparkSession.createDataFrame(taken, "doc_id long").distinct()
     found = sorted(labelled.join(F.broadcast(ids), "doc_id").collect())
     return fit([r.text.encode() for r in found], np.array([r.quality for r in found]))

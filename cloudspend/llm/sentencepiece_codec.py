@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # No piece holds a space mark after another character, so no merge crosses these borders.
 CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Entries a worker keeps in each of its caches before it starts afresh.
-CACHE_ENTRIES = 1 << 20
+#: Entries a worker keeps in each of its caches before it starts afresh, 20 MB or so. A chunk
+#: of over 64 characters is never kept.
+CACHE_ENTRIES = 1 << 17
 
 
 def _each_bad_byte(error: UnicodeDecodeError) -> tuple[str, int]:
