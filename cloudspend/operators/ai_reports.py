@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import text as ft
 from ..functions.money import money_sum, money_sum_rounded
 from .attribution import recent_dates
+from .billing import with_teams
 
 
 def export_freshness(ai: DataFrame) -> DataFrame:
@@ -47,6 +48,11 @@ def ai_cost_by_user(costs: DataFrame) -> DataFrame:
     return costs.groupBy(ft.user_name("user_email").alias("user_name")).agg(money_sum("cost").alias("cost"))
 
 
+def cost_by_team(costs: DataFrame, teams: DataFrame) -> DataFrame:
+    """Attributed cost and projects per team; projects without one share a NULL team."""
+    return with_teams(costs, teams).groupBy("team").agg(money_sum("cost").alias("cost"), F.countDistinct("project_id").alias("project_count"))
+
+
 def ai_daily_trend(costs: DataFrame) -> DataFrame:
     return (costs.groupBy("usage_date", ft.user_name("user_email").alias("user_name"))
             .agg(money_sum("cost").alias("cost")))

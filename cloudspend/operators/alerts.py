@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.money import exact_sum
+from ..functions.money import exact_sum, to_money
 from ..schemas import ALERT_LOG, ALERT_RULES
 from .common import ts_lit
 
@@ -116,6 +116,22 @@ def match_alert_scopes(daily: DataFrame, rules: DataFrame) -> DataFrame:
     return presented.join(rule_side, ["pattern", "scope_key"], "inner").drop("pattern", "scope_key")
 
 
+def uncovered_spend(daily: DataFrame, rules: DataFrame) -> DataFrame:
+    """Net cost that no enabled rule's scopes match, per account, project and service category.
+
+    Rules without any scope would match everything and are left out.
+    """
+    columns, scopes = [c for _, c, _ in SCOPES], [F.col(s) for s, _, _ in SCOPES]
+    keyed = rules.where(F.col("enabled")).select(_pattern(scopes).alias("pattern"), F.filter(F.array(*scopes), lambda x: x.isNotNull()).alias("scope_key"))
+    keyed = keyed.where("pattern > 0").distinct().withColumn("covered", F.lit(True))
+    patterns = [r.pattern for r in keyed.select("pattern").distinct().collect()]
+    candidates = F.array(*[F.struct(F.lit(p).alias("pattern"), _fact_key(p).alias("scope_key")) for p in [0, *patterns]])
+    groups = daily.groupBy(*columns).agg(F.sum("cost").alias("cost"))
+    shown = groups.select("*", F.explode(candidates).alias("m")).select(*columns, "cost", "m.*").join(keyed, ["pattern", "scope_key"], "left")
+    left = shown.groupBy(*columns, "cost").agg(F.max("covered").alias("covered")).where("covered is null")
+    return left.groupBy("billing_account_id", "project_category", "service_category").agg(to_money(F.sum("cost")).alias("net_cost"))
+
+
 def window_stats(matched: DataFrame, start_eval: dt.date, end_eval: dt.date) -> DataFrame:
     """Per evaluation date E and rule: current cost and history bucket statistics.
 

@@ -1,8 +1,8 @@
 """From the raw nested billing export to the flat 17-column cost fact.
 
 Plan shape: one scan of the export (the time filter and nested-column pruning reach
-Parquet), then projections and two broadcast joins to small dimensions. The fact needs
-no shuffle until it is written.
+Parquet), then projections and two joins to dimensions. These are broadcast after a check
+of their size, so the line items need no shuffle until they are written.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import billing as bf
 from ..schemas import BILLING_FACT
-from .common import ts_lit
+from .common import copied_if_small, ts_lit
 
 FACT_COLUMNS = BILLING_FACT.fieldNames()
 
@@ -60,7 +60,7 @@ def flatten_billing(raw: DataFrame) -> DataFrame:
 
 
 def _names(names: DataFrame) -> DataFrame:
-    return names.select("billing_account_id", F.col("display_name").alias("billing_account_name"))
+    return copied_if_small(names.select("billing_account_id", F.col("display_name").alias("billing_account_name")))
 
 
 def tracked_accounts(flat: DataFrame, names: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def with_account_names(flat: DataFrame, names: DataFrame) -> DataFrame:
 
 def with_teams(flat: DataFrame, teams: DataFrame) -> DataFrame:
     """Left join on project id; today's team applies to all history."""
-    return flat.join(teams.select("project_id", "team"), "project_id", "left")
+    return flat.join(copied_if_small(teams.select("project_id", "team")), "project_id", "left")
 
 
 def billing_fact(raw: DataFrame, names: DataFrame, teams: DataFrame,

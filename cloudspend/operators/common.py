@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,21 @@ def date_lit(d: dt.date | str) -> Column:
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(d)).cast("date")
 
 
+#: A dimension of up to this many bytes is copied to all executors before a join.
+COPIED_BYTES = 32 << 20
+
+
+def copied_if_small(dimension: DataFrame, limit: int = COPIED_BYTES) -> DataFrame:
+    """A dimension, marked for a broadcast if all its values take at most ``limit`` bytes.
+
+    The size is measured, so this runs a small job. A join to a marked dimension leaves the
+    other side where it is instead of shuffling it.
+    """
+    sizes = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in dimension.columns]
+    size = dimension.agg(F.sum(reduce(add, sizes))).first()[0] or 0
+    return F.broadcast(dimension) if size <= limit else dimension
+
+
 def require_unique(df: DataFrame, keys: list[str], what: str) -> None:
     """Fail before a write when a key repeats (a dimension must not multiply facts)."""
     dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(5).collect()

@@ -46,6 +46,16 @@ def by_account(cur: DataFrame) -> DataFrame:
             .orderBy(F.col("total_cost").desc(), F.col("line_item_usage_account_name").asc_nulls_last()))
 
 
+def credit_lines(cur: DataFrame) -> DataFrame:
+    """Unrounded cost of credits and of refunds, and their lines, per month, account and product."""
+    kind = F.col("line_item_line_item_type")
+    total = lambda name: F.coalesce(money_sum(F.when(kind == name, F.col(UNBLENDED))), F.lit(0.0))
+    return (cur.where(kind.isin("Credit", "Refund"))
+            .groupBy(F.trunc(usage_date(), "month").alias("month"), F.col("line_item_usage_account_id").alias("account"),
+                     F.col("line_item_product_code").alias("service"))
+            .agg(total("Credit").alias("credit_cost"), total("Refund").alias("refund_cost"), F.count(F.lit(1)).alias("line_count")))
+
+
 def by_tag(cur: DataFrame, tag: str = "user_team") -> DataFrame:
     """Unblended cost per value of one resource tag and product code.
 

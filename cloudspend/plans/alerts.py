@@ -45,6 +45,14 @@ def _lookback_fact(spark: SparkSession, root: str, as_of: dt.datetime, first_eva
     return fact(spark, root, as_of, first_eval - dt.timedelta(days=oal.LOOKBACK_DAYS), last_eval)
 
 
+def uncovered_spend(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Spend of the last `days` full days that no enabled rule's scope matches."""
+    end = as_utc(as_of).date() - dt.timedelta(days=1)
+    start = end - dt.timedelta(days=days - 1)
+    daily = oal.daily_scope_costs(fact(spark, root, as_of, start, end), start, end)
+    return oal.uncovered_spend(daily, source(spark, root, "alert_rules"))
+
+
 def append_new(table: OwnedTable, rows: DataFrame) -> DataFrame:
     """Append rows whose alert_log_id the log lacks; return the rows of this run."""
     rows = rows.checkpoint()

@@ -81,6 +81,11 @@ def ai_cost_by_user(spark: SparkSession, root: str) -> DataFrame:
     return air.ai_cost_by_user(_summed_costs(spark, root))
 
 
+def attribution_by_team(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF) -> DataFrame:
+    """Attributed model cost per team, for chargeback."""
+    return air.cost_by_team(_summed_costs(spark, root), od.project_teams(source(spark, root, "project_listing"), as_utc(as_of)))
+
+
 def ai_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     return air.ai_daily_trend(_summed_costs(spark, root))
 

@@ -138,6 +138,11 @@ def export_profile(spark: SparkSession, root: str) -> DataFrame:
     return rep.export_profile(source(spark, root, "billing_export"))
 
 
+def late_export_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines exported more than a day after their usage, so reports can flag moving totals."""
+    return rep.late_lines(source(spark, root, "billing_export"))
+
+
 def team_label_coverage(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF,
                         published: Warehouse | None = None) -> DataFrame:
     return rep.team_label_coverage(_report_fact(spark, root, as_of, published))

@@ -13,7 +13,7 @@ from ..operators import cur as oc
 from ..sources.readers import months_between
 from ..sources.warehouse import OwnedTable, Warehouse
 from . import params as P
-from .base import dimensions, job_warehouse, source
+from .base import job_warehouse, source
 
 
 def cur_store(spark: SparkSession, root: str, warehouse: Warehouse, periods: list[str]) -> OwnedTable:
@@ -71,8 +71,12 @@ def cur_month_over_month(spark: SparkSession, root: str, month: dt.date | None =
     return oc.month_over_month(source(spark, root, "cur_report"), month, prior)
 
 
-def cross_cloud_summary(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF) -> DataFrame:
+def cross_cloud_summary(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cost per cloud and account over the whole GCP export and AWS report."""
-    names, teams = dimensions(spark, root, as_of)
-    gcp = ob.billing_summary_all_accounts(source(spark, root, "billing_export"), names, teams)
+    gcp = ob.flatten_billing(source(spark, root, "billing_export"))
     return oc.cross_cloud_summary(gcp, source(spark, root, "cur_report"))
+
+
+def cur_credit_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Credits and refunds per month, account and product, kept apart from usage cost."""
+    return oc.credit_lines(source(spark, root, "cur_report"))

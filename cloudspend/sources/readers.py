@@ -7,11 +7,10 @@ pruning and filter pushdown reach the Parquet scan, and a drifted source fails f
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..session import join_path
@@ -26,24 +25,25 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     return spark.read.schema(schema).parquet(join_path(root, f"{name}.parquet"))
 
 
-def export_table_name(account_id: str, prefix: str = EXPORT_TABLE_PREFIX) -> str:
-    """Name of one account's billing export table."""
-    return prefix + account_id.replace("-", "_")
+def export_table(account_id: str) -> Column:
+    """Name of the table that an account's billing export goes to."""
+    return F.concat(F.lit(EXPORT_TABLE_PREFIX), F.replace(F.col(account_id), F.lit("-"), F.lit("_")))
 
 
-def read_billing_export(spark: SparkSession, root: str, account_id: str | None = None) -> DataFrame:
-    """One account's nested export (`<root>/<export table>`), or the combined export."""
-    if account_id is None:
-        return read_table(spark, root, "billing_export")
-    return spark.read.schema(schemas.BILLING_EXPORT).parquet(join_path(root, export_table_name(account_id)))
+def store_account_exports(export: DataFrame, folder: str) -> None:
+    """Write a combined export as one table for each account, `<folder>/export_table=<name>`."""
+    named = export.withColumn("export_table", export_table("billing_account_id"))
+    named.hint("rebalance", "export_table").write.partitionBy("export_table").parquet(folder)
 
 
-def union_exports(frames: Iterable[DataFrame]) -> DataFrame:
-    """UNION ALL of per-account exports, duplicates kept; filters push into every leg."""
-    frames = list(frames)
-    if not frames:
-        raise ValueError("no export to read")
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def union_exports(spark: SparkSession, folder: str, accounts: list[str] | None = None) -> DataFrame:
+    """All rows of the accounts' export tables, repeats kept. Tables of other accounts are not
+    opened, and a listed account without a table adds nothing."""
+    schema = T.StructType([*schemas.BILLING_EXPORT.fields, T.StructField("export_table", T.StringType())])
+    exports = spark.read.schema(schema).parquet(folder)
+    if accounts is not None:
+        exports = exports.where(F.col("export_table").isin([EXPORT_TABLE_PREFIX + a.replace("-", "_") for a in accounts]))
+    return exports.drop("export_table")
 
 
 def read_audit_shards(spark: SparkSession, pattern: str, fmt: str = "parquet") -> DataFrame:
@@ -62,15 +62,3 @@ def months_between(start: dt.datetime, end: dt.datetime) -> list[str]:
         months.append(f"{y:04d}-{m:02d}")
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
     return months
-
-
-def read_cur(spark: SparkSession, path: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Rows of a billing_period-partitioned cost report with start date in [start, end).
-
-    The timestamp filter alone prunes no directories, so the touched billing periods
-    are derived from the range and filtered on the partition column too.
-    """
-    df = spark.read.schema(schemas.CUR_REPORT).parquet(path)
-    ts = F.col("line_item_usage_start_date")
-    return df.where(F.col("billing_period").isin(months_between(start, end))
-                    & (ts >= F.lit(start)) & (ts < F.lit(end)))
