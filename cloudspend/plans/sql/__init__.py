@@ -1,7 +1,9 @@
 """DuckDB SQL stating what some jobs return, used to test them.
 
 Each file holds one SELECT over the source tables (registered as views under their
-own names). `{{name}}` includes another file as a subquery, e.g. the billing fact.
+own names). Some also read `billing_fact`, `billing_summary_all_accounts` or `ai_billing`,
+which the tests register as Spark computes them; these have cases worked out by hand.
+`{{name}}` includes another file as a subquery.
 """
 
 from __future__ import annotations

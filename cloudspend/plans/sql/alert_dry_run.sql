@@ -1,6 +1,6 @@
 -- Every enabled rule with current-window rows at 2027-01-01 09:30 UTC (E = 2026-12-31).
 WITH f AS (
-  SELECT * FROM {{billing_fact}}
+  SELECT * FROM billing_fact
   WHERE usage_date BETWEEN DATE '2026-12-31' - INTERVAL 60 DAY AND DATE '2026-12-31'
 ),
 r AS (SELECT * FROM alert_rules WHERE enabled),

@@ -3,4 +3,4 @@ SELECT count(*) AS total_rows,
        count(DISTINCT project_id) AS projects,
        min(usage_date) AS earliest_date, max(usage_date) AS latest_date,
        round(sum(net_cost), 2) AS total_net_cost
-FROM {{billing_fact}}
+FROM billing_fact

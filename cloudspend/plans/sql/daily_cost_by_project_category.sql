@@ -1,3 +1,3 @@
 SELECT usage_date, project_category, sum(net_cost) AS net_cost
-FROM {{billing_fact}}
+FROM billing_fact
 GROUP BY usage_date, project_category

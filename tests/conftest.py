@@ -34,25 +34,30 @@ def odd(data_root):
     return os.path.join(data_root, "odd")
 
 
-def duck_for(folder):
+def duck_for(spark, folder):
+    """The source tables of a folder in DuckDB, and the three flat billing tables built from them."""
     import duckdb
+    from cloudspend.plans import attribution, base, billing, params
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    con.register("billing_fact", base.fact(spark, folder, params.DEFAULT_AS_OF).toArrow())
+    con.register("billing_summary_all_accounts", billing.billing_summary_all_accounts(spark, folder).toArrow())
+    con.register("ai_billing", attribution.ai_billing(spark, folder).toArrow())
     return con
 
 
 @pytest.fixture(scope="session")
-def duck(sf):
-    return duck_for(sf)
+def duck(spark, sf):
+    return duck_for(spark, sf)
 
 
 @pytest.fixture(scope="session")
-def duck_odd(odd):
-    return duck_for(odd)
+def duck_odd(spark, odd):
+    return duck_for(spark, odd)
 
 
 def _norm(v):

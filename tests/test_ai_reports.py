@@ -8,7 +8,7 @@ from cloudspend.functions import text
 from cloudspend.operators import ai_reports as air
 from cloudspend.operators import attribution as oa
 from cloudspend.operators import cur as oc
-from cloudspend.schemas import AUDIT_LOG, DAILY_USAGE, PROJECT_TEAMS, USER_COSTS
+from cloudspend.schemas import ACCOUNT_NAMES, AUDIT_LOG, BILLING_EXPORT, DAILY_USAGE, PROJECT_TEAMS, USER_COSTS
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2026, 12, 31, 9, 30, tzinfo=UTC)
@@ -84,6 +84,18 @@ def test_calls_are_parsed_and_counted(spark):
     expect(air.model_adoption(calls, "gemini-2.5-p", AS_OF), ("gemini-2.5-pro", "gemini-2.5-pro", 4, 2))
 
 
+def test_model_billing_lines(spark):
+    at = dt.datetime(2026, 12, 30, 23, 0, tzinfo=UTC)
+    raw = spark.createDataFrame([(account, at, at, ("p", "P", None), (service,), ("Gemini 2.5 Pro Text Output - Predictions",), ("eu",), 5.0, [(-1.0,)], (2.0, "count"))
+                                 for account, service in (("A", "Vertex AI"), ("B", "Claude Opus 4"), ("A", "Compute Engine"), ("A", None))], BILLING_EXPORT)
+    names = spark.createDataFrame([("A", "Account", AS_OF)], ACCOUNT_NAMES)
+    got = {r.billing_account_id: r.asDict() for r in oa.ai_billing(raw, names).collect()}
+    same = {"usage_date": D[0], "project_id": "p", "sku_description": "Gemini 2.5 Pro", "region": "eu", "cost": 5.0, "net_cost": 4.0, "usage_amount": 2.0,
+            "usage_unit": "count", "export_time": dt.datetime(2026, 12, 30, 23, 0)}
+    assert got == {"A": {"billing_account_id": "A", "billing_account_name": "Account", "service_name": "Vertex AI", **same},
+                   "B": {"billing_account_id": "B", "billing_account_name": None, "service_name": "Claude Opus 4", **same}}
+
+
 def test_names_and_cost_objects(spark):
     names = {"Lab - 12 b": "12", "Lab -12": "Lab -12", "A - x - 3": "A - x - 3", "Lab - 007": "007", None: None}
     df = spark.createDataFrame([(n,) for n in names], "n string")

@@ -128,3 +128,18 @@ def test_upsert_twice_same_table(spark, sf, warehouse):
     twice = alerts.apply_rule_seed(spark, sf, seed, warehouse=warehouse).collect()
     assert_rows_equal(once, twice)
     assert len(once) == rules.count()
+
+
+def test_spend_outside_all_rules(spark):
+    """Made-up costs: a rule covers a group in part, a disabled one and one without scopes cover nothing."""
+    from cloudspend.operators import alerts as oal
+    rule = lambda enabled=True, **scopes: tuple({"enabled": enabled, **scopes}.get(c) for c in ["enabled", *[s for s, _, _ in oal.SCOPES]])
+    rules = [rule(scope_project_id="p"), rule(scope_project_id="p"), rule(), rule(False, scope_billing_account_id="A"), rule(scope_team="t", scope_service_category="Compute")]
+    rules = spark.createDataFrame(rules, "enabled boolean, " + ", ".join(f"{s} string" for s, _, _ in oal.SCOPES))
+    day = lambda d, project, team, service, cost: (dt.date(2026, 12, d), "A", project, "Non-Terra", team, service, cost)
+    rows = [day(1, "p", None, "Compute", 1), day(1, "q", None, "Compute", 2), day(2, "q", None, "Compute", 4), day(1, "q", "t", "Compute", 8),
+            day(1, "q", "t", "Storage", 16), day(1, None, None, "Compute", 32)]
+    daily = spark.createDataFrame(rows, "usage_date date, billing_account_id string, project_id string, project_category string, team string, service_category string, cost int")
+    found = {tuple(r) for r in oal.uncovered_spend(daily.withColumn("cost", F.col("cost").cast("decimal(38,18)")), rules).collect()}
+    assert found == {("A", "Non-Terra", "Compute", 38.0), ("A", "Non-Terra", "Storage", 16.0)}
+    assert oal.uncovered_spend(daily, rules.where("false")).groupBy().sum("net_cost").first()[0] == 63

@@ -7,7 +7,7 @@ from cloudspend.plans.sql import sql_text
 
 from conftest import assert_matches_sql
 
-NAMES = ["ai_billing", "export_freshness", "audit_arrivals"]
+NAMES = ["export_freshness", "audit_arrivals"]
 
 
 @pytest.mark.parametrize("name", NAMES)

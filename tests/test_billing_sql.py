@@ -8,7 +8,7 @@ from cloudspend.plans.sql import sql_text
 from conftest import assert_matches_sql
 
 UNORDERED = [
-    "billing_fact_refresh", "billing_summary_all_accounts", "load_account_names", "load_project_teams",
+    "load_account_names", "load_project_teams",
     "replace_project_ownership", "billing_profile", "export_profile", "team_label_coverage",
     "cost_scorecards", "daily_cost_by_service", "daily_cost_by_project_category", "cost_by_account",
     "cost_by_workspace_namespace", "cost_by_project_display", "dashboard_slice", "ownership_list",
