@@ -1,14 +1,15 @@
 """Recording jobs: notifications to jobs, transcripts, instructions, summaries and artifacts.
 
-Model calls are made by caller-supplied functions (see `operators.inference`); their
-results are checkpointed as soon as they are computed, so no later step calls a
-model twice. Artifacts are written once per source object to an owned table, with a
+Model calls are made by caller-supplied functions (see `operators.inference`). Their
+results are kept in the warehouse as each task ends, so neither a later step nor a later
+run pays for a call twice. Artifacts are written once per source object to an owned table, with a
 manifest of the recordings that are safe to delete; nothing is deleted here.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 from ..operators import inference as oi
 from ..operators import media as om
 from ..operators import transcripts as ot
+from ..session import join_path
 from ..sources.warehouse import Warehouse
 from . import params as P
 from .base import job_warehouse, source
@@ -76,27 +78,65 @@ def expired_media(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT
     return ot.expired_media(source(spark, root, "bucket_objects"), as_of)
 
 
+def remembered_calls(rows: DataFrame, inputs: list[str], call: Callable[[DataFrame], DataFrame], error: str,
+                     folder: str) -> DataFrame:
+    """Add to `rows` what a model makes of their `inputs`, and keep it in `folder`.
+
+    `call` gets each distinct combination of inputs, with an `event_id` naming it, unless an
+    earlier run stored a result for it without an `error`. A task's results are stored when it
+    ends: after a stop only calls of unfinished tasks are made again.
+    """
+    spark, key = rows.sparkSession, F.sha2(F.to_json(F.struct(*inputs), {"ignoreNullFields": "false"}), 256)
+    asked = rows.select(key.alias("event_id"), *inputs).dropDuplicates(["event_id"])
+    outputs = [f for f in call(asked).schema.fields if f.name not in (*inputs, "event_id")]
+    schema = T.StructType([T.StructField("event_id", T.StringType()), *outputs, T.StructField("called_at", T.TimestampType())])
+
+    def store(results: DataFrame) -> None:
+        # This version of the committer moves a task's files to the folder as the task ends.
+        results.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(folder)
+
+    store(spark.createDataFrame([], schema))  # so that the folder exists
+    done = spark.read.schema(schema).parquet(folder).where(F.col(error).isNull()).select("event_id")
+    names = [f.name for f in outputs]
+    store(call(asked.join(done, "event_id", "left_anti")).select("event_id", *names, F.current_timestamp().alias("called_at")))
+
+    latest = F.max_by(F.struct(*names), F.struct(F.col(error).isNull(), "called_at"))
+    results = spark.read.schema(schema).parquet(folder).groupBy(F.col("event_id").alias("call")).agg(latest.alias("result"))
+    return rows.withColumn("call", key).join(results, "call").select(*rows.columns, "result.*")
+
+
+def _transcribed(spark: SparkSession, root: str, transcribe: oi.TranscribeFunction, model: str, warehouse: Warehouse | None) -> DataFrame:
+    """Media jobs with `uri`, `transcript` and `error`; one call for each recording."""
+    wh = job_warehouse(spark, root, "model_calls", warehouse)
+    jobs = om.media_jobs(source(spark, root, "object_events"), model).checkpoint()
+    inputs = ["bucket", "name", "mime_type", "backend", "speaker_labels"]
+    return remembered_calls(jobs, inputs, lambda df: oi.transcribe_batch(df, transcribe), "error", join_path(wh.base, "transcriptions"))
+
+
+def _summarized(spark: SparkSession, root: str, rows: DataFrame, summarize: oi.SummarizeFunction, warehouse: Warehouse | None) -> DataFrame:
+    wh = job_warehouse(spark, root, "model_calls", warehouse)
+    return remembered_calls(rows, ["transcript", "instructions", "will_summarize"], lambda df: oi.summarize_batch(df, summarize),
+                            "summary_error", join_path(wh.base, "summaries"))
+
+
 def transcribe_recordings(spark: SparkSession, root: str, transcribe: oi.TranscribeFunction,
-                          model: str = om.DEFAULT_MODEL) -> DataFrame:
-    """Transcript or error per media job (checkpointed: the model runs once per job)."""
-    jobs = om.media_jobs(source(spark, root, "object_events"), model)
-    return oi.transcribe_batch(jobs, transcribe).checkpoint()
+                          model: str = om.DEFAULT_MODEL, warehouse: Warehouse | None = None) -> DataFrame:
+    """Transcript or error per media job."""
+    return _transcribed(spark, root, transcribe, model, warehouse).select(*oi.TRANSCRIPTION_SCHEMA.fieldNames())
 
 
 def _transcribed_with_instructions(spark: SparkSession, root: str, transcribe: oi.TranscribeFunction,
-                                   model: str) -> DataFrame:
-    jobs = om.media_jobs(source(spark, root, "object_events"), model).checkpoint()
-    done = oi.transcribe_batch(jobs, transcribe).checkpoint()
-    instructions = ot.resolve_instructions(jobs, source(spark, root, "bucket_objects"))
-    return jobs.join(done.drop("uri"), "event_id").join(instructions, "event_id")
+                                   model: str, warehouse: Warehouse | None) -> DataFrame:
+    jobs = _transcribed(spark, root, transcribe, model, warehouse)
+    return jobs.drop("uri").join(ot.resolve_instructions(jobs, source(spark, root, "bucket_objects")), "event_id")
 
 
-def summarize_transcripts(spark: SparkSession, root: str, transcribe: oi.TranscribeFunction,
-                          summarize: oi.SummarizeFunction, model: str = om.DEFAULT_MODEL) -> DataFrame:
+def summarize_transcripts(spark: SparkSession, root: str, transcribe: oi.TranscribeFunction, summarize: oi.SummarizeFunction,
+                          model: str = om.DEFAULT_MODEL, warehouse: Warehouse | None = None) -> DataFrame:
     """Transcripts with their summary; only jobs with non-empty instructions are summarised."""
-    rows = _transcribed_with_instructions(spark, root, transcribe, model).where(F.col("error").isNull())
+    rows = _transcribed_with_instructions(spark, root, transcribe, model, warehouse).where(F.col("error").isNull())
     cols = rows.select("event_id", "transcript", "instructions", "will_summarize", "summary_path")
-    return oi.summarize_batch(cols, summarize).checkpoint()
+    return _summarized(spark, root, cols, summarize, warehouse)
 
 
 def recording_artifacts(rows: DataFrame) -> DataFrame:
@@ -123,11 +163,9 @@ def recording_artifacts(rows: DataFrame) -> DataFrame:
                        ok.alias("delete_source"))
 
 
-def process_recordings(spark: SparkSession, root: str, transcribe: oi.TranscribeFunction,
-                       summarize: oi.SummarizeFunction, model: str = om.DEFAULT_MODEL) -> DataFrame:
+def process_recordings(spark: SparkSession, root: str, transcribe: oi.TranscribeFunction, summarize: oi.SummarizeFunction,
+                       model: str = om.DEFAULT_MODEL, warehouse: Warehouse | None = None) -> DataFrame:
     """Jobs, transcription, instructions, summary and artifact files with a delete flag."""
-    rows = _transcribed_with_instructions(spark, root, transcribe, model)
-    summarized = oi.summarize_batch(
-        rows.select("event_id", "bucket", "name", "transcript_path", "summary_path", "error_path",
-                    "transcript", "error", "instructions", "will_summarize"), summarize).checkpoint()
-    return recording_artifacts(summarized)
+    rows = _transcribed_with_instructions(spark, root, transcribe, model, warehouse).select(
+        "event_id", "bucket", "name", "transcript_path", "summary_path", "error_path", "transcript", "error", "instructions", "will_summarize")
+    return recording_artifacts(_summarized(spark, root, rows, summarize, warehouse))
