@@ -5,11 +5,9 @@ split each line item across the users who called that model family in that proje
 that day, in proportion to their request counts from the audit log.
 
 Plan shape: the audit log is aggregated to daily request counts first (it is far
-larger than its aggregate), the per-key totals are a window over that aggregate
-(partitioned by the join key, so the join reuses its partitioning), and billing joins
-it once. Ownership is a small, size-checked broadcast. A hot shared project is spread
-over its (date, family) keys, and adaptive execution splits any key that is still
-skewed.
+larger than its aggregate). The callers of a project, date and family become one row,
+which billing joins once. A busy project's lines are spread over several tasks, each with
+a copy of these few rows.
 """
 
 from __future__ import annotations
