@@ -42,24 +42,13 @@ def delivered(receipts: DataFrame) -> DataFrame:
 
 
 def set_sent_flag(log: DataFrame, ids: DataFrame, sent: bool) -> DataFrame:
-    """The log with notification_sent set to `sent` on the listed ids; other rows as they are.
-
-    Adds `changed`, true for rows whose flag actually flips.
-    """
+    """The log with notification_sent set to `sent` on the listed ids; other rows as they are."""
     marks = ids.select("alert_log_id").distinct().withColumn("_hit", F.lit(True))
     joined = log.join(marks, "alert_log_id", "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    flag = F.when(hit, F.lit(sent)).otherwise(F.col("notification_sent"))
-    return joined.select(
-        *[flag.alias(c) if c == "notification_sent" else F.col(c) for c in LOG_COLUMNS],
-        (hit & (F.col("notification_sent") != F.lit(sent))).alias("changed"),
-    )
+    flag = F.when(F.col("_hit"), F.lit(sent)).otherwise(F.col("notification_sent"))
+    return joined.withColumn("notification_sent", flag).select(*LOG_COLUMNS)
 
 
 def expired_dates(as_of: dt.datetime, days: int = LOG_RETENTION_DAYS) -> dt.date:
     """First fired_date kept by the retention rule."""
     return as_of.date() - dt.timedelta(days=days)
-
-
-def retained(log: DataFrame, as_of: dt.datetime, days: int = LOG_RETENTION_DAYS) -> DataFrame:
-    return log.where(F.col("fired_date") >= F.lit(expired_dates(as_of, days)))

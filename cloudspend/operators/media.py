@@ -151,11 +151,13 @@ def classify_events(events: DataFrame, prefix: str = PREFIX) -> DataFrame:
     return decode_objects(first_delivery(events)).withColumn("reason", reject_reason(prefix))
 
 
+def with_outputs(classified: DataFrame, model: str = DEFAULT_MODEL, prefix: str = PREFIX) -> DataFrame:
+    """Adds the output paths and the backend that an object has as a job."""
+    return classified.withColumns({**output_paths(F.col("name"), prefix), **route(model)})
+
+
 def jobs_from(classified: DataFrame, model: str = DEFAULT_MODEL, prefix: str = PREFIX) -> DataFrame:
-    ok = classified.where(F.col("reason").isNull())
-    cols = {**output_paths(F.col("name"), prefix), **route(model)}
-    return ok.select("event_id", "bucket", "name", "content_type",
-                     *[c.alias(k) for k, c in cols.items()]).select(*JOB_COLUMNS)
+    return with_outputs(classified.where(F.col("reason").isNull()), model, prefix).select(*JOB_COLUMNS)
 
 
 def rejected_from(classified: DataFrame) -> DataFrame:

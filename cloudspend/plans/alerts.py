@@ -53,23 +53,15 @@ def uncovered_spend(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAU
     return oal.uncovered_spend(daily, source(spark, root, "alert_rules"))
 
 
-def append_new(table: OwnedTable, rows: DataFrame) -> DataFrame:
-    """Append rows whose alert_log_id the log lacks; return the rows of this run."""
-    rows = rows.checkpoint()
-    days = [str(r.fired_date) for r in rows.select("fired_date").distinct().collect()]
-    fresh = rows.join(table.read(partitions=days).select("alert_log_id"), "alert_log_id", "left_anti")
-    table.append(fresh)
-    return rows
-
-
 def run_alert_cycle(fact_df: DataFrame, rules: DataFrame, table: OwnedTable, as_of: dt.datetime) -> DataFrame:
     """Evaluate every enabled rule at `as_of` and append the firings to the log.
 
-    The new rows are checkpointed before the append, and rows already in the log (a
-    retry) are not appended again.
+    The new rows are checkpointed before the append. Rows already in the log, from a retry
+    or an overlapping run, are not appended again.
     """
-    rows = oal.new_firings(fact_df, rules, table.read(), as_of)
-    return append_new(table, rows)
+    rows = oal.new_firings(fact_df, rules, table.read(), as_of).checkpoint()
+    table.append_new(rows, "alert_log_id")
+    return rows
 
 
 def evaluate_alerts(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF,
@@ -106,7 +98,7 @@ def replay_alerts(fact_df: DataFrame, rules: DataFrame, table: OwnedTable,
         return
     instants = [dt.datetime.combine(day, run_time) for day in days]
     runs = table.spark.createDataFrame([(oal.eval_date(t), t, t.isoformat()) for t in instants], "eval_date date, as_of timestamp, as_of_text string")
-    append_new(table, oal.replay_firings(evaluated, table.read(), runs))
+    table.append_new(oal.replay_firings(evaluated, table.read(), runs), "alert_log_id")
 
 
 def alert_backfill(spark: SparkSession, root: str, start: dt.date = P.BACKFILL_START,
@@ -135,14 +127,12 @@ def alert_log_retention(spark: SparkSession, root: str, as_of: dt.datetime = P.D
     return table.read()
 
 
-def _rewrite_flags(table: OwnedTable, ids: DataFrame, sent: bool) -> DataFrame:
-    """Set the sent flag on `ids`, rewriting only the fired_date partitions that change."""
-    updated = ol.set_sent_flag(table.read(), ids, sent).checkpoint()
-    touched = sorted(str(r.fired_date) for r in
-                     updated.where(F.col("changed")).select("fired_date").distinct().collect())
+def set_sent(table: OwnedTable, ids: DataFrame, sent: bool) -> DataFrame:
+    """Set the sent flag on `ids`, reading whole and rewriting only the fired_date partitions that change."""
+    changed = table.read().where(F.col("notification_sent") != F.lit(sent)).join(ids, "alert_log_id", "left_semi")
+    touched = sorted(str(r.fired_date) for r in changed.select("fired_date").distinct().collect())
     if touched:
-        rows = updated.where(F.col("fired_date").isin(touched)).drop("changed")
-        table.rewrite_partitions(rows, touched)
+        table.rewrite_partitions(ol.set_sent_flag(table.read(partitions=touched), ids, sent), touched)
     return table.read()
 
 
@@ -150,7 +140,7 @@ def mark_alerts_sent(spark: SparkSession, root: str, warehouse: Warehouse | None
     """Set notification_sent on every alert delivered to at least one recipient."""
     wh = job_warehouse(spark, root, "mark_alerts_sent", warehouse)
     ids = ol.delivered(source(spark, root, "delivery_receipts"))
-    return _rewrite_flags(log_table(spark, root, wh), ids, True)
+    return set_sent(log_table(spark, root, wh), ids, True)
 
 
 def requeue_alerts(spark: SparkSession, root: str, since: dt.date = P.REQUEUE_FROM,
@@ -159,7 +149,7 @@ def requeue_alerts(spark: SparkSession, root: str, since: dt.date = P.REQUEUE_FR
     wh = job_warehouse(spark, root, "requeue_alerts", warehouse)
     table = log_table(spark, root, wh)
     ids = table.read().where(F.col("fired_date") >= F.lit(since)).select("alert_log_id")
-    return _rewrite_flags(table, ids, False)
+    return set_sent(table, ids, False)
 
 
 def pending_alerts(spark: SparkSession, root: str) -> DataFrame:

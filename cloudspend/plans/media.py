@@ -2,8 +2,8 @@
 
 Model calls are made by caller-supplied functions (see `operators.inference`). Their
 results are kept in the warehouse as each task ends, so neither a later step nor a later
-run pays for a call twice. Artifacts are written once per source object to an owned table, with a
-manifest of the recordings that are safe to delete; nothing is deleted here.
+run pays for a call twice. Artifacts are written once per source object to an owned table,
+which also tells which recordings are safe to delete; nothing is deleted here.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ ARTIFACT_SCHEMA = T.StructType([
     T.StructField("content", T.StringType(), True),
     T.StructField("delete_source", T.BooleanType(), False),
 ])
-MANIFEST_SCHEMA = T.StructType([T.StructField("uri", T.StringType(), False)])
 
 
 def media_jobs(spark: SparkSession, root: str, model: str = om.DEFAULT_MODEL) -> DataFrame:
@@ -50,23 +49,22 @@ def assemble_transcripts(spark: SparkSession, root: str) -> DataFrame:
     return ot.assemble_transcripts(source(spark, root, "recognition_results"))
 
 
-def publish_artifacts(artifacts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append artifacts of source objects not yet written, and their delete manifest.
+def skipped_media_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Number of notifications that gave no job, by reason."""
+    return om.skipped_counts(rejected_object_events(spark, root))
 
-    Keyed by the source uri: a rerun writes nothing twice. Returns the artifact table.
-    """
-    table = warehouse.table("transcript_artifacts", ARTIFACT_SCHEMA)
-    manifest = warehouse.table("delete_manifest", MANIFEST_SCHEMA)
-    fresh = artifacts.join(table.read().select("uri"), "uri", "left_anti").checkpoint()
-    table.append(fresh)
-    manifest.append(fresh.where(F.col("delete_source")).select("uri"))
-    return table.read()
+
+def delete_manifest(warehouse: Warehouse) -> DataFrame:
+    """Uris of the recordings whose transcript is stored, so that they may be deleted."""
+    stored = warehouse.table("transcript_artifacts", ARTIFACT_SCHEMA).read()
+    return stored.where(F.col("delete_source")).select("uri").distinct()
 
 
 def transcript_artifacts(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Transcript or error file per recognised recording, written once, with the manifest."""
-    wh = job_warehouse(spark, root, "transcript_artifacts", warehouse)
-    return publish_artifacts(ot.transcript_artifacts(source(spark, root, "recognition_results")), wh)
+    """Transcript or error file per recognised recording; a later run adds those of new recordings."""
+    table = job_warehouse(spark, root, "transcript_artifacts", warehouse).table("transcript_artifacts", ARTIFACT_SCHEMA)
+    table.append_new(ot.transcript_artifacts(source(spark, root, "recognition_results")), "uri")
+    return table.read()
 
 
 def resolve_instructions(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import alert_log as ol
 from ..operators import notify as on
 from ..sources.warehouse import Warehouse
-from .alerts import _rewrite_flags, log_table
+from .alerts import log_table, set_sent
 from .base import job_warehouse, source
 
 
@@ -51,12 +51,11 @@ def notify_alerts(spark: SparkSession, root: str, send: on.MailFunction,
     """Drain the outbox: send digests, record receipts, mark delivered alerts sent, summarise."""
     wh = job_warehouse(spark, root, "notify_alerts", warehouse)
     table = log_table(spark, root, wh)
-    before = table.read().checkpoint()
-    if before.where(~F.col("notification_sent")).limit(1).count() == 0:
-        empty = spark.createDataFrame([], on.RECEIPT_SCHEMA)
-        return on.delivery_summary(before, empty)
-    receipts, summary = notify(before, send)
+    unsent = table.read().where(~F.col("notification_sent")).checkpoint()
+    if unsent.isEmpty():
+        return on.delivery_summary(unsent, spark.createDataFrame([], on.RECEIPT_SCHEMA))
+    receipts, summary = notify(unsent, send)
     wh.table("delivery_receipts", on.RECEIPT_SCHEMA).append(receipts)
     summary = summary.checkpoint()
-    _rewrite_flags(table, ol.delivered(receipts), True)
+    set_sent(table, ol.delivered(receipts), True)
     return summary

@@ -1,46 +1,78 @@
 """Storage notifications to transcription jobs as they arrive.
 
-Notifications land as Parquet files in a folder; each micro-batch classifies its
-first deliveries, then appends jobs and quarantined events whose event_id the
-tables lack. A notification redelivered in a later batch therefore adds nothing,
-and a replayed batch after a restart adds nothing twice. The tables, not the
-stream state, remember which events were seen, so no state grows in the query.
+Notifications land as Parquet files in a folder. The stream remembers the id of every
+event, on the executors' disks and in its checkpoint, and takes the first delivery of each.
+What became of an event goes to one folder, jobs and rejected events in a subfolder each.
+Spark's file sink lists the files of finished batches there, so a restart neither loses nor
+repeats an event, and a batch reads nothing but its own notifications.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from .. import schemas
 from ..operators import media as om
-from ..sources.warehouse import OwnedTable, Warehouse
-from ..session import join_path, require_checkpoint_dir
-from .sinks import append_new_keys
+from ..session import join_path, prepare_session, require_checkpoint_dir
+from ..sources.warehouse import Warehouse
+
+#: Keeps a stream's state on disk instead of in the executors' memory.
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+OUTCOMES = T.StructType([*schemas.MEDIA_JOBS.fields, schemas.REJECTED_EVENTS["reason"], T.StructField("outcome", T.StringType())])
+
+
+def outcomes_folder(warehouse: Warehouse) -> str:
+    return join_path(warehouse.base, "media_events")
+
+
+def _read(warehouse: Warehouse, outcome: str) -> DataFrame:
+    return warehouse.spark.read.schema(OUTCOMES).parquet(outcomes_folder(warehouse)).where(F.col("outcome") == F.lit(outcome))
 
-JOBS_SCHEMA = schemas.MEDIA_JOBS
-REJECTED_SCHEMA = schemas.REJECTED_EVENTS
 
+def read_jobs(warehouse: Warehouse) -> DataFrame:
+    """The transcription jobs found so far."""
+    return _read(warehouse, "job").select(*schemas.MEDIA_JOBS.fieldNames())
 
-def media_tables(warehouse: Warehouse) -> tuple[OwnedTable, OwnedTable]:
-    return (warehouse.ensure_table("media_jobs", JOBS_SCHEMA),
-            warehouse.ensure_table("rejected_object_events", REJECTED_SCHEMA))
+
+def read_rejected(warehouse: Warehouse) -> DataFrame:
+    """The events so far that gave no job, with their reason."""
+    return _read(warehouse, "rejected").select(*schemas.REJECTED_EVENTS.fieldNames())
+
+
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """The earliest delivery of each event in a stream that no batch before had."""
+    def first(key, deliveries: Iterator, state) -> Iterator:
+        earliest = None
+        for rows in deliveries:
+            row = rows.nsmallest(1, "event_time")
+            if earliest is None or row["event_time"].iloc[0] < earliest["event_time"].iloc[0]:
+                earliest = row
+        if not state.exists:
+            state.update((True,))
+            yield earliest[["event_id", "body"]]
+
+    return events.groupBy("event_id").applyInPandasWithState(
+        first, "event_id string, body string", "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
 def start_media_jobs_stream(spark: SparkSession, landing: str, warehouse: Warehouse,
                             checkpoint: str | None = None, model: str = om.DEFAULT_MODEL,
                             files_per_batch: int = 100, available_now: bool = False) -> StreamingQuery:
-    """Start the notification stream over `landing`; jobs and rejects go to the warehouse."""
-    jobs_table, rejected_table = media_tables(warehouse)
+    """Start the notification stream over `landing`; jobs and rejected events go to the warehouse."""
     checkpoint = checkpoint or join_path(require_checkpoint_dir(spark), "streams", "media_jobs")
+    prepare_session(spark).conf.set("spark.sql.streaming.stateStore.providerClass", STATE_ON_DISK)
     events = (spark.readStream.schema(schemas.OBJECT_EVENTS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        classified = om.classify_events(batch).checkpoint()
-        append_new_keys(jobs_table, om.jobs_from(classified, model), "event_id", batch_id)
-        append_new_keys(rejected_table, om.rejected_from(classified), "event_id", batch_id)
-
-    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    classified = om.decode_objects(first_deliveries(events)).withColumn("reason", om.reject_reason())
+    outcome = F.when(F.col("reason").isNull(), F.lit("job")).otherwise(F.lit("rejected"))
+    rows = om.with_outputs(classified, model).withColumn("outcome", outcome).select(*OUTCOMES.fieldNames())
+    writer = (rows.writeStream.format("parquet").partitionBy("outcome").option("path", outcomes_folder(warehouse))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.queryName("media_jobs").start()

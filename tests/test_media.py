@@ -36,7 +36,7 @@ def test_artifacts_replace_earlier_ones(spark, sf, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     got = media.transcript_artifacts(spark, sf, warehouse=wh).collect()
     assert len(media.transcript_artifacts(spark, sf, warehouse=wh).collect()) == len(got)
-    manifest = {r.uri for r in wh.table("delete_manifest", media.MANIFEST_SCHEMA).read().collect()}
+    manifest = {r.uri for r in media.delete_manifest(wh).collect()}
     assert manifest == {r.uri for r in got if r.delete_source}
 
 
@@ -86,6 +86,8 @@ def test_made_up_envelopes(spark):
                        "6": "bad_payload", "7": "missing_bucket_or_name", "8": "outside_prefix",
                        "9": "folder_or_keep", "10": "text_file", "11": "unsupported_type",
                        "12": "bad_payload", "13": "bad_payload"}
+    skipped = {r.reason: r.events for r in om.skipped_counts(om.rejected_events(made_up_events(spark))).collect()}
+    assert skipped == {"bad_payload": 5, "missing_bucket_or_name": 1, "outside_prefix": 1, "folder_or_keep": 1, "text_file": 1, "unsupported_type": 1}
     jobs = {r.event_id: r for r in om.media_jobs(made_up_events(spark)).collect()}
     assert jobs["1"].transcript_path == "speech-to-text/team/a.b.txt"
     assert jobs["1"].subfolder == "team" and jobs["2"].subfolder is None

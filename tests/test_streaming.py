@@ -1,5 +1,7 @@
 """Streams over a landing folder fed in slices, restarted from their checkpoints,
-against the batch jobs over the same rows; and the replay safety of the sinks."""
+against the batch jobs over the same rows; and batches that come again."""
+
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,9 +9,9 @@ from pyspark.sql import functions as F
 from cloudspend.operators import attribution as oa
 from cloudspend.operators import media as om
 from cloudspend.plans.base import source
-from cloudspend.schemas import DAILY_USAGE, ROUTED_CALLS
+from cloudspend.schemas import DAILY_USAGE, OBJECT_EVENTS
 from cloudspend.sources.warehouse import Warehouse
-from cloudspend.streaming import audit, media, sinks
+from cloudspend.streaming import audit, media
 
 from conftest import assert_rows_equal
 
@@ -41,9 +43,19 @@ def test_media_stream_equals_batch(spark, sf, place):
     feed(spark, events, "event_time", landing,
          lambda p: media.start_media_jobs_stream(spark, p, wh, ck, files_per_batch=2, available_now=True),
          redeliver=True)
-    jobs, rejected = media.media_tables(wh)
-    assert_rows_equal(jobs.read().collect(), om.media_jobs(events).collect())
-    assert_rows_equal(rejected.read().collect(), om.rejected_events(events).collect())
+    assert_rows_equal(media.read_jobs(wh).collect(), om.media_jobs(events).collect())
+    assert_rows_equal(media.read_rejected(wh).collect(), om.rejected_events(events).collect())
+
+
+def test_the_earliest_delivery_of_an_event_counts(spark, place):
+    landing, ck, wh = place
+    at = lambda hour: dt.datetime(2026, 12, 1, hour, tzinfo=dt.timezone.utc)
+    body = lambda name: f'{{"bucket": "b", "name": "speech-to-text/{name}", "contentType": "audio/mpeg"}}'
+    for rows in ([("1", at(2), body("late.mp3")), ("1", at(1), body("early.mp3")), ("2", at(3), "")], [("1", at(0), body("again.mp3")), ("2", at(4), body("x.mp3"))]):
+        spark.createDataFrame(rows, OBJECT_EVENTS).repartition(2).write.mode("append").parquet(landing)
+        media.start_media_jobs_stream(spark, landing, wh, ck, available_now=True).awaitTermination()
+    assert [(r.event_id, r.name) for r in media.read_jobs(wh).collect()] == [("1", "speech-to-text/early.mp3")]
+    assert [(r.event_id, r.reason) for r in media.read_rejected(wh).collect()] == [("2", "bad_payload")]
 
 
 def test_router_keeps_repeats_and_survives_restart(spark, sf, place):
@@ -54,49 +66,35 @@ def test_router_keeps_repeats_and_survives_restart(spark, sf, place):
         return audit.start_audit_router(spark, p, wh, ck, files_per_batch=2, available_now=True)
 
     feed(spark, raw, "timestamp", landing, start)
-    table = wh.table("prediction_calls", ROUTED_CALLS)
     expected = audit.routed_calls(raw).collect()
-    assert_rows_equal(table.read().collect(), expected)
+    assert_rows_equal(audit.read_calls(wh).collect(), expected)
     q = start(landing)
     q.awaitTermination()
-    assert table.read().count() == len(expected)
+    assert audit.read_calls(wh).count() == len(expected)
+    day = min(r.timestamp for r in expected).date()
+    one = audit.read_calls(wh, day, day)
+    assert_rows_equal(one.collect(), audit.routed_calls(raw).where(F.to_date("timestamp") == F.lit(day)).collect())
+    assert "PartitionFilters: [isnotnull(call_date" in one._jdf.queryExecution().toString()
 
 
-def test_daily_usage_stream_equals_batch(spark, sf, place):
+def test_daily_usage_stream_equals_batch_in_any_order(spark, sf, place):
     landing, ck, wh = place
     raw = source(spark, sf, "audit_log")
-    feed(spark, raw, "timestamp", landing,
-         lambda p: audit.start_daily_usage_stream(spark, p, wh, ck, files_per_batch=2, available_now=True))
-    got = wh.table("daily_usage", DAILY_USAGE, "usage_date").read()
-    assert_rows_equal(got.collect(), oa.daily_usage(oa.audit_predictions(raw)).collect())
-
-
-def test_sinks_ignore_a_replayed_batch(spark, tmp_path):
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "k string, v int")
-    plain = wh.ensure_table("plain", rows.schema)
-    sinks.append_batch_once(plain, rows, "q", 7)
-    sinks.append_batch_once(plain, rows, "q", 7)
-    assert plain.read().count() == 3
-    keyed = wh.ensure_table("keyed", rows.schema)
-    once = rows.dropDuplicates(["k"])
-    sinks.append_new_keys(keyed, once, "k", 1)
-    sinks.append_new_keys(keyed, once, "k", 1)
-    assert keyed.read().count() == 2
-
-
-def test_upsert_rewrites_touched_days_only(spark, tmp_path):
-    import datetime as dt
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    table = wh.ensure_table("daily_usage", DAILY_USAGE, "usage_date")
+    shuffled = raw.withColumn("slice", F.abs(F.hash("timestamp", "resource")) % 3)
+    for i in range(3):
+        shuffled.where(F.col("slice") == i).drop("slice").write.mode("append").parquet(landing)
+        audit.start_daily_usage_stream(spark, landing, wh, ck, files_per_batch=2, available_now=True).awaitTermination()
+    assert_rows_equal(audit.read_usage(wh).collect(), oa.daily_usage(oa.audit_predictions(raw)).collect())
+
+
+def test_usage_is_added_once_and_to_touched_days_only(spark, tmp_path):
+    table = audit.usage_table(Warehouse(spark, str(tmp_path / "wh")))
     d1, d2 = dt.date(2026, 12, 1), dt.date(2026, 12, 2)
-    first = spark.createDataFrame([(d1, "p", "u", "f", 1), (d2, "p", "u", "f", 5)], DAILY_USAGE)
-    sinks.upsert_partitions(table, first, audit.USAGE_KEYS, 0)
+    audit.add_usage(table, spark.createDataFrame([(d1, "p", "u", "f", 1), (d2, "p", "u", "f", 5)], DAILY_USAGE), "stream#0")
     before = table.current()[1]["folders"]
     update = spark.createDataFrame([(d1, "p", "u", "f", 3), (d1, "p", None, "f", 1)], DAILY_USAGE)
-    sinks.upsert_partitions(table, update, audit.USAGE_KEYS, 1)
-    sinks.upsert_partitions(table, update, audit.USAGE_KEYS, 1)
-    after = table.current()[1]["folders"]
-    assert after["2026-12-02"] == before["2026-12-02"]
-    assert_rows_equal(table.read().collect(),
-                      [(d1, "p", "u", "f", 3), (d1, "p", None, "f", 1), (d2, "p", "u", "f", 5)])
+    audit.add_usage(table, update, "stream#1")
+    audit.add_usage(table, update, "stream#1")
+    assert table.current()[1]["folders"]["2026-12-02"] == before["2026-12-02"]
+    assert_rows_equal(table.read().drop("last_batch").collect(),
+                      [(d1, "p", "u", "f", 4), (d1, "p", None, "f", 1), (d2, "p", "u", "f", 5)])
