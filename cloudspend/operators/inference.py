@@ -10,15 +10,20 @@ need no copy of this package.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# (gs:// uri, MIME type for the backend, backend name, label speakers?) -> transcript text.
-TranscribeFunction = Callable[[str, str, str, bool], str]
+# Starts to recognise (gs:// uri, MIME type for the backend, backend name, label speakers?); returns what names the job.
+SubmitFunction = Callable[[str, str, str, bool], Any]
+# The text of a finished job, None while it runs, or an exception if it failed.
+PollFunction = Callable[[Any], str | None]
+SpeechModel = tuple[SubmitFunction, PollFunction]
 # (transcript, instructions) -> summary text.
 SummarizeFunction = Callable[[str, str], str]
 
@@ -30,34 +35,68 @@ TRANSCRIPTION_SCHEMA = T.StructType([
 ])
 
 
-def _transcribe_partition(fn: TranscribeFunction) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+#: Tasks that share the calls of a batch, unless the caller says otherwise.
+CALL_TASKS = 64
+#: Seconds that a recognition job may take, and seconds between two looks at the open ones.
+JOB_LIMIT, POLL_EVERY = 55 * 60, 10
+#: Recognition jobs that one task keeps open.
+OPEN_JOBS = 50
+
+
+def answers_at_once(transcribe: Callable[[str, str, str, bool], str | None]) -> SpeechModel:
+    """A model whose call returns the text itself, as one that is submitted and polled."""
+    return lambda *recording: transcribe(*recording) or "", lambda text: text
+
+
+def _transcribe_partition(model: SpeechModel, limit: float, every: float, most: int):
+    submit, poll = model
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = []
-            for eid, uri, mime, backend, labels in zip(b["event_id"], b["uri"], b["mime_type"],
-                                                       b["backend"], b["speaker_labels"]):
+        recordings = (row for b in batches for row in b.itertuples(index=False, name=None))
+        jobs, left = [], True
+        while left or jobs:
+            ended, running = [], []
+            while left and len(jobs) + len(ended) < most:
+                recording = next(recordings, None)
+                if recording is None:
+                    left = False
+                    break
+                event, uri, mime, backend, labels = recording
+                try:
+                    jobs.append((event, uri, submit(uri, mime, backend, bool(labels)), time.monotonic()))
+                except Exception as exc:
+                    ended.append((event, uri, None, f"{type(exc).__name__}: {exc}"))
+            for event, uri, job, since in jobs:
                 try:
-                    text = fn(uri, mime, backend, bool(labels))
-                    if text is None or not str(text).strip():
-                        out.append((eid, uri, None, "the model gave no text"))
-                    else:
-                        out.append((eid, uri, str(text), None))
+                    text = poll(job)
                 except Exception as exc:
-                    out.append((eid, uri, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(out, columns=["event_id", "uri", "transcript", "error"])
+                    ended.append((event, uri, None, f"{type(exc).__name__}: {exc}"))
+                    continue
+                if text is not None:
+                    ended.append((event, uri, str(text), None) if str(text).strip() else (event, uri, None, "the model gave no text"))
+                elif time.monotonic() - since > limit:
+                    ended.append((event, uri, None, f"not finished within {limit} seconds"))
+                else:
+                    running.append((event, uri, job, since))
+            jobs = running
+            if ended:
+                yield pd.DataFrame(ended, columns=["event_id", "uri", "transcript", "error"])
+            elif jobs:
+                time.sleep(every)
     return run
 
 
-#: Tasks that share the calls of a batch, unless the caller says otherwise.
-CALL_TASKS = 64
-
+def transcribe_batch(recordings: DataFrame, model: SpeechModel, tasks: int = CALL_TASKS, limit: float = JOB_LIMIT,
+                     every: float = POLL_EVERY, open_jobs: int = OPEN_JOBS) -> DataFrame:
+    """One row per recording: its transcript, or the error that replaced it.
 
-def transcribe_batch(jobs: DataFrame, fn: TranscribeFunction, tasks: int = CALL_TASKS) -> DataFrame:
-    """One row per job: its transcript, or the error that replaced it. The calls are spread
-    over `tasks` tasks, however small the table of jobs is."""
-    calls = jobs.select("event_id", F.concat(F.lit("gs://"), "bucket", F.lit("/"), "name").alias("uri"),
-                        "mime_type", "backend", "speaker_labels")
-    return calls.repartition(tasks, "event_id").mapInPandas(_transcribe_partition(fn), TRANSCRIPTION_SCHEMA)
+    The recordings are spread over `tasks` tasks, however small their table is. A task keeps
+    up to `open_jobs` jobs running at the model and looks at them `every` so many seconds; one
+    that runs for more than `limit` seconds becomes an error.
+    """
+    calls = recordings.select("event_id", F.concat(F.lit("gs://"), "bucket", F.lit("/"), "name").alias("uri"),
+                              "mime_type", "backend", "speaker_labels")
+    return calls.repartition(tasks, "event_id").mapInPandas(_transcribe_partition(model, limit, every, open_jobs), TRANSCRIPTION_SCHEMA)
 
 
 SUMMARY_FIELDS = [T.StructField("summary", T.StringType(), True),

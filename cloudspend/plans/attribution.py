@@ -10,6 +10,8 @@ from ..operators import ai_reports as air
 from ..operators import attribution as oa
 from ..operators import dimensions as od
 from ..operators.common import as_utc
+from ..session import prepare_session
+from ..sources.readers import read_audit_shards
 from . import params as P
 from .base import source
 
@@ -28,6 +30,14 @@ def daily_usage(spark: SparkSession, root: str) -> DataFrame:
     return oa.daily_usage(audit_predictions(spark, root))
 
 
+def recent_daily_usage(spark: SparkSession, shards: str, as_of: dt.datetime = P.DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Prediction requests of the last `days` full days, from an audit log kept as one table a
+    day. `shards` is the path that their names `<shards>yyyyMMdd` start with."""
+    end = as_utc(as_of).date() - dt.timedelta(days=1)
+    entries = read_audit_shards(prepare_session(spark), shards, end - dt.timedelta(days=days - 1), end)
+    return oa.daily_usage(oa.audit_predictions(entries))
+
+
 def ai_billing(spark: SparkSession, root: str) -> DataFrame:
     """Model-service billing with cleaned SKUs over all dates and accounts."""
     return oa.ai_billing(source(spark, root, "billing_export"), _names(spark, root))

@@ -16,10 +16,14 @@ from . import params as P
 from .base import job_warehouse, source
 
 
-def cur_store(spark: SparkSession, root: str, warehouse: Warehouse, periods: list[str]) -> OwnedTable:
-    """The report stored by billing_period, with those of the given periods rewritten whose
-    rows in the source are no longer the stored ones."""
-    table = warehouse.table("cur_report", schemas.CUR_REPORT, "billing_period")
+def report_store(warehouse: Warehouse) -> OwnedTable:
+    return warehouse.table("cur_report", schemas.CUR_REPORT, "billing_period")
+
+
+def refresh_report_store(spark: SparkSession, root: str, warehouse: Warehouse, periods: list[str]) -> list[str]:
+    """Rewrite those of the given billing periods whose stored rows are no longer the source's;
+    returns them. To be run when a new report has arrived, not before each scan."""
+    table = report_store(warehouse)
     fresh = source(spark, root, "cur_report").where(F.col("billing_period").isin(periods)).select(*schemas.CUR_REPORT.fieldNames())
     line = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
 
@@ -31,19 +35,24 @@ def cur_store(spark: SparkSession, root: str, warehouse: Warehouse, periods: lis
     changed = sorted(p for p in {*stored, *given} if stored.get(p) != given.get(p))
     if changed:
         table.rewrite_partitions(fresh.where(F.col("billing_period").isin(changed)), changed)
-    return table
+    return changed
 
 
-def cur_range_scan(spark: SparkSession, root: str, start: dt.datetime = P.CUR_RANGE_START,
-                   end: dt.datetime = P.CUR_RANGE_END, warehouse: Warehouse | None = None) -> DataFrame:
-    """Report rows with usage start in [start, end), reading only the billing periods it touches.
+def scan_report_store(warehouse: Warehouse, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Stored report rows with usage start in [start, end), reading only the billing periods it touches.
 
     The periods come from the range (one `yyyy-MM` per month it overlaps); only their
     folders are listed, and the timestamp filter trims the first and last month.
     """
+    return oc.in_range(report_store(warehouse).read(partitions=months_between(start, end)), start, end)
+
+
+def cur_range_scan(spark: SparkSession, root: str, start: dt.datetime = P.CUR_RANGE_START,
+                   end: dt.datetime = P.CUR_RANGE_END, warehouse: Warehouse | None = None) -> DataFrame:
+    """Bring the stored report up to date for a range, then scan it."""
     wh = job_warehouse(spark, root, "cur_range_scan", warehouse)
-    periods = months_between(start, end)
-    return oc.in_range(cur_store(spark, root, wh, periods).read(partitions=periods), start, end)
+    refresh_report_store(spark, root, wh, months_between(start, end))
+    return scan_report_store(wh, start, end)
 
 
 def _month(spark: SparkSession, root: str, start: dt.datetime, end: dt.datetime) -> DataFrame:

@@ -103,12 +103,12 @@ def remembered_calls(rows: DataFrame, inputs: list[str], call: Callable[[DataFra
     return rows.withColumn("call", key).join(results, "call").select(*rows.columns, "result.*")
 
 
-def _transcribed(spark: SparkSession, root: str, transcribe: oi.TranscribeFunction, model: str, warehouse: Warehouse | None) -> DataFrame:
+def _transcribed(spark: SparkSession, root: str, speech: oi.SpeechModel, model: str, warehouse: Warehouse | None) -> DataFrame:
     """Media jobs with `uri`, `transcript` and `error`; one call for each recording."""
     wh = job_warehouse(spark, root, "model_calls", warehouse)
     jobs = om.media_jobs(source(spark, root, "object_events"), model).checkpoint()
     inputs = ["bucket", "name", "mime_type", "backend", "speaker_labels"]
-    return remembered_calls(jobs, inputs, lambda df: oi.transcribe_batch(df, transcribe), "error", join_path(wh.base, "transcriptions"))
+    return remembered_calls(jobs, inputs, lambda df: oi.transcribe_batch(df, speech), "error", join_path(wh.base, "transcriptions"))
 
 
 def _summarized(spark: SparkSession, root: str, rows: DataFrame, summarize: oi.SummarizeFunction, warehouse: Warehouse | None) -> DataFrame:
@@ -117,22 +117,22 @@ def _summarized(spark: SparkSession, root: str, rows: DataFrame, summarize: oi.S
                             "summary_error", join_path(wh.base, "summaries"))
 
 
-def transcribe_recordings(spark: SparkSession, root: str, transcribe: oi.TranscribeFunction,
+def transcribe_recordings(spark: SparkSession, root: str, speech: oi.SpeechModel,
                           model: str = om.DEFAULT_MODEL, warehouse: Warehouse | None = None) -> DataFrame:
     """Transcript or error per media job."""
-    return _transcribed(spark, root, transcribe, model, warehouse).select(*oi.TRANSCRIPTION_SCHEMA.fieldNames())
+    return _transcribed(spark, root, speech, model, warehouse).select(*oi.TRANSCRIPTION_SCHEMA.fieldNames())
 
 
-def _transcribed_with_instructions(spark: SparkSession, root: str, transcribe: oi.TranscribeFunction,
+def _transcribed_with_instructions(spark: SparkSession, root: str, speech: oi.SpeechModel,
                                    model: str, warehouse: Warehouse | None) -> DataFrame:
-    jobs = _transcribed(spark, root, transcribe, model, warehouse)
+    jobs = _transcribed(spark, root, speech, model, warehouse)
     return jobs.drop("uri").join(ot.resolve_instructions(jobs, source(spark, root, "bucket_objects")), "event_id")
 
 
-def summarize_transcripts(spark: SparkSession, root: str, transcribe: oi.TranscribeFunction, summarize: oi.SummarizeFunction,
+def summarize_transcripts(spark: SparkSession, root: str, speech: oi.SpeechModel, summarize: oi.SummarizeFunction,
                           model: str = om.DEFAULT_MODEL, warehouse: Warehouse | None = None) -> DataFrame:
     """Transcripts with their summary; only jobs with non-empty instructions are summarised."""
-    rows = _transcribed_with_instructions(spark, root, transcribe, model, warehouse).where(F.col("error").isNull())
+    rows = _transcribed_with_instructions(spark, root, speech, model, warehouse).where(F.col("error").isNull())
     cols = rows.select("event_id", "transcript", "instructions", "will_summarize", "summary_path")
     return _summarized(spark, root, cols, summarize, warehouse)
 
@@ -161,9 +161,9 @@ def recording_artifacts(rows: DataFrame) -> DataFrame:
                        ok.alias("delete_source"))
 
 
-def process_recordings(spark: SparkSession, root: str, transcribe: oi.TranscribeFunction, summarize: oi.SummarizeFunction,
+def process_recordings(spark: SparkSession, root: str, speech: oi.SpeechModel, summarize: oi.SummarizeFunction,
                        model: str = om.DEFAULT_MODEL, warehouse: Warehouse | None = None) -> DataFrame:
     """Jobs, transcription, instructions, summary and artifact files with a delete flag."""
-    rows = _transcribed_with_instructions(spark, root, transcribe, model, warehouse).select(
+    rows = _transcribed_with_instructions(spark, root, speech, model, warehouse).select(
         "event_id", "bucket", "name", "transcript_path", "summary_path", "error_path", "transcript", "error", "instructions", "will_summarize")
     return recording_artifacts(_summarized(spark, root, rows, summarize, warehouse))

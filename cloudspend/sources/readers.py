@@ -46,10 +46,20 @@ def union_exports(spark: SparkSession, folder: str, accounts: list[str] | None =
     return exports.drop("export_table")
 
 
-def read_audit_shards(spark: SparkSession, pattern: str, fmt: str = "parquet") -> DataFrame:
-    """All audit log shards matching a path glob, e.g. '.../data_access_*'."""
-    reader = spark.read.schema(schemas.AUDIT_LOG)
-    return reader.parquet(pattern) if fmt == "parquet" else reader.json(pattern)
+def audit_shards(spark: SparkSession, prefix: str, start: dt.date, end: dt.date) -> list[str]:
+    """Paths `<prefix>yyyyMMdd` that exist for the days from start to end, found by one listing."""
+    days = ",".join(f"{start + dt.timedelta(days=i):%Y%m%d}" for i in range((end - start).days + 1))
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{prefix}{{{days}}}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def read_audit_shards(spark: SparkSession, prefix: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Audit entries of the days from start to end, from an audit log kept as one table a day,
+    e.g. with the prefix '.../data_access_'. Tables of other days are not opened, and a day
+    without a table adds nothing."""
+    shards = audit_shards(spark, prefix, start, end)
+    return spark.read.schema(schemas.AUDIT_LOG).parquet(*shards) if shards else spark.createDataFrame([], schemas.AUDIT_LOG)
 
 
 def months_between(start: dt.datetime, end: dt.datetime) -> list[str]:

@@ -7,6 +7,8 @@ import pytest
 from cloudspend.plans import cur
 from cloudspend.plans.sql import sql_text
 
+from cloudspend.sources.warehouse import Warehouse
+
 from conftest import assert_matches_sql
 
 UNORDERED = ["cur_range_scan", "cur_by_tag", "cross_cloud_summary"]
@@ -25,6 +27,16 @@ def test_range_scan_reads_only_touched_periods(spark, sf):
     assert periods == {"2026-09", "2026-10"}
 
 
+def test_only_changed_periods_are_stored_again(spark, sf, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    periods = ["2026-09", "2026-10"]
+    assert cur.refresh_report_store(spark, sf, wh, periods) == periods
+    assert cur.refresh_report_store(spark, sf, wh, periods) == []
+    table = cur.report_store(wh)
+    table.rewrite_partitions(table.read(partitions=["2026-10"]).limit(1), ["2026-10"])
+    assert cur.refresh_report_store(spark, sf, wh, periods) == ["2026-10"]
+
+
 def test_range_scan_half_open(spark, sf):
     start = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
     end = dt.datetime(2026, 9, 1, 1, tzinfo=dt.timezone.utc)

@@ -3,10 +3,12 @@
 import datetime as dt
 import json
 import os
+import time
 import uuid
 
 import pytest
 
+from cloudspend.operators import inference as oi
 from cloudspend.plans import media
 from cloudspend.sources.warehouse import Warehouse
 
@@ -41,7 +43,7 @@ def models(calls, broken=True):
         noted("summary", transcript.rsplit(" ", 1)[-1])
         return f"{instructions}: {transcript}"
 
-    return transcribe, summarize
+    return oi.answers_at_once(transcribe), summarize
 
 
 def test_no_call_is_paid_for_twice(spark, folder, tmp_path):
@@ -58,3 +60,38 @@ def test_no_call_is_paid_for_twice(spark, folder, tmp_path):
     assert made() == first
     assert run(broken=False) == fine | other | blank | {("2", "transcript"): ("text of broken.mp3", True), ("2", "summary"): ("Be brief: text of broken.mp3", True)}
     assert made() == sorted([*first, "speech-blank.mp3", "speech-broken.mp3", "summary-broken.mp3"])
+
+
+def test_slow_jobs_overlap_and_end_at_their_limit(spark):
+    """A made-up model whose jobs take a second, but for one that never ends and two that fail."""
+    def submit(uri, mime_type, backend, speaker_labels):
+        if uri.endswith("/refused"):
+            raise ValueError("no such file")
+        return uri, time.monotonic() + (1e9 if uri.endswith("/endless") else 1)
+
+    def poll(job):
+        if job[0].endswith("/lost"):
+            raise ConnectionError("gone")
+        return f"text of {job[0]}" if time.monotonic() >= job[1] else None
+
+    names = [f"r{i}" for i in range(20)] + ["refused", "lost", "endless"]
+    recordings = spark.createDataFrame([(n, "b", n, "audio/mp3", "speech", False) for n in names],
+                                       "event_id string, bucket string, name string, mime_type string, backend string, speaker_labels boolean")
+    start = time.monotonic()
+    got = {r.event_id: (r.transcript, r.error) for r in oi.transcribe_batch(recordings, (submit, poll), tasks=1, limit=3, every=0.1, open_jobs=12).collect()}
+    assert time.monotonic() - start < 15
+    assert got == {f"r{i}": (f"text of gs://b/r{i}", None) for i in range(20)} | {
+        "refused": (None, "ValueError: no such file"), "lost": (None, "ConnectionError: gone"), "endless": (None, "not finished within 3 seconds")}
+
+
+def test_summaries_fail_alone(spark):
+    """A made-up summariser that fails for one text."""
+    def summarize(transcript, instructions):
+        if transcript == "bad":
+            raise RuntimeError("no summary")
+        return f"{instructions}: {transcript}"
+
+    rows = spark.createDataFrame([("1", "good", "Brief", True), ("2", "bad", "Brief", True), ("3", "good", None, False), ("4", None, "Brief", True)],
+                                 "event_id string, transcript string, instructions string, will_summarize boolean")
+    got = {r.event_id: (r.summary, r.summary_error) for r in oi.summarize_batch(rows, summarize, tasks=2).collect()}
+    assert got == {"1": ("Brief: good", None), "2": (None, "RuntimeError: no summary"), "3": (None, None), "4": (None, None)}
