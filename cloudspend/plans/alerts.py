@@ -2,6 +2,9 @@
 
 The alert log and the rule table are owned tables in a warehouse (see
 `sources.warehouse`); on first use they are created from the given source tables.
+
+Jobs that take `published`, a warehouse with a published billing fact, evaluate the rules on
+its stored daily costs and read no billing export.
 """
 
 from __future__ import annotations
@@ -12,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.money import to_money
 from ..operators import alert_log as ol
 from ..operators import alerts as oal
 from ..operators import rules as orl
 from ..operators.common import as_utc
-from ..sources.warehouse import OwnedTable, Warehouse
+from ..sources.warehouse import NO_VALUE, OwnedTable, Warehouse
 from . import params as P
 from .base import fact, job_warehouse, source
+from .billing import billing_fact_refresh, fact_table
 
 # Time of day of the daily evaluation run (UTC).
 RUN_TIME = dt.time(9, 30, tzinfo=dt.timezone.utc)
@@ -40,16 +45,53 @@ def rules_table(spark: SparkSession, root: str, warehouse: Warehouse) -> OwnedTa
     return table
 
 
-def _lookback_fact(spark: SparkSession, root: str, as_of: dt.datetime, first_eval: dt.date,
-                   last_eval: dt.date) -> DataFrame:
-    return fact(spark, root, as_of, first_eval - dt.timedelta(days=oal.LOOKBACK_DAYS), last_eval)
+def scope_costs_table(warehouse: Warehouse) -> OwnedTable:
+    return warehouse.table("scope_costs", schemas.SCOPE_COSTS, "usage_date", rebalance=True)
+
+
+def refresh_scope_costs(warehouse: Warehouse) -> list[str]:
+    """Sum the published fact again for the usage dates whose rows have changed since the stored
+    sums were made; returns these dates."""
+    published, table = fact_table(warehouse), scope_costs_table(warehouse)
+    current = {day: version for day, version in published.versions().items() if day != NO_VALUE}
+    stored = {str(r.usage_date): r.made_from for r in table.read().select("usage_date", "made_from").distinct().collect()}
+    changed = sorted(day for day in {*current, *stored} if current.get(day) != stored.get(day))
+    if changed:
+        versions = F.create_map(*[F.lit(x) for day in changed for x in (day, current.get(day, ""))])
+        days = [dt.date.fromisoformat(day) for day in changed]
+        sums = oal.daily_scope_costs(published.read(partitions=changed), days[0], days[-1]).withColumnRenamed("cost", "net_cost")
+        table.rewrite_partitions(sums.withColumn("made_from", versions[F.col("usage_date").cast("string")]), changed)
+    return changed
+
+
+def daily_scope_costs(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the fact and store its net cost per day and combination of rule scopes."""
+    wh = job_warehouse(spark, root, "daily_scope_costs", warehouse)
+    billing_fact_refresh(spark, root, as_of, wh)
+    refresh_scope_costs(wh)
+    return scope_costs_table(wh).read().drop("made_from").withColumn("net_cost", to_money("net_cost"))
 
 
-def uncovered_spend(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+def _costs(spark: SparkSession, root: str, as_of: dt.datetime, start: dt.date, end: dt.date, published: Warehouse | None = None) -> DataFrame:
+    """Net cost of the usage dates from start to end by rule scope: stored sums, or the fact itself."""
+    if published is None:
+        return fact(spark, root, as_of, start, end)
+    refresh_scope_costs(published)
+    table = scope_costs_table(published)
+    return table.read(partitions=[p for p in table.partitions() if start.isoformat() <= p <= end.isoformat()])
+
+
+def _lookback_costs(spark: SparkSession, root: str, as_of: dt.datetime, first_eval: dt.date,
+                    last_eval: dt.date, published: Warehouse | None = None) -> DataFrame:
+    return _costs(spark, root, as_of, first_eval - dt.timedelta(days=oal.LOOKBACK_DAYS), last_eval, published)
+
+
+def uncovered_spend(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF, days: int = 7,
+                    published: Warehouse | None = None) -> DataFrame:
     """Spend of the last `days` full days that no enabled rule's scope matches."""
     end = as_utc(as_of).date() - dt.timedelta(days=1)
     start = end - dt.timedelta(days=days - 1)
-    daily = oal.daily_scope_costs(fact(spark, root, as_of, start, end), start, end)
+    daily = oal.daily_scope_costs(_costs(spark, root, as_of, start, end, published), start, end)
     return oal.uncovered_spend(daily, source(spark, root, "alert_rules"))
 
 
@@ -65,20 +107,20 @@ def run_alert_cycle(fact_df: DataFrame, rules: DataFrame, table: OwnedTable, as_
 
 
 def evaluate_alerts(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF,
-                    warehouse: Warehouse | None = None) -> DataFrame:
+                    warehouse: Warehouse | None = None, published: Warehouse | None = None) -> DataFrame:
     """Daily alert run: new firings, appended to the alert log partitioned by fired_date."""
     as_of = as_utc(as_of)
     wh = job_warehouse(spark, root, "evaluate_alerts", warehouse)
     e = oal.eval_date(as_of)
-    return run_alert_cycle(_lookback_fact(spark, root, as_of, e, e), rules_table(spark, root, wh).read(),
+    return run_alert_cycle(_lookback_costs(spark, root, as_of, e, e, published), rules_table(spark, root, wh).read(),
                            log_table(spark, root, wh), as_of)
 
 
-def alert_dry_run(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF) -> DataFrame:
+def alert_dry_run(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF, published: Warehouse | None = None) -> DataFrame:
     """Every evaluated rule with cost, baseline, threshold and decision; writes nothing."""
     as_of = as_utc(as_of)
     e = oal.eval_date(as_of)
-    return oal.dry_run(_lookback_fact(spark, root, as_of, e, e), source(spark, root, "alert_rules"),
+    return oal.dry_run(_lookback_costs(spark, root, as_of, e, e, published), source(spark, root, "alert_rules"),
                        source(spark, root, "alert_log"), as_of)
 
 
@@ -107,8 +149,8 @@ def alert_backfill(spark: SparkSession, root: str, start: dt.date = P.BACKFILL_S
     wh = job_warehouse(spark, root, "alert_backfill", warehouse)
     table = log_table(spark, root, wh)
     first_as_of = dt.datetime.combine(start, RUN_TIME)
-    fact_df = _lookback_fact(spark, root, first_as_of, start - dt.timedelta(days=oal.LAG_DAYS),
-                             end - dt.timedelta(days=oal.LAG_DAYS))
+    fact_df = _lookback_costs(spark, root, first_as_of, start - dt.timedelta(days=oal.LAG_DAYS),
+                              end - dt.timedelta(days=oal.LAG_DAYS))
     replay_alerts(fact_df, rules_table(spark, root, wh).read(), table, start, end)
     imported = source(spark, root, "alert_log").select("alert_log_id")
     return (table.read().join(imported, "alert_log_id", "left_anti")

@@ -20,7 +20,7 @@ from ..operators import billing as ob
 from ..operators import dimensions as od
 from ..operators import reports as rep
 from ..operators.common import as_utc, require_unique
-from ..sources.warehouse import Warehouse
+from ..sources.warehouse import OwnedTable, Warehouse
 from . import params as P
 from .base import dimensions, fact, job_warehouse, source
 
@@ -30,6 +30,11 @@ OWNERSHIP_CONFLICTS = T.StructType([T.StructField("project_id", T.StringType(),
 # Days of usage dates the published fact keeps (a margin over the 90 days it is built from).
 FACT_RETENTION_DAYS = 95
 
+
+def fact_table(warehouse: Warehouse) -> OwnedTable:
+    return warehouse.table("billing_fact", schemas.BILLING_FACT, "usage_date", rebalance=True)
+
+
 def publish_billing_fact(fact_df: DataFrame, warehouse: Warehouse, as_of: dt.datetime,
                          retention_days: int = FACT_RETENTION_DAYS) -> DataFrame:
     """Replace the date-partitioned fact table with a new snapshot and return it.
@@ -39,7 +44,7 @@ def publish_billing_fact(fact_df: DataFrame, warehouse: Warehouse, as_of: dt.dat
     retention are not carried over.
     """
     cutoff = as_utc(as_of).date() - dt.timedelta(days=retention_days)
-    table = warehouse.ensure_table("billing_fact", schemas.BILLING_FACT, "usage_date", rebalance=True)
+    table = fact_table(warehouse)
     table.replace(fact_df.where(F.col("usage_date") >= F.lit(cutoff)))
     return table.read()
 
@@ -57,7 +62,7 @@ def published_fact(warehouse: Warehouse, start: dt.date | None = None, end: dt.d
     Only the folders of those usage_date partitions are listed and opened, so a 14-day
     report reads 14 partitions whatever the retention.
     """
-    table = warehouse.table("billing_fact", schemas.BILLING_FACT, "usage_date", rebalance=True)
+    table = fact_table(warehouse)
     if start is None and end is None:
         return table.read()
     lo, hi = (start.isoformat() if start else None), (end.isoformat() if end else None)

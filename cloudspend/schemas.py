@@ -39,6 +39,13 @@ BILLING_FACT = _struct(
     ("cost", D), ("net_cost", D), ("usage_amount", D), ("usage_unit", S),
 )
 
+# The fact summed per date and the columns that alert rules select by; amounts are exact, so
+# they can be summed further. `made_from` names the version of the fact's date.
+SCOPE_COSTS = _struct(
+    ("usage_date", DATE), ("billing_account_id", S), ("project_id", S), ("project_category", S), ("team", S),
+    ("service_category", S), ("net_cost", T.DecimalType(38, 18)), ("made_from", S),
+)
+
 BILLING_ACCOUNTS = _struct(("name", S), ("displayName", S), ("open", B), ("masterBillingAccount", S))
 ACCOUNT_NAMES = _struct(("billing_account_id", S), ("display_name", S), ("refreshed_at", TS))
 

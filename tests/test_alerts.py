@@ -4,10 +4,13 @@ retry, restart and rejection behaviour the jobs promise."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from cloudspend.plans import alerts
+from cloudspend.plans.billing import fact_table
 from cloudspend.plans.sql import sql_text
+from cloudspend.schemas import BILLING_FACT
 from cloudspend.sources.warehouse import Warehouse
 
 from conftest import assert_matches_sql, assert_rows_equal
@@ -57,6 +60,35 @@ def test_evaluated_firings_land_in_their_partition(spark, sf, warehouse):
     assert table.read(partitions=["2027-01-01"]).where(F.col("fired_date") != F.lit(dt.date(2027, 1, 1))).count() == 0
 
 
+def test_stored_daily_costs_give_the_same_decisions(spark, sf, tmp_path, warehouse):
+    published = Warehouse(spark, str(tmp_path / "published"))
+    costs = alerts.daily_scope_costs(spark, sf, warehouse=published)
+    fact = fact_table(published).read()
+    assert_rows_equal([costs.agg(F.sum("net_cost")).first()], [fact.agg(F.sum("net_cost")).first()])
+    no_export = tmp_path / "tables"  # rules and log only
+    no_export.mkdir()
+    for name in ("alert_rules", "alert_log"):
+        (no_export / f"{name}.parquet").symlink_to(f"{sf}/{name}.parquet")
+    assert_rows_equal(alerts.alert_dry_run(spark, str(no_export), published=published).collect(), alerts.alert_dry_run(spark, sf).collect())
+    fired = alerts.evaluate_alerts(spark, str(no_export), warehouse=warehouse, published=published)
+    assert_rows_equal(fired.collect(), alerts.evaluate_alerts(spark, sf, warehouse=Warehouse(spark, str(tmp_path / "other"))).collect())
+
+
+def test_only_changed_dates_are_summed_again(spark, tmp_path):
+    wh, d1, d2 = Warehouse(spark, str(tmp_path / "wh")), dt.date(2026, 12, 1), dt.date(2026, 12, 2)
+    line = lambda day, cost: Row(**{f: None for f in BILLING_FACT.fieldNames()} | {"usage_date": day, "team": "t", "net_cost": cost})
+    rows = lambda *lines: spark.createDataFrame([line(*x) for x in lines], BILLING_FACT)
+    table = fact_table(wh)
+    table.replace(rows((d1, 1.0), (d1, 2.0), (d2, 5.0)))
+    assert alerts.refresh_scope_costs(wh) == ["2026-12-01", "2026-12-02"]
+    assert alerts.refresh_scope_costs(wh) == []
+    table.rewrite_partitions(rows((d1, 4.0)), ["2026-12-01"])
+    assert alerts.refresh_scope_costs(wh) == ["2026-12-01"]
+    table.drop_partitions(["2026-12-02"])
+    assert alerts.refresh_scope_costs(wh) == ["2026-12-02"]
+    assert [(r.usage_date, r.team, float(r.net_cost)) for r in alerts.scope_costs_table(wh).read().collect()] == [(d1, "t", 4.0)]
+
+
 def test_mark_sent_twice_is_stable(spark, sf, warehouse):
     once = alerts.mark_alerts_sent(spark, sf, warehouse=warehouse).collect()
     twice = alerts.mark_alerts_sent(spark, sf, warehouse=warehouse).collect()
