@@ -1,7 +1,8 @@
 """Storage notifications to transcription jobs as they arrive.
 
 Notifications land as Parquet files in a folder. The stream remembers the id of every
-event, on the executors' disks and in its checkpoint, and takes the first delivery of each.
+event in its state and takes the first delivery of each. Sessions made by `build_session`
+keep that state on the executors' disks; others where they are set to, by default in memory.
 What became of an event goes to one folder, jobs and rejected events in a subfolder each.
 Spark's file sink lists the files of finished batches there, so a restart neither loses nor
 repeats an event, and a batch reads nothing but its own notifications.
@@ -22,8 +23,6 @@ from ..operators import media as om
 from ..session import join_path, prepare_session, require_checkpoint_dir
 from ..sources.warehouse import Warehouse
 
-#: Keeps a stream's state on disk instead of in the executors' memory.
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 OUTCOMES = T.StructType([*schemas.MEDIA_JOBS.fields, schemas.REJECTED_EVENTS["reason"], T.StructField("outcome", T.StringType())])
 
 
@@ -66,8 +65,7 @@ def start_media_jobs_stream(spark: SparkSession, landing: str, warehouse: Wareho
                             files_per_batch: int = 100, available_now: bool = False) -> StreamingQuery:
     """Start the notification stream over `landing`; jobs and rejected events go to the warehouse."""
     checkpoint = checkpoint or join_path(require_checkpoint_dir(spark), "streams", "media_jobs")
-    prepare_session(spark).conf.set("spark.sql.streaming.stateStore.providerClass", STATE_ON_DISK)
-    events = (spark.readStream.schema(schemas.OBJECT_EVENTS)
+    events = (prepare_session(spark).readStream.schema(schemas.OBJECT_EVENTS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
     classified = om.decode_objects(first_deliveries(events)).withColumn("reason", om.reject_reason())
     outcome = F.when(F.col("reason").isNull(), F.lit("job")).otherwise(F.lit("rejected"))
