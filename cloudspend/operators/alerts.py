@@ -94,8 +94,9 @@ def _fact_key(pattern: int) -> Column:
     return F.when(~any_null, F.array(*cols))
 
 
-def match_alert_scopes(daily: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair daily scope costs with every active rule whose scopes they satisfy."""
+def match_alert_scopes(daily: DataFrame, rules: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Pair daily scope costs with every active rule whose scopes they satisfy; `keep` names
+    scope columns to keep."""
     scope_cols = [F.col(s) for s, _, _ in SCOPES]
     keyed_rules = rules.select(
         "*",
@@ -107,8 +108,8 @@ def match_alert_scopes(daily: DataFrame, rules: DataFrame) -> DataFrame:
         return None
     candidates = F.array(*[F.struct(F.lit(p).alias("pattern"), _fact_key(p).alias("scope_key"))
                            for p in patterns])
-    presented = (daily.select("usage_date", "cost", F.explode(candidates).alias("m"))
-                 .select("usage_date", "cost", "m.pattern", "m.scope_key")
+    presented = (daily.select("usage_date", "cost", *keep, F.explode(candidates).alias("m"))
+                 .select("usage_date", "cost", *keep, "m.pattern", "m.scope_key")
                  .where(F.col("scope_key").isNotNull()))
     rule_side = keyed_rules.select(
         "pattern", "scope_key", "rule_key", "alert_id", "alert_type",
@@ -116,6 +117,27 @@ def match_alert_scopes(daily: DataFrame, rules: DataFrame) -> DataFrame:
     return presented.join(rule_side, ["pattern", "scope_key"], "inner").drop("pattern", "scope_key")
 
 
+def alert_drivers(fact: DataFrame, fired: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Cost per project and service category behind each fired rule: in its current window, in
+    the window before, and the change.
+
+    `fired` holds active rules (see `active_rules`). The fact must reach back over both windows.
+    """
+    end = eval_date(as_of)
+    longest = fired.agg(F.max("rolling_window_days")).first()[0]
+    groups = ("project_id", "service_category")
+    if longest is None:
+        return fact.sparkSession.createDataFrame([], "alert_id string, project_id string, service_category string, "
+                                                 "current_cost double, previous_cost double, cost_change double")
+    daily = daily_scope_costs(fact, end - dt.timedelta(days=2 * longest - 1), end)
+    age = F.datediff(F.lit(end), "usage_date")
+    rows = match_alert_scopes(daily, fired, groups).where(age < 2 * F.col("n_days"))
+    total = lambda inside: F.coalesce(to_money(F.sum(F.when(inside, F.col("cost")))), F.lit(0.0))
+    sums = rows.groupBy("rule_key", "alert_id", *groups).agg(
+        total(age < F.col("n_days")).alias("current_cost"), total(age >= F.col("n_days")).alias("previous_cost"))
+    return sums.drop("rule_key").withColumn("cost_change", F.col("current_cost") - F.col("previous_cost"))
+
+
 def uncovered_spend(daily: DataFrame, rules: DataFrame) -> DataFrame:
     """Net cost that no enabled rule's scopes match, per account, project and service category.
 
@@ -352,6 +374,15 @@ def dry_run(fact: DataFrame, rules: DataFrame, log: DataFrame, as_of: dt.datetim
     )
 
 
+def fired_rules(fact: DataFrame, rules: DataFrame, log: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The active rules that a run at `as_of` fires, whether it has already run or not."""
+    act, ev = active_rules(rules), evaluate(fact, rules, as_of)
+    if ev is None:
+        return act.limit(0)
+    judged = in_cooldown(ev, without_own(log, ev, as_of), as_of)
+    return act.join(judged.where(F.col("breach") & ~F.col("in_cooldown")).select("rule_key"), "rule_key", "left_semi")
+
+
 def new_firings(fact: DataFrame, rules: DataFrame, log: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The alert log rows one run at `as_of` appends.
 

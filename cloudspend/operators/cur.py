@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import exact_sum, money_sum, money_sum_rounded, to_money
-from .common import ts_lit
+from .common import copied_if_small, ts_lit
 
 UNBLENDED = "line_item_unblended_cost"
 START = "line_item_usage_start_date"
@@ -69,6 +69,35 @@ def by_tag(cur: DataFrame, tag: str = "user_team") -> DataFrame:
             .orderBy(F.col("total_cost").desc()))
 
 
+def tag_gaps(cur: DataFrame, teams: DataFrame, tag: str = "user_team") -> DataFrame:
+    """Cost and number of resources per account and tag value, of rows whose tag is missing or
+    is not exactly one of the known `teams`."""
+    known = copied_if_small(teams.where(F.col("team").isNotNull()).select(F.col("team").alias("tag_value")).distinct())
+    tagged = cur.select(F.col("line_item_usage_account_id").alias("account"), F.col("resource_tags")[tag].alias("tag_value"),
+                        UNBLENDED, "line_item_resource_id")
+    return (tagged.join(known, "tag_value", "left_anti").groupBy("account", "tag_value")
+            .agg(money_sum(UNBLENDED).alias("cost"), F.countDistinct("line_item_resource_id").alias("resource_count")))
+
+
+def spend_anomalies(cur: DataFrame, start: dt.date, end: dt.date, deviations: float = 2.0, min_weeks: int = 4) -> DataFrame:
+    """Each account's cost of the seven days up to `end` against its earlier weeks since `start`.
+
+    A week is anomalous if it costs more than the mean and so many standard deviations of the
+    others, and at least `min_weeks` of these have rows.
+    """
+    bounds = [dt.datetime.combine(day, dt.time(), dt.timezone.utc) for day in (start, end + dt.timedelta(days=1))]
+    week = F.floor(F.datediff(F.lit(end), usage_date()) / 7).alias("week")
+    weekly = in_range(cur, *bounds).groupBy("line_item_usage_account_id", week).agg(money_sum(UNBLENDED).alias("cost"))
+    earlier = F.when(F.col("week") > 0, F.col("cost"))
+    accounts = weekly.groupBy("line_item_usage_account_id").agg(
+        F.max(F.when(F.col("week") == 0, F.col("cost"))).alias("current_cost"), F.avg(earlier).alias("weekly_mean"),
+        F.stddev_pop(earlier).alias("weekly_stddev"), F.count(earlier).alias("num_weekly_datapoints"), F.min("week").alias("latest"))
+    limit = F.col("weekly_mean") + F.lit(deviations) * F.col("weekly_stddev")
+    unusual = (F.col("num_weekly_datapoints") >= min_weeks) & (F.col("current_cost") > F.col("threshold_value"))
+    return (accounts.where("latest = 0").drop("latest").withColumn("threshold_value", limit)
+            .withColumn("anomalous", F.coalesce(unusual, F.lit(False))))
+
+
 def month_over_month(cur: DataFrame, month: dt.date, prior: dt.date) -> DataFrame:
     """Rounded cost per product code in two months side by side, with the change.
 

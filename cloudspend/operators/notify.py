@@ -33,15 +33,32 @@ RECEIPT_SCHEMA = T.StructType([
 ])
 
 
+def recipients() -> Column:
+    """The addresses in notify_emails: its parts between commas, stripped, empty ones left out."""
+    parts = F.transform(F.split(F.coalesce(F.col("notify_emails"), F.lit("")), ","), strip)
+    return F.filter(parts, lambda part: F.length(part) > 0)
+
+
 def recipient_rows(pending: DataFrame) -> DataFrame:
     """One row per (alert, recipient) listed in its notify_emails.
 
-    The list is split on commas, each part stripped and empty parts dropped; the
-    address is kept exactly (case matters), and an address listed twice gives two rows.
+    The address is kept exactly (case matters), and one listed twice gives two rows.
+    """
+    return pending.select("*", F.explode(recipients()).alias("recipient"))
+
+
+def missed_recipients(log: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Recipients whom an alert marked as sent never reached, with the number of attempts.
+
+    One delivery is enough to mark an alert, so nobody else on its list is mailed again.
     """
-    parts = F.explode(F.split(F.coalesce(F.col("notify_emails"), F.lit("")), ",")).alias("recipient")
-    exploded = pending.select("*", parts).withColumn("recipient", strip("recipient"))
-    return exploded.where(F.length("recipient") > 0)
+    keys = ["alert_log_id", "recipient"]
+    wanted = recipient_rows(log.where("notification_sent")).select(*keys, "alert_id", "fired_at").dropDuplicates(keys)
+    success = F.coalesce(F.col("status_code").between(SUCCESS_MIN, SUCCESS_MAX), F.lit(False))
+    tried = (receipts.select("recipient", success.alias("success"), F.explode(F.array_distinct("alert_log_ids")).alias("alert_log_id"))
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("attempts"), F.max("success").alias("reached")))
+    return (wanted.join(tried, keys, "left").where(~F.coalesce("reached", F.lit(False)))
+            .select(*keys, "alert_id", "fired_at", F.coalesce("attempts", F.lit(0)).alias("attempts")))
 
 
 def _newest_first(items: Column) -> Column:

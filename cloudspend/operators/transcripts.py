@@ -7,6 +7,8 @@ explode and regroup), so a recording never leaves the task that read it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,15 +139,36 @@ def resolve_instructions(jobs: DataFrame, objects: DataFrame, prefix: str = PREF
     )
 
 
+def _expires(prefix: str = PREFIX) -> Column:
+    """Whether the bucket's deletion rule covers an object."""
+    name = F.col("name")
+    return name.startswith(prefix) & reduce(or_, [name.endswith(s) for s in MEDIA_SUFFIXES])
+
+
+def transcription_backlog(objects: DataFrame, jobs: DataFrame, days: int = EXPIRY_DAYS, prefix: str = PREFIX) -> DataFrame:
+    """Recordings in the buckets that have no transcript, why, and when they may be deleted.
+
+    Recordings are what the deletion rule covers and what was announced as a job.
+    """
+    keys = ["bucket", "name"]
+    stored = objects.groupBy(*keys).agg(F.min("created_at").alias("created_at"))
+    announced = jobs.select(*keys).distinct().withColumn("announced", F.lit(True))
+    paths = output_paths(F.col("name"), prefix)
+    recordings = stored.join(announced, keys, "left").where(_expires(prefix) | F.col("announced")).select(
+        "*", paths["transcript_path"].alias("transcript_path"), paths["error_path"].alias("error_path"))
+    transcripts = stored.select("bucket", F.col("name").alias("transcript_path"))
+    errors = stored.select("bucket", F.col("name").alias("error_path"), F.lit(True).alias("failed"))
+    waiting = recordings.join(transcripts, ["bucket", "transcript_path"], "left_anti").join(errors, ["bucket", "error_path"], "left")
+    status = F.when(F.col("failed"), F.lit("failed")).when(F.col("announced"), F.lit("announced")).otherwise(F.lit("never announced"))
+    deletable = F.when(_expires(prefix), F.col("created_at") + F.expr(f"INTERVAL {int(days) * 24} HOURS"))
+    return waiting.select(*keys, status.alias("status"), "created_at", deletable.alias("deletable_from"))
+
+
 def expired_media(objects: DataFrame, as_of: dt.datetime, days: int = EXPIRY_DAYS,
                   prefix: str = PREFIX) -> DataFrame:
     """Recordings under the prefix created at least `days` x 24 h before as_of."""
-    name = F.col("name")
-    media = F.lit(False)
-    for s in MEDIA_SUFFIXES:
-        media = media | name.endswith(s)
     cutoff = ts_lit(as_of - dt.timedelta(days=days))
-    rows = (objects.where(name.startswith(prefix) & media & (F.col("created_at") <= cutoff))
+    rows = (objects.where(_expires(prefix) & (F.col("created_at") <= cutoff))
             .groupBy("bucket", "name").agg(F.min("created_at").alias("created_at")))
     elapsed = F.unix_micros(ts_lit(as_of)) - F.unix_micros(F.col("created_at"))
     return rows.select("bucket", "name", "created_at",

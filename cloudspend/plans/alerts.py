@@ -116,6 +116,14 @@ def evaluate_alerts(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAU
                            log_table(spark, root, wh), as_of)
 
 
+def alert_drivers(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF) -> DataFrame:
+    """What drives the alerts of a run: cost per project and service category, and the window before."""
+    as_of = as_utc(as_of)
+    costs = fact(spark, root, as_of)
+    fired = oal.fired_rules(costs, source(spark, root, "alert_rules"), source(spark, root, "alert_log"), as_of).checkpoint()
+    return oal.alert_drivers(costs, fired, as_of)
+
+
 def alert_dry_run(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF, published: Warehouse | None = None) -> DataFrame:
     """Every evaluated rule with cost, baseline, threshold and decision; writes nothing."""
     as_of = as_utc(as_of)

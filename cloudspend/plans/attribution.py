@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import ai_reports as air
 from ..operators import attribution as oa
+from ..operators import chargeback as oc
 from ..operators import dimensions as od
 from ..operators.common import as_utc
 from ..session import prepare_session
-from ..sources.readers import read_audit_shards
+from ..sources.readers import read_all_audit_shards, read_audit_shards
 from . import params as P
 from .base import source
 
@@ -130,3 +131,24 @@ def sku_mapping_check(spark: SparkSession, root: str, pattern: str = P.ROLLOUT_S
 def audit_arrivals(spark: SparkSession, root: str, project: str = P.AUDIT_PROJECT,
                    publisher: str = P.AUDIT_PUBLISHER) -> DataFrame:
     return air.audit_arrivals(source(spark, root, "audit_log"), project, publisher)
+
+
+def monthly_chargeback(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly statement per cost object, checked to add up to the billed total."""
+    export, ownership = source(spark, root, "billing_export"), od.clean_ownership(source(spark, root, "project_ownership"))
+    charges = oc.monthly_chargeback(export, _names(spark, root), ownership, daily_usage(spark, root)).checkpoint()
+    oc.require_whole_bill(charges, export)
+    return charges
+
+
+def unattributed_model_cost(spark: SparkSession, root: str, shards: str) -> DataFrame:
+    """Shared projects' model cost that reached no user, by cause. `shards` is the path that the
+    names of the audit log's daily tables start with."""
+    usage = oa.daily_usage(oa.audit_predictions(read_all_audit_shards(prepare_session(spark), shards)))
+    costs = oa.user_costs(oa.summed_billing(ai_billing(spark, root)), source(spark, root, "project_ownership"), usage)
+    return oc.unattributed_cost(costs, usage)
+
+
+def unowned_model_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Model cost of projects missing from the ownership table, with their callers."""
+    return oc.unowned_spend(ai_billing(spark, root), source(spark, root, "project_ownership"), daily_usage(spark, root))

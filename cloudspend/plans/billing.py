@@ -202,3 +202,19 @@ def dashboard_slice(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAU
     """Fact rows in a date range meeting the dashboard's dimension selections."""
     rows = _report_fact(spark, root, as_of, published, start, end)
     return ob.dashboard_filter(rows, start, end, project_category=project_category, team=team, **selections)
+
+
+def redelivered_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Spend that reports count more than once because the export delivered lines again."""
+    return rep.redelivered_spend(source(spark, root, "billing_export"))
+
+
+def refresh_dimensions(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF,
+                       warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace all three dimensions; rows of each source, and of the stored table read back."""
+    wh = job_warehouse(spark, root, "refresh_dimensions", warehouse)
+    loaded = [("account_names", "billing_accounts", load_account_names(spark, root, as_of, wh)),
+              ("project_teams", "project_listing", load_project_teams(spark, root, as_of, wh)),
+              ("project_ownership", "project_ownership", replace_project_ownership(spark, root, wh))]
+    counts = [(name, source(spark, root, listing).count(), stored.count()) for name, listing, stored in loaded]
+    return spark.createDataFrame(counts, "dimension string, source_rows bigint, loaded_rows bigint")

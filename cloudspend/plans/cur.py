@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import billing as ob
 from ..operators import cur as oc
+from ..operators import dimensions as od
+from ..operators.common import as_utc
 from ..sources.readers import months_between
 from ..sources.warehouse import OwnedTable, Warehouse
 from . import params as P
@@ -89,3 +91,15 @@ def cross_cloud_summary(spark: SparkSession, root: str) -> DataFrame:
 def cur_credit_lines(spark: SparkSession, root: str) -> DataFrame:
     """Credits and refunds per month, account and product, kept apart from usage cost."""
     return oc.credit_lines(source(spark, root, "cur_report"))
+
+
+def aws_tag_gaps(spark: SparkSession, root: str, tag: str = P.CUR_TEAM_TAG) -> DataFrame:
+    """Spend whose team tag is missing or names no known team, to be mended before chargeback."""
+    teams = od.project_teams(source(spark, root, "project_listing"), P.DEFAULT_AS_OF)
+    return oc.tag_gaps(source(spark, root, "cur_report"), teams, tag)
+
+
+def aws_spend_anomalies(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT_AS_OF, days: int = 61) -> DataFrame:
+    """Each account's last full week of spend against the weeks before, over `days` days in all."""
+    end = as_utc(as_of).date() - dt.timedelta(days=1)
+    return oc.spend_anomalies(source(spark, root, "cur_report"), end - dt.timedelta(days=days - 1), end)

@@ -76,6 +76,11 @@ def expired_media(spark: SparkSession, root: str, as_of: dt.datetime = P.DEFAULT
     return ot.expired_media(source(spark, root, "bucket_objects"), as_of)
 
 
+def transcription_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Recordings in the buckets that still have no transcript."""
+    return ot.transcription_backlog(source(spark, root, "bucket_objects"), media_jobs(spark, root))
+
+
 def remembered_calls(rows: DataFrame, inputs: list[str], call: Callable[[DataFrame], DataFrame], error: str,
                      folder: str) -> DataFrame:
     """Add to `rows` what a model makes of their `inputs`, and keep it in `folder`.

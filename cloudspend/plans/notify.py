@@ -7,13 +7,15 @@ to the owned receipt table before the sent flags change.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import alert_log as ol
 from ..operators import notify as on
 from ..sources.warehouse import Warehouse
-from .alerts import log_table, set_sent
+from .alerts import evaluate_alerts, log_table, rules_table, set_sent
 from .base import job_warehouse, source
 
 
@@ -59,3 +61,25 @@ def notify_alerts(spark: SparkSession, root: str, send: on.MailFunction,
     summary = summary.checkpoint()
     set_sent(table, ol.delivered(receipts), True)
     return summary
+
+
+def missed_recipients(spark: SparkSession, root: str) -> DataFrame:
+    """Recipients who never got an alert that is marked as sent."""
+    return on.missed_recipients(source(spark, root, "alert_log"), source(spark, root, "delivery_receipts"))
+
+
+def alert_cycle(spark: SparkSession, root: str, as_of: dt.datetime, rules: DataFrame, send: on.MailFunction,
+                warehouse: Warehouse | None = None) -> DataFrame:
+    """Store changed `rules`, evaluate them, log the firings and mail all that is unsent.
+
+    Returns this run's firings as they then stand in the log. A second run at the same instant
+    logs and mails nothing again.
+    """
+    wh = job_warehouse(spark, root, "alert_cycle", warehouse)
+    rules_table(spark, root, wh).replace(rules.checkpoint())
+    fired = evaluate_alerts(spark, root, as_of, wh).select("alert_log_id")
+    notify_alerts(spark, root, send, wh)
+    rows = log_table(spark, root, wh).read().join(fired, "alert_log_id", "left_semi")
+    recipients = F.array_distinct(on.recipients())
+    return rows.select("alert_id", "alert_type", "rolling_7d_cost", "threshold_value",
+                       F.size(recipients).cast("long").alias("recipient_count"), "notification_sent")

@@ -62,6 +62,11 @@ def read_audit_shards(spark: SparkSession, prefix: str, start: dt.date, end: dt.
     return spark.read.schema(schemas.AUDIT_LOG).parquet(*shards) if shards else spark.createDataFrame([], schemas.AUDIT_LOG)
 
 
+def read_all_audit_shards(spark: SparkSession, prefix: str) -> DataFrame:
+    """Audit entries of every day from an audit log kept as one table a day."""
+    return spark.read.schema(schemas.AUDIT_LOG).parquet(f"{prefix}*")
+
+
 def months_between(start: dt.datetime, end: dt.datetime) -> list[str]:
     """'yyyy-MM' labels of the months a half-open [start, end) range touches."""
     if end <= start:

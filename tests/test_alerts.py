@@ -175,3 +175,23 @@ def test_spend_outside_all_rules(spark):
     found = {tuple(r) for r in oal.uncovered_spend(daily.withColumn("cost", F.col("cost").cast("decimal(38,18)")), rules).collect()}
     assert found == {("A", "Non-Terra", "Compute", 38.0), ("A", "Non-Terra", "Storage", 16.0)}
     assert oal.uncovered_spend(daily, rules.where("false")).groupBy().sum("net_cost").first()[0] == 63
+
+
+def test_drivers_add_up_to_the_cost_of_each_firing(spark, sf, warehouse):
+    drivers = alerts.alert_drivers(spark, sf).groupBy("alert_id").agg(F.sum("current_cost").alias("cost")).collect()
+    fired = alerts.evaluate_alerts(spark, sf, warehouse=warehouse).select("alert_id", F.col("rolling_7d_cost").alias("cost")).collect()
+    assert fired
+    assert_rows_equal(drivers, fired)
+
+
+def test_drivers_compare_two_windows(spark):
+    """Made-up costs around the borders of two three-day windows that end on 31 December."""
+    from cloudspend.operators import alerts as oal
+    from cloudspend.schemas import ALERT_RULES
+    rule = {"alert_id": "r", "enabled": True, "scope_team": "t", "rolling_window_days": 3, "alert_type": "fixed"}
+    rules = spark.createDataFrame([tuple(rule.get(c) for c in ALERT_RULES.fieldNames())], ALERT_RULES)
+    row = lambda day, project, cost, team="t": {"usage_date": dt.date(2026, 12, day), "project_id": project, "service_category": "Compute", "team": team, "net_cost": cost}
+    rows = [row(31, "p", 1.0), row(29, "p", 2.0), row(28, "p", 4.0), row(26, "p", 8.0), row(25, "p", 16.0), row(26, None, 32.0), row(30, "q", 64.0, "u")]
+    costs = spark.createDataFrame([tuple(r.get(c) for c in BILLING_FACT.fieldNames()) for r in rows], BILLING_FACT)
+    found = oal.alert_drivers(costs, oal.active_rules(rules), dt.datetime(2027, 1, 1, 9, 30, tzinfo=UTC)).collect()
+    assert {tuple(r) for r in found} == {("r", "p", "Compute", 3.0, 12.0, -9.0), ("r", None, "Compute", 0.0, 32.0, -32.0)}

@@ -12,6 +12,7 @@ UNORDERED = [
     "replace_project_ownership", "billing_profile", "export_profile", "team_label_coverage",
     "cost_scorecards", "daily_cost_by_service", "daily_cost_by_project_category", "cost_by_account",
     "cost_by_workspace_namespace", "cost_by_project_display", "dashboard_slice", "ownership_list",
+    "redelivered_spend",
 ]
 ORDERED = ["team_mapping_list", "top_projects"]
 
@@ -77,3 +78,13 @@ def test_ownership_conflicts_are_kept_for_review(spark, odd, duck_odd, tmp_path)
         "GROUP BY project_id HAVING count(*) > 1").fetchall()}
     assert conflicts == expected
     assert not conflicts & {r.project_id for r in kept.collect()}
+
+
+def test_refreshed_dimensions_are_counted(spark, odd, tmp_path):
+    from cloudspend.sources.warehouse import Warehouse
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    first, second = ({r.dimension: r[1:] for r in billing.refresh_dimensions(spark, odd, warehouse=wh).collect()} for _ in "12")
+    kept = billing.replace_project_ownership(spark, odd).count()
+    assert first == second
+    assert first["project_ownership"] == (billing.source(spark, odd, "project_ownership").count(), kept)
+    assert first["project_teams"][1] == billing.team_mapping_list(spark, odd).count()

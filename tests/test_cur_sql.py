@@ -11,7 +11,7 @@ from cloudspend.sources.warehouse import Warehouse
 
 from conftest import assert_matches_sql
 
-UNORDERED = ["cur_range_scan", "cur_by_tag", "cross_cloud_summary"]
+UNORDERED = ["cur_range_scan", "cur_by_tag", "cross_cloud_summary", "aws_tag_gaps", "aws_spend_anomalies"]
 ORDERED = ["cur_daily_by_service", "cur_by_account", "cur_month_over_month"]
 
 

@@ -112,3 +112,14 @@ def test_clock_does_not_wrap(spark):
     from pyspark.sql import functions as F
     got = spark.createDataFrame([(90061.9,), (0.0,)], "t double").select(ot._clock(F.col("t")).alias("c")).collect()
     assert [r.c for r in got] == ["[25:01:01] ", "[00:00:00] "]
+
+
+def test_backlog_of_recordings(spark):
+    t = dt.datetime(2026, 12, 1)
+    names = ["a/x.mp3", "a/x.wav", "a/x.txt", "b.mp3", "b.error.txt", "c.mov", "d.mov", "e.mp3", "e.mp3", "notes.md"]
+    objects = [("b", f"speech-to-text/{n}", t, None) for n in names] + [("b2", "speech-to-text/a/x.mp3", t, None), ("b", "other/z.mp3", t, None)]
+    jobs = spark.createDataFrame([("b", f"speech-to-text/{n}") for n in ("c.mov", "c.mov", "b.mp3", "gone.mp3")], "bucket string, name string")
+    later = t + dt.timedelta(days=7)
+    got = ot.transcription_backlog(spark.createDataFrame(objects, BUCKET_OBJECTS), jobs).collect()
+    assert sorted((r.bucket, r.name[15:], r.status, r.deletable_from) for r in got) == [
+        ("b", "b.mp3", "failed", later), ("b", "c.mov", "announced", None), ("b", "e.mp3", "never announced", later), ("b2", "a/x.mp3", "never announced", later)]

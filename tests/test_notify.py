@@ -108,3 +108,23 @@ def test_summary_counts(spark):
         on.RECEIPT_SCHEMA)
     row = on.delivery_summary(log_rows(spark), receipts).collect()[0]
     assert_rows_equal([row], [("partial", 5, 1, 2, 2)])
+
+
+def test_missed_recipients(spark, sf, duck):
+    log = log_rows(spark).withColumn("notification_sent", F.col("alert_log_id") != "id-1")
+    receipts = spark.createDataFrame([("a@x.org", ["id-2", "id-2"], 500, None), ("a@x.org", ["id-2", "id-1"], None, "timeout"),
+                                      ("A@x.org", ["id-2"], 202, None), ("b@x.org", [], 200, None), ("a@x.org", ["id-5"], 200, None)], on.RECEIPT_SCHEMA)
+    got = {(r.alert_log_id, r.recipient, r.attempts) for r in on.missed_recipients(log, receipts).collect()}
+    assert got == {("id-2", "a@x.org", 2), ("id-6", "b@x.org", 0)}
+    assert_matches_sql(notify.missed_recipients(spark, sf), duck, sql_text("missed_recipients"))
+
+
+def test_alert_cycle_runs_once_for_an_instant(spark, sf, tmp_path):
+    wh, as_of = Warehouse(spark, str(tmp_path / "wh")), dt.datetime(2027, 1, 1, 9, 30, tzinfo=dt.timezone.utc)
+    rules = notify.source(spark, sf, "alert_rules").where("alert_type <> 'percent'")
+    first = notify.alert_cycle(spark, sf, as_of, rules, lambda *mail: 202, wh).collect()
+    logged = notify.log_table(spark, sf, wh).read().count()
+    assert first and all(r.notification_sent == (r.recipient_count > 0) for r in first)
+    again = notify.alert_cycle(spark, sf, as_of, rules, lambda *mail: pytest.fail("mailed twice"), wh).collect()
+    assert_rows_equal(again, first)
+    assert notify.log_table(spark, sf, wh).read().count() == logged
