@@ -20,15 +20,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloudspend.llm.repeats import GROUP_BYTES, groups_for, mix, sliding_min
+from cloudspend.llm.repeats import groups_for, mix, sliding_min
 
 GRAM, WINDOW = 12, 32
+#: Text of one range of ids. Tasks read it as a stream; the plan holds one id for each range.
+RANGE_BYTES = 64 << 20
 
 
-def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> np.ndarray:
-    """Kept hashes in the high halves, their positions in the low ones, by position."""
+def winnow(text: str, gram: int = GRAM, window: int = WINDOW, section: int = 1 << 19) -> np.ndarray:
+    """Kept hashes in the high halves, their positions in the low ones, by position.
+
+    Long texts are worked through in sections of so many windows.
+    """
     if len(text) < gram:
         return np.array([zlib.crc32(text.encode()) << 32] if text else [], np.uint64)
+    window = min(window, len(text) - gram + 1)
+    length = gram + window - 1
+    least = np.concatenate([_least_hashes(text[at:at + section + length - 1], at, gram, window)
+                            for at in range(0, len(text) - length + 1, section)])
+    least = least[np.append(True, least[1:] != least[:-1])]
+    low = np.uint64(0xFFFFFFFF)
+    return (least & ~low) | (low - (least & low))
+
+
+def _least_hashes(text: str, at: int, gram: int, window: int) -> np.ndarray:
+    """The smallest hash of each window, once for neighbouring windows that share it; low halves
+    count positions down. ``at`` is the place of ``text`` in the whole text."""
     x, done = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1), 1
     while done < gram:
         step = min(done, gram - done)
@@ -36,10 +53,9 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> np.ndarray:
         done += step
     low = np.uint64(0xFFFFFFFF)
     # Positions count down, so the least of equal hashes is the rightmost.
-    x = (mix(x) & ~low) | (low - np.arange(len(x), dtype=np.uint64))
-    least = sliding_min(x, min(window, len(x)))
-    least = least[np.append(True, least[1:] != least[:-1])]
-    return (least & ~low) | (low - (least & low))
+    x = (mix(x) & ~low) | (low - np.arange(at, at + len(x), dtype=np.uint64))
+    least = sliding_min(x, window)
+    return least[np.append(True, least[1:] != least[:-1])]
 
 
 def to_string(marks: np.ndarray) -> str:
@@ -84,7 +100,7 @@ def _range_of(value: Column, bounds: list[int]) -> Column:
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) < value, at + step).otherwise(at))
 
 
-def in_descending_ranges(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def in_descending_ranges(docs: DataFrame, group_bytes: int = RANGE_BYTES) -> DataFrame:
     """``part, follows, doc_id, text`` with whole ranges of ids in each partition, largest
     id first. The document that comes next after a range stands at its end, marked
     ``follows``; after the smallest id of all comes the largest."""

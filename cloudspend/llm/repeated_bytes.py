@@ -16,15 +16,17 @@ before the anchors as well.
    these few by what stands before the anchor shows which whole strings are equal.
 
 Of equal anchors with equal surroundings in a block, all are settled at once and one
-travels, so passages with very many copies don't gather in one task.
+travels, as a rule only from the first such block of a task. So passages with very many
+copies don't gather in one task. Long texts are worked through in overlapping parts.
 
-Null and empty texts have no bytes to remove. Documents are told apart by doc_id; other
-columns are ignored.
+Null and empty texts have no bytes to remove. Documents are told apart by doc_id; those
+without one are left as they are and not compared. Other columns are ignored.
 """
 
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -32,15 +34,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloudspend.llm.repeats import blocks, groups_for, mix, sliding_min, union_of, with_runs
+from cloudspend.llm.repeats import blocks, groups_for, merged_runs, mix, sliding_min, union_of, with_runs
 
 #: Bytes whose hash makes an anchor.
 GRAM = 16
+#: Longer texts are cut into parts of this many bytes, which overlap.
+PART_BYTES = 1 << 20
+#: Anchors found more than once that a task remembers, so as not to send them again.
+REMEMBERED = 1 << 15
 
 
 class Anchor(NamedTuple):
@@ -59,12 +64,28 @@ def _gram_hashes(text: np.ndarray) -> np.ndarray:
     return mix(x)
 
 
-def find_anchors(texts: list[bytes], doc_ids: list[int], width: int) -> tuple[list[Anchor], np.ndarray]:
-    """Anchors of all texts with the strings assigned to each, and their hashes."""
-    sizes = np.array([len(t) for t in texts], np.int64)
-    whole = b"".join(texts)
+class Part(NamedTuple):
+    doc_id: int
+    offset: int  # its place in the document
+    text: bytes
+
+
+def parts_of(doc_id: int, text: bytes, width: int, size: int = PART_BYTES) -> Iterator[Part]:
+    """Parts of a text; each string of ``width`` bytes lies in exactly one.
+
+    If strings of one anchor fall into two parts, both parts have the anchor. What these two
+    share is one byte too short for a string, so they are never taken for a repetition.
+    """
+    for at in range(0, max(1, len(text) - width + 1), size):
+        yield Part(doc_id, at, text[at:at + size + width - 1])
+
+
+def find_anchors(parts: list[Part], width: int) -> Iterator[tuple[Anchor, int]]:
+    """Anchors of all parts with the strings assigned to each, and their hashes."""
+    sizes = np.array([len(p.text) for p in parts], np.int64)
+    whole = b"".join([p.text for p in parts])
     if len(whole) < width:
-        return [], np.zeros(0, np.uint64)
+        return
     hashes = _gram_hashes(np.frombuffer(whole, np.uint8))
     places = np.arange(len(hashes), dtype=np.uint64)
     # The high half decides; of equal ones the leftmost place is least.
@@ -81,9 +102,11 @@ def find_anchors(texts: list[bytes], doc_ids: list[int], width: int) -> tuple[li
     last = np.flatnonzero(inside[1:-1] & ~(inside[2:] & np.append(same, False)))
     at = at[first].astype(np.int64)
     owner = np.searchsorted(ends, first, side="right")
-    text_start, ids = (ends - sizes)[owner], np.asarray(doc_ids, np.int64)[owner]
-    columns = (x.tolist() for x in (at, first, last + width, ids, at - text_start))
-    return [Anchor(whole[a:end], whole[begin:a][::-1], i, p) for a, begin, end, i, p in zip(*columns)], hashes[at]
+    starts, ids = np.array([p.offset for p in parts], np.int64) - (ends - sizes), np.array([p.doc_id for p in parts], np.int64)
+    columns = at, first, last + width, ids[owner], at + starts[owner], hashes[at]
+    for i in range(0, len(at), 1 << 16):
+        for a, begin, end, doc_id, place, gram in zip(*(c[i:i + (1 << 16)].tolist() for c in columns)):
+            yield Anchor(whole[a:end], whole[begin:a][::-1], doc_id, place), gram
 
 
 def shared(a: bytes, b: bytes, known: int = 0) -> int:
@@ -182,24 +205,39 @@ def _settle_class(prefix: int, members: list[Anchor], width: int) -> Iterator[tu
 SHUFFLED = "bucket int, doc_id binary, at binary, lengths binary, rests binary, befores binary"
 
 
-def _pack(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
-    """The strings that a block repeats as a whole (without suffixes), and its front-coded runs."""
-    texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
-    anchors, hashes = find_anchors(texts, batch.column(0).to_pylist(), width)
-    first: dict[tuple[bytes, bytes], int] = {}
-    settled: set[int] = set()
-    for i, anchor in enumerate(anchors):
-        j = first.setdefault((anchor.suffix, anchor.before), i)
-        if i != j:
-            settled |= {i, j}
+def _pack(parts: list[Part], width: int, buckets: int, known: set[tuple[bytes, bytes]]) -> pa.RecordBatch:
+    """The strings that a block repeats as a whole (without suffixes), and its front-coded runs.
+
+    ``known`` holds repeated anchors that the task has sent; they are settled, not sent again.
+    """
+    first: dict[tuple[bytes, bytes], tuple[Anchor, int]] = {}
+    repeated: set[tuple[bytes, bytes]] = set()
+    whole = array("q")  # doc_id, start and end, one after another
+
+    def settle(anchor: Anchor) -> None:
+        whole.extend((anchor.doc_id, anchor.at - len(anchor.before), anchor.at + len(anchor.suffix)))
+
+    for anchor, gram in find_anchors(parts, width):
+        key = anchor.suffix, anchor.before
+        if key in known:
+            settle(anchor)
+        elif key not in first:
+            first[key] = anchor, gram
+        else:
+            settle(anchor)
+            if key not in repeated:
+                repeated.add(key)
+                settle(first[key][0])
+    for key in repeated:
+        if len(known) == REMEMBERED:
+            break
+        known.add(key)
     runs: dict[int, list[Anchor]] = defaultdict(list)
-    for i, bucket in zip(first.values(), (hashes[[*first.values()]] % np.uint64(buckets)).tolist() if first else ()):
-        runs[bucket].append(anchors[i])
+    for anchor, gram in first.values():
+        runs[gram % buckets].append(anchor)
 
     numbers = lambda values, kind: np.array(values, kind).tobytes()
-    whole = [anchors[i] for i in sorted(settled)]
-    rows = [(batch.column(0)[0].as_py() % buckets, numbers([a.doc_id for a in whole], "i8"), numbers([a.at - len(a.before) for a in whole], "i8"),
-             numbers([a.at + len(a.suffix) for a in whole], "i8"), None, None)]
+    rows = [(parts[0].doc_id % buckets, *(c.tobytes() for c in merged_runs(*np.array(whole, np.int64).reshape(-1, 3).T)), None, None)]
     compress = zstandard.ZstdCompressor(level=3).compress
     for bucket, run in runs.items():
         run.sort()
@@ -235,20 +273,23 @@ def _settle(table: pa.Table, width: int) -> pa.Table:
     for r in rows:
         if r["rests"] is None:
             columns.append(np.stack([np.frombuffer(r[c], "i8") for c in ("doc_id", "at", "lengths")], axis=1))
-    return pa.table([*map(pa.array, np.concatenate(columns).T)], names=["doc_id", "start", "end"])
+    return pa.table([*map(pa.array, merged_runs(*np.concatenate(columns).T))], names=["doc_id", "start", "end"])
 
 
 def repeated_runs(docs: DataFrame, width: int = 200, buckets: int | None = None) -> DataFrame:
     """``doc_id, start, end``: runs of bytes to remove. Runs of one document may overlap."""
     if width < 2 * GRAM:
         raise ValueError(f"width must be at least {2 * GRAM}")
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     buckets = buckets or groups_for(docs, "text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: set[tuple[bytes, bytes]] = set()
         for batch in batches:
-            for a, b in blocks(pc.binary_length(batch.column(1)).fill_null(0).to_pylist()) if batch.num_rows else ():
-                yield _pack(batch.slice(a, b - a), width, buckets)
+            texts = zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()))
+            parts = [part for doc_id, text in texts for part in parts_of(doc_id, text.as_py() or b"", width)]
+            for a, b in blocks([len(p.text) for p in parts]) if parts else ():
+                yield _pack(parts[a:b], width, buckets, known)
 
     def settle(table: pa.Table) -> pa.Table:
         return _settle(table, width)

@@ -59,6 +59,20 @@ def covered_runs(owner: np.ndarray, start: np.ndarray, width: int) -> tuple[np.n
     return owner[first], start[first], start[last] + width
 
 
+def merged_runs(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join runs of an owner that overlap or touch."""
+    if not len(owner):
+        return owner, start, end
+    order = np.lexsort((start, owner))
+    owner, start, end = owner[order], start[order], end[order]
+    # Each owner has its own stretch of one line, so a running maximum never crosses owners.
+    stretch = np.append(0, np.cumsum(owner[1:] != owner[:-1])) * (int(end.max()) + 2)
+    reach = np.maximum.accumulate(end + stretch)
+    first = np.flatnonzero(np.append(True, (start + stretch)[1:] > reach[:-1]))
+    last = np.append(first[1:], len(start)) - 1
+    return owner[first], start[first], (reach - stretch)[last]
+
+
 def with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """``doc_id, text, runs``: each document with its (start, end) runs, null where it has none.
 

@@ -30,6 +30,14 @@ def test_each_window_keeps_its_rightmost_minimum():
     assert fingerprints.from_string(fingerprints.to_string(got)).tolist() == got.tolist()
 
 
+def test_sections_of_a_long_text_change_nothing():
+    rng = random.Random(3)
+    for n in (12, 13, 43, 44, 700):
+        text = text_of(rng, n)
+        for section in (1, 2, 31, 100):
+            assert fingerprints.winnow(text, section=section).tolist() == fingerprints.winnow(text).tolist()
+
+
 @pytest.mark.parametrize("n", [1, 2, 60])
 def test_edits_use_the_next_document(spark, n):
     rng = random.Random(n)
@@ -46,6 +54,7 @@ def test_edits_use_the_next_document(spark, n):
         assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert rows[i].fingerprint == fingerprints.to_string(fingerprints.winnow(text))
         assert rows[i].edited_fingerprint == fingerprints.to_string(fingerprints.winnow(edited))
+        assert rows[i].near_edited == fingerprints.likeness(fingerprints.winnow(text), fingerprints.winnow(edited))
         assert rows[i].near_next == fingerprints.likeness(fingerprints.winnow(text), fingerprints.winnow(after))
 
 

@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter
 
-from cloudspend.llm import repeated_bytes, repeated_windows
+import numpy as np
+import pyarrow as pa
+
+from cloudspend.llm import repeated_bytes, repeated_windows, repeats
 
 
 def made_up_documents(seed, n=120):
@@ -113,3 +116,38 @@ def test_merge_sorts_and_knows_shared_prefixes():
 
 def test_bytes_of_no_documents(spark):
     assert repeated_bytes.remove_repeated_bytes(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_bytes_of_cut_texts_equal_brute_force():
+    rows = made_up_documents(8) + [("ab" * 700, "other", -1, 7), (None, "other", -2, 7)]
+    texts = {i: (t or "").encode() for t, _, i, _ in rows}
+    for size in (1, 37, 500):
+        parts = [p for i, t in texts.items() for p in repeated_bytes.parts_of(i, t, 64, size)]
+        for step in (len(parts), 11):
+            known, packed = set(), []
+            for a in range(0, len(parts), step):
+                packed += repeated_bytes._pack(parts[a:a + step], 64, 1, known).to_pylist()
+            found = repeated_bytes._settle(pa.Table.from_pylist(packed), 64).to_pylist()
+            gone = {i: set() for i in texts}
+            for r in found:
+                gone[r["doc_id"]] |= {*range(r["start"], r["end"])}
+            want = without_repeated_strings(rows, 64)
+            assert {i: len(g) for i, g in gone.items()} == {i: w[1] for i, w in want.items()}
+
+
+def test_bytes_of_long_texts(spark):
+    rng = random.Random(10)
+    long = rng.randbytes(6_000_000).hex()
+    rows = [(long, "other", 1, 7), ("lead" + long[3_000_000:9_000_000], "other", 2, 7), ("-" * 3_000_000, "other", 3, 7), (long, "other", None, 7)]
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in repeated_bytes.remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: (12_000_000, 6_000_000, 1), 2: (6_000_004, 6_000_000, 1), 3: (3_000_000, 3_000_000, 1), None: (12_000_000, 0, 0)}
+
+
+def test_merged_runs():
+    rng = np.random.default_rng(1)
+    owner, start = rng.integers(-3, 3, 200), rng.integers(0, 2000, 200)
+    end = start + rng.integers(1, 30, 200)
+    covered = {(o, i) for o, a, b in zip(owner, start, end) for i in range(a, b)}
+    merged = [*zip(*repeats.merged_runs(owner, start, end))]
+    assert sorted(covered) == [(o, i) for o, a, b in merged for i in range(a, b)]
+    assert all(p[0] != q[0] or p[2] < q[1] for p, q in zip(merged, merged[1:]))
