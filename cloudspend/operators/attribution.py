@@ -7,7 +7,8 @@ that day, in proportion to their request counts from the audit log.
 Plan shape: the audit log is aggregated to daily request counts first (it is far
 larger than its aggregate). The callers of a project, date and family become one row,
 which billing joins once. A busy project's lines are spread over several tasks, each with
-a copy of these few rows.
+a copy of its callers. The callers grow with the log, so they are shuffled and never gathered
+on the driver for a broadcast, however small the log's compressed files are.
 """
 
 from __future__ import annotations
@@ -129,16 +130,16 @@ def user_costs(ai: DataFrame, ownership: DataFrame, usage: DataFrame) -> DataFra
     billed = billed.where(single | shared)
 
     # The callers of a key are one row with an array, so the join itself adds no rows. A busy
-    # project's lines are spread over SALTS tasks, each with a copy of these few rows.
+    # project's lines are spread over SALTS tasks, each with a copy of its callers.
     keys = ["project_id", "usage_date", "model_family"]
-    calls = (usage.where(F.col("project_id").isNotNull() & F.col("model_family").isNotNull()).groupBy(*keys)
+    calls = (only_shared_projects(usage, ownership).where(F.col("model_family").isNotNull()).groupBy(*keys)
              .agg(F.collect_list(F.struct(F.col("user_email").alias("caller"), "request_count")).alias("callers"),
                   F.sum("request_count").alias("total_requests"))
              .select(*[F.col(k).alias(f"call_{k}") for k in keys], "callers", "total_requests",
                      F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("call_salt")))
     billed = billed.withColumn("salt", F.pmod(F.xxhash64("billing_account_id", "sku_description", "net_cost", "usage_amount"), F.lit(SALTS)).cast("int"))
     on = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"call_{k}") for k in [*keys, "salt"]]) & shared
-    rows = billed.join(calls, on, "left").select("*", F.explode_outer("callers").alias("call")).select("*", "call.*")
+    rows = billed.join(calls.hint("merge"), on, "left").select("*", F.explode_outer("callers").alias("call")).select("*", "call.*")
 
     split = shared & F.col("total_requests").isNotNull() & (F.col("total_requests") > 0)
     share = F.try_divide(F.col("request_count"), F.col("total_requests"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cloudspend.functions import models
 from cloudspend.operators import attribution as oa
+from cloudspend.plans import attribution
 from cloudspend.schemas import AI_BILLING, DAILY_USAGE
 
 DAY = dt.date(2026, 12, 1)
@@ -55,3 +56,23 @@ def test_sku_and_model_names(spark):
     names = {"p/models/gemini-2.5-pro@001": "gemini-2.5-pro", "p/models/other-1": "other-1", "p/endpoints/1": "unknown"}
     df = spark.createDataFrame([(n,) for n in names], "n string").withColumn("m", models.model_name("n"))
     assert {r.n: r.f for r in df.select("n", models.audit_model_family(F.col("m")).alias("f")).collect()} == names
+
+
+def copied_rows(df, column):
+    """Whether a broadcast of the query's plan holds the column."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return any("BroadcastHashJoin" in line and column in line for line in plan.splitlines())
+
+
+QUERIES = ["user_costs"]
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_callers_are_not_gathered_on_the_driver(spark, sf, query):
+    """A log's files may be small enough for a broadcast, and its callers far larger."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    try:
+        assert not copied_rows(getattr(attribution, query)(spark, sf), "call_project_id")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
