@@ -101,7 +101,7 @@ def inference_billing(ai: DataFrame) -> DataFrame:
     return _with_sku_family(ai.where(fm.is_inference_sku("sku_description")))
 
 
-#: Tasks that share one project's lines of a day and model family.
+#: Tasks that share one project's single lines of a day and model family.
 SALTS = 16
 
 
@@ -113,13 +113,16 @@ def _owners(ownership: DataFrame) -> DataFrame:
 def summed_billing(ai: DataFrame) -> DataFrame:
     """AI billing summed per day, project, account and SKU: all that reports of attributed
     cost tell apart. They split these few rows among callers instead of every line."""
-    kept = [c for c in USER_COSTS.fieldNames() if c in ai.columns and c not in ("net_cost", "usage_amount")]
+    kept = [c for c in USER_COSTS.fieldNames() if c in ai.columns and c not in ("cost", "usage_amount")]
     return ai.groupBy(*kept).agg(*[exact_sum(c).cast("double").alias(c) for c in ("net_cost", "usage_amount")])
 
 
-def user_costs(ai: DataFrame, ownership: DataFrame, usage: DataFrame) -> DataFrame:
+def user_costs(ai: DataFrame, ownership: DataFrame, usage: DataFrame, tasks: int = SALTS) -> DataFrame:
     """Attributed cost: one row per line item and owner or per line item and caller.
 
+    `tasks` share the lines of one project, day and model family; summed billing has so few
+    that one is enough.
+
     One pass over the billing: every line item joins its owner rows, and only rows of
     shared projects find partners in the daily calls (a left join whose condition
     includes the project type), so single-user and shared attribution share one scan.
@@ -130,14 +133,14 @@ def user_costs(ai: DataFrame, ownership: DataFrame, usage: DataFrame) -> DataFra
     billed = billed.where(single | shared)
 
     # The callers of a key are one row with an array, so the join itself adds no rows. A busy
-    # project's lines are spread over SALTS tasks, each with a copy of its callers.
+    # project's lines are spread over several tasks, each with a copy of its callers.
     keys = ["project_id", "usage_date", "model_family"]
     calls = (only_shared_projects(usage, ownership).where(F.col("model_family").isNotNull()).groupBy(*keys)
              .agg(F.collect_list(F.struct(F.col("user_email").alias("caller"), "request_count")).alias("callers"),
                   F.sum("request_count").alias("total_requests"))
              .select(*[F.col(k).alias(f"call_{k}") for k in keys], "callers", "total_requests",
-                     F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("call_salt")))
-    billed = billed.withColumn("salt", F.pmod(F.xxhash64("billing_account_id", "sku_description", "net_cost", "usage_amount"), F.lit(SALTS)).cast("int"))
+                     F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("call_salt")))
+    billed = billed.withColumn("salt", F.pmod(F.xxhash64("billing_account_id", "sku_description", "net_cost", "usage_amount"), F.lit(tasks)).cast("int"))
     on = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"call_{k}") for k in [*keys, "salt"]]) & shared
     rows = billed.join(calls.hint("merge"), on, "left").select("*", F.explode_outer("callers").alias("call")).select("*", "call.*")
 

@@ -58,7 +58,7 @@ def user_costs(spark: SparkSession, root: str) -> DataFrame:
 def _summed_costs(spark: SparkSession, root: str) -> DataFrame:
     """Attributed cost for reports that add it up anyway: summed before it is split."""
     return oa.user_costs(oa.summed_billing(ai_billing(spark, root)), source(spark, root, "project_ownership"),
-                         daily_usage(spark, root))
+                         daily_usage(spark, root), tasks=1)
 
 
 def reconcile_attribution(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +145,7 @@ def unattributed_model_cost(spark: SparkSession, root: str, shards: str) -> Data
     """Shared projects' model cost that reached no user, by cause. `shards` is the path that the
     names of the audit log's daily tables start with."""
     usage = oa.daily_usage(oa.audit_predictions(read_all_audit_shards(prepare_session(spark), shards)))
-    costs = oa.user_costs(oa.summed_billing(ai_billing(spark, root)), source(spark, root, "project_ownership"), usage)
+    costs = oa.user_costs(oa.summed_billing(ai_billing(spark, root)), source(spark, root, "project_ownership"), usage, tasks=1)
     return oc.unattributed_cost(costs, usage)
 
 

@@ -38,6 +38,12 @@ def test_shared_cost_follows_requests(spark, summed):
                    ("unattributed", 100.0, 1.0, "unattributed"), ("o@x", 7.0, 2.0, "direct")}
 
 
+def test_lines_are_summed_whatever_they_cost(spark):
+    lines = [("shared", "Gemini 2.5 Pro", 100.0, 40.0), ("shared", "Gemini 2.5 Pro", 7.0, 2.0), ("shared", "Gemini 2.5 Flash", 1.0, 1.0)]
+    got = {(r.sku_description, r.net_cost, r.usage_amount) for r in oa.summed_billing(billed(spark, *lines)).collect()}
+    assert got == {("Gemini 2.5 Pro", 107.0, 42.0), ("Gemini 2.5 Flash", 1.0, 1.0)}
+
+
 def test_unknown_callers_and_other_skus(spark):
     lines = [("shared", "Gemini 2.5 Pro", 100.0, 2.0), ("shared", "Gemini 2.5 Pro Training", 20.0, 1.0)]
     calls = [("shared", "a@x", "gemini-2.5-pro", 1), ("shared", None, "gemini-2.5-pro", 1)]
@@ -64,7 +70,7 @@ def copied_rows(df, column):
     return any("BroadcastHashJoin" in line and column in line for line in plan.splitlines())
 
 
-QUERIES = ["user_costs"]
+QUERIES = ["user_costs", "ai_cost_by_user"]
 
 
 @pytest.mark.parametrize("query", QUERIES)
