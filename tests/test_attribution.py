@@ -70,7 +70,7 @@ def copied_rows(df, column):
     return any("BroadcastHashJoin" in line and column in line for line in plan.splitlines())
 
 
-QUERIES = ["user_costs", "ai_cost_by_user", "ai_daily_trend", "ai_user_details", "model_user_costs", "shared_project_costs"]
+QUERIES = ["user_costs", "ai_cost_by_user", "ai_daily_trend", "ai_user_details", "model_user_costs", "shared_project_costs", "user_cost_summary"]
 
 
 @pytest.mark.parametrize("query", QUERIES)
