@@ -40,7 +40,7 @@ def monthly_chargeback(raw: DataFrame, names: DataFrame, ownership: DataFrame, u
     so that no line is charged twice.
     """
     names = names.groupBy("billing_account_id").agg(F.min("display_name").alias("display_name"))
-    users = oa.user_costs(oa.summed_billing(oa.ai_billing(raw, names)), ownership, usage)
+    users = oa.user_costs(oa.summed_billing(oa.ai_billing(raw, names)), ownership, usage, tasks=1)
     # Summed per account and month first: the names then join a few rows instead of every line.
     month = F.trunc("usage_date", "month").alias("month")
     projects = project_lines(raw, ownership).groupBy("billing_account_id", "project_id", month).agg(exact_sum("cost").alias("cost"))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from conftest import copied_rows
 from pyspark.sql import functions as F
 
 from cloudspend.functions import models
@@ -64,12 +65,6 @@ def test_sku_and_model_names(spark):
     assert {r.n: r.f for r in df.select("n", models.audit_model_family(F.col("m")).alias("f")).collect()} == names
 
 
-def copied_rows(df, column):
-    """Whether a broadcast of the query's plan holds the column."""
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    return any("BroadcastHashJoin" in line and column in line for line in plan.splitlines())
-
-
 QUERIES = ["user_costs", "ai_cost_by_user", "ai_daily_trend", "ai_user_details", "model_user_costs", "shared_project_costs", "user_cost_summary"]
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from conftest import copied_rows
 
 from cloudspend.operators import attribution as oa
 from cloudspend.operators import chargeback as oc
@@ -48,6 +49,16 @@ def test_every_line_is_charged_once(tables):
         oc.require_whole_bill(charges.where("user_email is null"), export)
 
 
+def test_statements_leave_callers_on_the_executors(spark, sf, tables):
+    export, names, owners, _ = tables
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    try:
+        assert not copied_rows(oc.monthly_chargeback(export, names, owners, attribution.daily_usage(spark, sf)), "call_project_id")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_causes_of_unattributed_cost(spark, tables):
     export, names, owners, usage = tables
     other = spark.createDataFrame([(DAYS[1], "shared", None, "opus-4", 1)], DAILY_USAGE)
