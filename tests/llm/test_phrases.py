@@ -60,6 +60,12 @@ def test_proposals_are_held(spark):
     assert np.unpackbits(held.bits).sum() == 3
 
 
+def test_rare_phrases_of_frequent_words_are_left_out(spark):
+    chosen = phrases.Proposals().with_phrases(spark.createDataFrame([("en", p) for p in ("a", "b", "b a")], "lang string, phrase string"))
+    found = {p: n for _, ps, ns, _ in phrases.count_block("en", [(b"a b a c", b"")], range(1, 6), chosen) for p, n in zip(ps, ns.tolist())}
+    assert found == {b"a": 2, b"b": 1, b"b a": 1}
+
+
 def test_parts_of_a_long_text_count_like_the_whole():
     text = "to be or not. to be, or not to be " * 50
     count = lambda size: sum((Counter(dict(zip(p, n.tolist()))) for _, p, n, _ in phrases.count_block(
