@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cloudspend.llm import phrases, queries
 
@@ -52,6 +53,21 @@ def test_what_the_sample_misses_is_found(spark, monkeypatch):
     assert sorted(tuple(r) for r in phrases.collocations(table(spark, rows), least=10).collect()) == plain(rows, 10, 2000)
 
 
+def test_words_are_looked_up_in_the_sample_first(spark, monkeypatch):
+    """Looking frequent phrases up in all texts would send each with its words from every block."""
+    name, read = phrases.named_phrases, []
+
+    def spy(docs, *rest):
+        read.append(docs.agg(F.sum(F.length("text"))).first()[0])
+        return name(docs, *rest)
+
+    monkeypatch.setattr(phrases, "named_phrases", spy)
+    rows = [("en", f"the cat {i} sat on the mat") for i in range(4000)]
+    found = {r.phrase: r.a for r in phrases.frequent_phrases(table(spark, rows)).collect()}
+    assert found == {"": 28000, "the": 8000, **dict.fromkeys(["cat", "sat", "on", "mat", "the cat", "sat on", "on the", "the mat", "sat on the", "on the mat", "sat on the mat"], 4000)}
+    assert sum(read) < sum(len(text) for _, text in rows) / 4
+
+
 def test_proposals_are_held(spark):
     rows = [("en", "the cat"), ("und", "é"), ("en", "")]
     held = phrases.Proposals().with_phrases(spark.createDataFrame(rows, "lang string, phrase string"))
