@@ -50,6 +50,16 @@ def test_ids_and_text_equal_the_library(docs, texts):
                                  decoded_sha256=hashlib.sha256(library.decode(want).encode()).hexdigest())
 
 
+def test_new_words_are_merged_together():
+    import sentencepiece
+    model = vocabulary("piece_bpe_32k.model")
+    library, own, rng = sentencepiece.SentencePieceProcessor(model_proto=model), sentencepiece_codec.PieceCodec(model), random.Random(7)
+    words = ["".join(rng.choices("eeeetttaaooinnsshrdlucmfwyéä.,1", k=rng.randint(1, 63))) for _ in range(3000)]
+    for word, ids in zip(words, own.encode(words), strict=True):
+        assert ids.tolist() == library.encode(word, add_bos=True, add_eos=True)
+    assert not own.fits  # no word needed a search of its own
+
+
 def test_any_ids_decode_as_in_the_library():
     import sentencepiece
     model = vocabulary("piece_bpe_32k.model")
