stream_media_jobs: find first deliveries without calling Python for each event

Symptom: The stream spent 105 of its 110 CPU seconds in Python, for 38,950 notifications.
Evidence: applyInPandasWithState built several pandas frames for each event id (104.7 s of Python CPU, 4.0 s of JVM CPU), only to take the earliest delivery.
Fix: dropDuplicates remembers the ids in the stream's state, and a grouped minimum in each batch takes the earliest delivery. Batches are written to their table once, also if they run again. Streams started before this change need a new checkpoint and a new warehouse.
Effect: at 1 GB of input CPU 1860 -> 596 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 8172 -> 659 s, shuffle 0.20 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.51 GB, longest task 16 -> 3 s, peak JVM execution memory of a task 67 -> 68 MB; with hot keys, at 1 GB of input CPU 2001 -> 537 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 1 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -3,35 +3,32 @@
 Notifications land as Parquet files in a folder. The stream remembers the id of every
 event in its state and takes the first delivery of each. Sessions made by `build_session`
 keep that state on the executors' disks; others where they are set to, by default in memory.
-What became of an event goes to one folder, jobs and rejected events in a subfolder each.
-Spark's file sink lists the files of finished batches there, so a restart neither loses nor
-repeats an event, and a batch reads nothing but its own notifications.
+What became of an event goes to one table, jobs and rejected events in a partition each.
+A batch is added to it once, even if it runs again after a stop, so a restart neither loses
+nor repeats an event, and a batch reads nothing but its own notifications.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from .. import schemas
 from ..operators import media as om
 from ..session import join_path, prepare_session, require_checkpoint_dir
-from ..sources.warehouse import Warehouse
+from ..sources.warehouse import StreamTable, Warehouse
 
 OUTCOMES = T.StructType([*schemas.MEDIA_JOBS.fields, schemas.REJECTED_EVENTS["reason"], T.StructField("outcome", T.StringType())])
 
 
-def outcomes_folder(warehouse: Warehouse) -> str:
-    return join_path(warehouse.base, "media_events")
+def outcomes_table(warehouse: Warehouse) -> StreamTable:
+    return StreamTable(warehouse.table("media_events", OUTCOMES, "outcome"))
 
 
 def _read(warehouse: Warehouse, outcome: str) -> DataFrame:
-    return warehouse.spark.read.schema(OUTCOMES).parquet(outcomes_folder(warehouse)).where(F.col("outcome") == F.lit(outcome))
+    return outcomes_table(warehouse).read().where(F.col("outcome") == F.lit(outcome))
 
 
 def read_jobs(warehouse: Warehouse) -> DataFrame:
@@ -44,33 +41,37 @@ def read_rejected(warehouse: Warehouse) -> DataFrame:
     return _read(warehouse, "rejected").select(*schemas.REJECTED_EVENTS.fieldNames())
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """The earliest delivery of each event in a stream that no batch before had."""
-    def first(key, deliveries: Iterator, state) -> Iterator:
-        earliest = None
-        for rows in deliveries:
-            row = rows.nsmallest(1, "event_time")
-            if earliest is None or row["event_time"].iloc[0] < earliest["event_time"].iloc[0]:
-                earliest = row
-        if not state.exists:
-            state.update((True,))
-            yield earliest[["event_id", "body"]]
+def mark_new_events(events: DataFrame) -> DataFrame:
+    """The deliveries of a stream, and a row with `is_new` for each event that no batch before had."""
+    ids = events.select("event_id").dropDuplicates().withColumn("is_new", F.lit(True))
+    return events.withColumn("is_new", F.lit(False)).unionByName(ids, allowMissingColumns=True)
+
 
-    return events.groupBy("event_id").applyInPandasWithState(
-        first, "event_id string, body string", "seen boolean", "append", GroupStateTimeout.NoTimeout)
+def first_deliveries(batch: DataFrame) -> DataFrame:
+    """The earliest delivery of each new event in a batch of `mark_new_events`."""
+    # Deliveries sort before the row that marks their event, and those without a time after the others.
+    earliest = F.min(F.struct("is_new", F.col("event_time").isNull(), "event_time", "body"))
+    events = batch.groupBy("event_id").agg(earliest.alias("first"), F.max("is_new").alias("is_new"))
+    return events.where("is_new").select("event_id", "first.body")
 
 
 def start_media_jobs_stream(spark: SparkSession, landing: str, warehouse: Warehouse,
                             checkpoint: str | None = None, model: str = om.DEFAULT_MODEL,
                             files_per_batch: int = 100, available_now: bool = False) -> StreamingQuery:
-    """Start the notification stream over `landing`; jobs and rejected events go to the warehouse."""
+    """Start the notification stream over `landing`; jobs and rejected events go to the warehouse.
+
+    A new checkpoint reads all files again, so it needs a new warehouse.
+    """
+    table = outcomes_table(warehouse)
     checkpoint = checkpoint or join_path(require_checkpoint_dir(spark), "streams", "media_jobs")
     events = (prepare_session(spark).readStream.schema(schemas.OBJECT_EVENTS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-    classified = om.decode_objects(first_deliveries(events)).withColumn("reason", om.reject_reason())
-    outcome = F.when(F.col("reason").isNull(), F.lit("job")).otherwise(F.lit("rejected"))
-    rows = om.with_outputs(classified, model).withColumn("outcome", outcome).select(*OUTCOMES.fieldNames())
-    writer = (rows.writeStream.format("parquet").partitionBy("outcome").option("path", outcomes_folder(warehouse))
-              .option("checkpointLocation", checkpoint))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        classified = om.decode_objects(first_deliveries(batch)).withColumn("reason", om.reject_reason())
+        outcome = F.when(F.col("reason").isNull(), F.lit("job")).otherwise(F.lit("rejected"))
+        table.add(om.with_outputs(classified, model).withColumn("outcome", outcome), batch_id)
+
+    writer = mark_new_events(events).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.queryName("media_jobs").start()

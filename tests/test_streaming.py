@@ -4,13 +4,15 @@ against the batch jobs over the same rows; and batches that come again."""
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cloudspend.operators import attribution as oa
 from cloudspend.operators import media as om
 from cloudspend.plans.base import source
 from cloudspend.schemas import DAILY_USAGE, OBJECT_EVENTS
-from cloudspend.sources.warehouse import Warehouse
+from cloudspend.sources.warehouse import StreamTable, Warehouse
 from cloudspend.streaming import audit, media
 
 from conftest import assert_rows_equal
@@ -58,6 +60,54 @@ def test_the_earliest_delivery_of_an_event_counts(spark, place):
     assert [(r.event_id, r.reason) for r in media.read_rejected(wh).collect()] == [("2", "bad_payload")]
 
 
+def test_events_without_id_or_time_count_too(spark, place):
+    landing, ck, wh = place
+    at = lambda hour: dt.datetime(2026, 12, 1, hour, tzinfo=dt.timezone.utc)
+    body = lambda name: f'{{"bucket": "b", "name": "speech-to-text/{name}", "contentType": "audio/mpeg"}}'
+    for rows in ([("1", None, body("no_time.mp3")), ("2", None, body("x.mp3")), ("2", at(1), body("timed.mp3")), (None, at(2), body("no_id.mp3")), ("3", at(1), None)],
+                 [(None, at(1), body("again.mp3")), ("1", at(1), body("again.mp3"))], []):
+        spark.createDataFrame(rows, OBJECT_EVENTS).write.mode("append").parquet(landing)
+        media.start_media_jobs_stream(spark, landing, wh, ck, available_now=True).awaitTermination()
+    assert {(r.event_id, r.name) for r in media.read_jobs(wh).collect()} == {
+        ("1", "speech-to-text/no_time.mp3"), ("2", "speech-to-text/timed.mp3"), (None, "speech-to-text/no_id.mp3")}
+    assert [(r.event_id, r.reason) for r in media.read_rejected(wh).collect()] == [("3", "bad_payload")]
+
+
+def test_events_never_pass_through_python(spark, sf):
+    events = spark.readStream.schema(OBJECT_EVENTS).parquet(f"{sf}/object_events.parquet*")
+    batch = source(spark, sf, "object_events").withColumn("is_new", F.lit(True))
+    for df in (media.mark_new_events(events), media.first_deliveries(batch)):
+        plan = df._jdf.queryExecution().toString()
+        assert "Pandas" not in plan and "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_stream_stopped_after_a_write_neither_loses_nor_repeats_events(spark, sf, place, monkeypatch):
+    landing, ck, wh = place
+    events = source(spark, sf, "object_events")
+    events.write.parquet(landing)
+    add = StreamTable.add
+
+    def add_and_stop(table, df, batch_id):
+        add(table, df, batch_id)
+        raise RuntimeError("stopped before the batch was done")
+
+    with monkeypatch.context() as m:
+        m.setattr(StreamTable, "add", add_and_stop)
+        with pytest.raises(StreamingQueryException, match="stopped before"):
+            media.start_media_jobs_stream(spark, landing, wh, ck, available_now=True).awaitTermination()
+    media.start_media_jobs_stream(spark, landing, wh, ck, available_now=True).awaitTermination()
+    assert_rows_equal(media.read_jobs(wh).collect(), om.media_jobs(events).collect())
+    assert_rows_equal(media.read_rejected(wh).collect(), om.rejected_events(events).collect())
+
+
+def test_a_batch_that_comes_again_is_added_once(spark, tmp_path):
+    table = StreamTable(Warehouse(spark, str(tmp_path / "wh")).table("numbers", T.StructType.fromDDL("n int, kind string"), "kind"))
+    assert table.read().collect() == []
+    for batch_id, rows in ((0, [(1, "a"), (2, "b")]), (1, [(3, "a")]), (1, [(3, "a")]), (2, [])):
+        table.add(spark.createDataFrame(rows, "n int, kind string"), batch_id)
+    assert_rows_equal(table.read().collect(), [(1, "a"), (2, "b"), (3, "a")])
+
+
 def test_router_keeps_repeats_and_survives_restart(spark, sf, place):
     landing, ck, wh = place
     raw = source(spark, sf, "audit_log")
